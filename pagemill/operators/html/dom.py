@@ -1,0 +1,298 @@
+"""A small HTML tree with CSS selectors, used inside extraction tasks.
+
+Pages are parsed with the standard library's ``html.parser`` into a light
+tree of elements and text. The builder repairs markup the way browsers do for
+the common cases in stored pages: void elements never take children, an end
+tag closes every element opened after its match, an unmatched end tag is
+ignored, and starting a block element closes an open ``<p>`` (``<li>``,
+``<dt>``/``<dd>``, ``<tr>``, ``<td>``/``<th>`` and ``<option>`` close their
+open siblings). Comments, ``<script>`` and ``<style>`` contribute no text.
+Entities are decoded in text and attribute values.
+
+Selectors cover what the extraction jobs need: type, ``*``, ``#id``,
+``.class`` (matched by token), ``[attr]``, ``[attr=v]``, ``[attr^=v]``,
+``[attr*=v]``, ``[attr$=v]``, compounds of these, and the descendant
+(space) and child (``>``) combinators. As with ``querySelectorAll``, a
+selector run on an element returns matching descendants in document order,
+while its combinators may look at ancestors outside that element.
+"""
+
+from __future__ import annotations
+
+import re
+from html.parser import HTMLParser
+
+# Elements that never have content.
+VOID = frozenset("area base br col embed hr img input keygen link meta param source track wbr".split())
+# Elements whose text is not page text.
+NON_TEXT = frozenset(("script", "style", "template"))
+# Start tags that close an open <p>, as in the HTML parsing rules.
+CLOSES_P = frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 header hgroup hr li dd dt listing main menu nav ol p pre search section summary "
+    "table ul xmp".split()
+)
+# Start tags that close an open element of the same family, up to the given boundary elements.
+CLOSES_SIBLING = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "tr": ({"tr", "td", "th"}, {"table", "thead", "tbody", "tfoot"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+    "option": ({"option"}, {"select", "datalist", "optgroup"}),
+}
+# Boundaries beyond which a start tag does not close an open <p>.
+P_SCOPE = frozenset(("button", "table", "td", "th", "caption", "html", "template", "object", "applet", "marquee"))
+
+
+class Element:
+    __slots__ = ("tag", "attrs", "children", "parent")
+
+    def __init__(self, tag: str, attrs: dict[str, str], parent: Element | None):
+        self.tag = tag
+        self.attrs = attrs
+        self.children: list[Element | str] = []
+        self.parent = parent
+
+    def get(self, name: str) -> str | None:
+        return self.attrs.get(name)
+
+    def classes(self) -> list[str]:
+        return self.attrs.get("class", "").split()
+
+    def iter(self):
+        """Descendant elements in document order (not including ``self``)."""
+        stack = [iter(self.children)]
+        while stack:
+            for child in stack[-1]:
+                if isinstance(child, Element):
+                    yield child
+                    stack.append(iter(child.children))
+                    break
+            else:
+                stack.pop()
+
+    def strings(self) -> list[str]:
+        """Descendant text nodes in document order."""
+        out: list[str] = []
+        stack = [iter(self.children)]
+        while stack:
+            for child in stack[-1]:
+                if isinstance(child, Element):
+                    stack.append(iter(child.children))
+                    break
+                out.append(child)
+            else:
+                stack.pop()
+        return out
+
+    def select(self, selector: str) -> list[Element]:
+        compiled = compile_selector(selector)
+        return [el for el in self.iter() if _matches(el, compiled, len(compiled) - 1)]
+
+    def select_one(self, selector: str) -> Element | None:
+        compiled = compile_selector(selector)
+        for el in self.iter():
+            if _matches(el, compiled, len(compiled) - 1):
+                return el
+        return None
+
+    def matches(self, selector: str) -> bool:
+        compiled = compile_selector(selector)
+        return _matches(self, compiled, len(compiled) - 1)
+
+
+class _Builder(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.root = Element("#document", {}, None)
+        self.stack: list[Element] = [self.root]
+
+    def _close_to(self, index: int) -> None:
+        del self.stack[index:]
+
+    def _implicit_close(self, tag: str) -> None:
+        if tag in CLOSES_P:
+            for i in range(len(self.stack) - 1, 0, -1):
+                t = self.stack[i].tag
+                if t == "p":
+                    self._close_to(i)
+                    break
+                if t in P_SCOPE:
+                    break
+        family = CLOSES_SIBLING.get(tag)
+        if family:
+            closes, boundary = family
+            for i in range(len(self.stack) - 1, 0, -1):
+                t = self.stack[i].tag
+                if t in closes:
+                    self._close_to(i)
+                    break
+                if t in boundary:
+                    break
+
+    def handle_starttag(self, tag, attrs):
+        self._implicit_close(tag)
+        values: dict[str, str] = {}
+        for name, value in attrs:
+            if name not in values:
+                values[name] = "" if value is None else value
+        parent = self.stack[-1]
+        el = Element(tag, values, parent)
+        parent.children.append(el)
+        if tag not in VOID:
+            self.stack.append(el)
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+
+    def handle_endtag(self, tag):
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag == tag:
+                self._close_to(i)
+                return
+
+    def handle_data(self, data):
+        current = self.stack[-1]
+        if current.tag in NON_TEXT or not data:
+            return
+        children = current.children
+        if children and isinstance(children[-1], str):
+            children[-1] += data
+        else:
+            children.append(data)
+
+
+def parse(html: str) -> Element:
+    """Parse a page into its document element (tag ``#document``)."""
+    builder = _Builder()
+    builder.feed(html)
+    builder.close()
+    return builder.root
+
+
+# ---- text of an element -------------------------------------------------------------------------
+
+
+def trimmed_text(el: Element | None) -> str | None:
+    """Text nodes joined unchanged, then leading and trailing white space removed."""
+    return None if el is None else "".join(el.strings()).strip()
+
+
+def compact_text(el: Element | None) -> str | None:
+    """Each text node stripped, then joined with nothing between."""
+    return None if el is None else "".join(s.strip() for s in el.strings())
+
+
+def spaced_text(el: Element | None) -> str | None:
+    """Each text node stripped, empty ones dropped, joined with single spaces."""
+    return None if el is None else " ".join(t for t in (s.strip() for s in el.strings()) if t)
+
+
+# ---- selectors ----------------------------------------------------------------------------------
+
+_TOKEN = re.compile(
+    r"""\s*(?P<comb>>)\s*|(?P<ws>\s+)|(?P<tag>[a-zA-Z][\w-]*|\*)|\#(?P<id>[\w-]+)|\.(?P<cls>[\w-]+)"""
+    r"""|\[\s*(?P<attr>[\w-]+)\s*(?:(?P<op>[\^*$~]?=)\s*(?:"(?P<dq>[^"]*)"|'(?P<sq>[^']*)'|(?P<bare>[^\]\s]+))\s*)?\]"""
+)
+
+
+class _Compound:
+    __slots__ = ("tag", "id", "classes", "attrs")
+
+    def __init__(self):
+        self.tag: str | None = None
+        self.id: str | None = None
+        self.classes: list[str] = []
+        self.attrs: list[tuple[str, str | None, str | None]] = []
+
+
+_COMPILED: dict[str, tuple] = {}
+
+
+def compile_selector(selector: str) -> tuple[tuple[_Compound, str], ...]:
+    """Compile to ``((compound, combinator_to_its_left), ...)``, left to right (cached per selector)."""
+    cached = _COMPILED.get(selector)
+    if cached is None:
+        cached = _COMPILED[selector] = _compile(selector)
+    return cached
+
+
+def _compile(selector: str) -> tuple[tuple[_Compound, str], ...]:
+    parts: list[tuple[_Compound, str]] = []
+    current: _Compound | None = None
+    pending = ""
+    pos, text = 0, selector.strip()
+    while pos < len(text):
+        m = _TOKEN.match(text, pos)
+        if not m or m.end() == pos:
+            raise ValueError(f"unsupported selector {selector!r} at {pos}")
+        pos = m.end()
+        if m.group("comb") or m.group("ws"):
+            if current is not None:
+                parts.append((current, pending))
+                current = None
+            pending = ">" if m.group("comb") else (pending or " ")
+            continue
+        if current is None:
+            current = _Compound()
+        if m.group("tag"):
+            current.tag = None if m.group("tag") == "*" else m.group("tag").lower()
+        elif m.group("id"):
+            current.id = m.group("id")
+        elif m.group("cls"):
+            current.classes.append(m.group("cls"))
+        else:
+            value = m.group("dq") if m.group("dq") is not None else m.group("sq")
+            if value is None:
+                value = m.group("bare")
+            current.attrs.append((m.group("attr").lower(), m.group("op"), value))
+    if current is None:
+        raise ValueError(f"empty selector {selector!r}")
+    parts.append((current, pending))
+    return tuple((c, comb if i else "") for i, (c, comb) in enumerate(parts))
+
+
+def _compound_matches(el: Element, c: _Compound) -> bool:
+    if c.tag is not None and el.tag != c.tag:
+        return False
+    if c.id is not None and el.attrs.get("id") != c.id:
+        return False
+    if c.classes:
+        have = el.classes()
+        if any(k not in have for k in c.classes):
+            return False
+    for name, op, value in c.attrs:
+        actual = el.attrs.get(name)
+        if actual is None:
+            return False
+        if op is None:
+            continue
+        if op == "=" and actual != value:
+            return False
+        if op == "^=" and not (value and actual.startswith(value)):
+            return False
+        if op == "*=" and not (value and value in actual):
+            return False
+        if op == "$=" and not (value and actual.endswith(value)):
+            return False
+        if op == "~=" and value not in actual.split():
+            return False
+    return True
+
+
+def _matches(el: Element, compiled, i: int) -> bool:
+    compound, comb = compiled[i]
+    if not _compound_matches(el, compound):
+        return False
+    if i == 0:
+        return True
+    parent = el.parent
+    if comb == ">":
+        return parent is not None and parent.tag != "#document" and _matches(parent, compiled, i - 1)
+    while parent is not None and parent.tag != "#document":
+        if _matches(parent, compiled, i - 1):
+            return True
+        parent = parent.parent
+    return False

@@ -1,0 +1,356 @@
+"""Record extractors for stored pages, and the ``mapInPandas`` runner that applies them.
+
+Each extractor takes one parsed page (``None`` when the stored HTML is NULL)
+plus parameters and yields zero or more flat records. The runner parses each
+page once, applies one extractor, and emits Arrow batches; everything after
+that (URL resolution, number parsing, de-duplication, joins) is done with
+native Spark expressions by the callers in ``pagemill.operators.pages``.
+
+This module and ``dom`` are pickled by value, so executors need neither the
+package on their path nor a separate file shipment.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from pagemill.operators.html import dom
+from pagemill.operators.html.dom import Element, compact_text, parse, spaced_text, trimmed_text
+
+cloudpickle.register_pickle_by_value(dom)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+NEWS_LIST = "#main_content > div.list_body.newsflash_body > ul.type06_headline"
+TOPIC_LIST = "article > div"
+LOAD_MORE_ITEMS = "body > main > article div > div"
+
+
+# ---- link rules shared by the topic list feeds --------------------------------------------------
+
+
+def _is_topic_link(el: Element) -> bool:
+    href = el.get("href")
+    return el.tag == "a" and href is not None and "topic?id=" in href and "go=comments" not in href
+
+
+def topic_link(item: Element) -> Element | None:
+    """The item itself if it is a topic link, else its first topic-link descendant (not a comments link)."""
+    if _is_topic_link(item):
+        return item
+    for el in item.iter():
+        if _is_topic_link(el):
+            return el
+    return None
+
+
+# ---- extractors over list pages -----------------------------------------------------------------
+
+
+def anchors(doc, row):
+    """Every ``<a>`` with an ``href``, in document order."""
+    if doc is None:
+        return
+    found = (a for a in doc.iter() if a.tag == "a" and "href" in a.attrs)
+    for pos, a in enumerate(found):
+        yield {"pos": pos, "href": a.attrs["href"], "text": trimmed_text(a)}
+
+
+def news_list_links(doc, row):
+    """Per ``li`` of the headline list, the ``href`` of its first anchor."""
+    if doc is None:
+        return
+    box = doc.select_one(NEWS_LIST)
+    if box is None:
+        return
+    items = [c for c in box.children if isinstance(c, Element) and c.tag == "li"]
+    for pos, li in enumerate(items):
+        a = li.select_one("a")
+        if a is not None and a.get("href") is not None:
+            yield {"pos": pos, "url": a.get("href")}
+
+
+def topic_list_rows(doc, row, base):
+    """Per ``div.topic_row``: the description link (resolved under ``base/``) and the comment label."""
+    if doc is None:
+        return
+    box = doc.select_one(TOPIC_LIST)
+    if box is None:
+        return
+    for pos, r in enumerate(box.select("div.topic_row")):
+        link = r.select_one("div.topicdesc > a")
+        label = r.select_one("div.topicinfo > a.u")
+        if link is None or label is None or link.get("href") is None:
+            continue
+        yield {"pos": pos, "url": f"{base}/{link.get('href')}", "count_label": trimmed_text(label)}
+
+
+def latest_topic_links(doc, row, fallback_anchors=20):
+    """Items are the parents of ``div.topictitle``; without any, the parents of the first topic anchors."""
+    if doc is None:
+        return
+    items = [t.parent for t in doc.select("div.topictitle")]
+    if not items:
+        items = [a.parent for a in doc.select("a[href^='topic?id=']")[:fallback_anchors]]
+    for pos, item in enumerate(items):
+        link = topic_link(item)
+        if link is not None:
+            yield {"pos": pos, "href": link.get("href"), "link_text": trimmed_text(link)}
+
+
+def load_more_topic_links(doc, row, n_seen=10):
+    """Items holding a ``div.topictitle`` after a load-more; the first ``n_seen`` were seen before."""
+    if doc is None:
+        return
+    items = [el for el in doc.select(LOAD_MORE_ITEMS) if el.select_one("div.topictitle") is not None]
+    for pos, item in enumerate(items):
+        if pos < n_seen:
+            continue
+        link = topic_link(item)
+        if link is not None:
+            yield {"pos": pos, "href": link.get("href")}
+
+
+def comment_feed_links(doc, row):
+    """Per comment (id starting ``cid``) with a topic link in its first ``div.commentinfo``."""
+    if doc is None:
+        return
+    pos = 0
+    for el in doc.iter():
+        cid = el.get("id")
+        if cid is None or not cid.startswith("cid"):
+            continue
+        info = el.select_one("div.commentinfo")
+        if info is None:
+            continue
+        links = info.select("a")
+        link = next((a for a in links if "/topic?id=" in (a.get("href") or "")), None)
+        if link is None:
+            continue
+        comment = el.select_one("div.comment")
+        yield {
+            "pos": pos,
+            "cid": cid,
+            "href": link.get("href"),
+            "comment_time": trimmed_text(links[1]) if len(links) > 1 else None,
+            "comment_text": trimmed_text(comment),
+        }
+        pos += 1
+
+
+def next_page_link(doc, row):
+    """The load-more target: the first rule that finds an anchor decides, even if it has no ``href``."""
+    if doc is None:
+        yield {"next_href": None}
+        return
+    rules = (
+        lambda: doc.select_one("div.next.commentTD > a"),
+        lambda: doc.select_one(".next a"),
+        lambda: next((a for a in doc.select("a") if "토픽 더" in "".join(a.strings())), None),
+        lambda: doc.select_one("a[href*='page=']"),
+    )
+    for rule in rules:
+        a = rule()
+        if a is not None:
+            yield {"next_href": a.get("href")}
+            return
+    yield {"next_href": None}
+
+
+# ---- extractors over item pages -----------------------------------------------------------------
+
+
+def news_article(doc, row):
+    """Title, raw date text and body of a news article; NULL for a missing element."""
+    yield {
+        "title": trimmed_text(doc.select_one("#title_area > span")),
+        "date_text": trimmed_text(doc.select_one("div.media_end_head_info_datestamp > div > span")),
+        "body": trimmed_text(doc.select_one("#dic_area")),
+    }
+
+
+def _detail(doc):
+    link = doc.select_one("div.topictitle.link > a")
+    return {
+        "title": trimmed_text(doc.select_one("div.topictitle.link > a > h1")),
+        "body": trimmed_text(doc.select_one("#topic_contents")),
+        "title_link": None if link is None else link.get("href"),
+    }
+
+
+def _comments(doc):
+    thread = doc.select_one("#comment_thread")
+    out = []
+    if thread is not None:
+        for pos, r in enumerate(thread.select("div.comment_row")):
+            span = r.select_one("div.commentTD > span")
+            if span is not None:
+                out.append((pos, trimmed_text(span)))
+    return out
+
+
+def topic_detail(doc, row):
+    """Title, body and title link of a topic page."""
+    yield _detail(doc)
+
+
+def topic_comments(doc, row):
+    """One record per comment row of the thread that has a text span; ``pos`` counts every row."""
+    for pos, text in _comments(doc):
+        yield {"pos": pos, "text": text}
+
+
+def topic_comment_arrays(doc, row):
+    """The comment thread as parallel arrays of positions and texts."""
+    comments = _comments(doc)
+    yield {"comment_pos": [p for p, _ in comments], "comment_text": [t for _, t in comments]}
+
+
+def topic_detail_with_comments(doc, row):
+    """Detail fields plus the comment thread as parallel arrays, from one parse."""
+    rec = _detail(doc)
+    comments = _comments(doc)
+    rec["comment_pos"] = [p for p, _ in comments]
+    rec["comment_text"] = [t for _, t in comments]
+    yield rec
+
+
+def _title(doc, suffix):
+    candidates = (
+        lambda: compact_text(doc.select_one("#tr1 > h1")),
+        lambda: compact_text(doc.select_one("#tr1")),
+        lambda: compact_text(doc.select_one("h1")),
+        lambda: (lambda t: None if t is None else t.replace(suffix, ""))(compact_text(doc.select_one("title"))),
+    )
+    for candidate in candidates:
+        text = candidate()
+        if text:
+            return text
+    return None
+
+
+def _external(doc):
+    box = doc.select_one("div.topictitle")
+    if box is None:
+        return "", ""
+    external = ""
+    for a in box.select("a"):
+        href = a.get("href")
+        if href is None or not (href.startswith("topic?id=") or href.startswith("/topic?id=")):
+            external = href or ""
+            break
+    span = box.select_one("span")
+    return external, (compact_text(span) if span is not None else "")
+
+
+def _description(doc):
+    box = doc.select_one("div.topicdesc")
+    if box is None:
+        return ""
+    link = box.select_one("a.c99")
+    return compact_text(link if link is not None else box)
+
+
+def _byline(doc):
+    info = doc.select_one("div.topicinfo")
+    author = None if info is None else info.select_one("a[href*='/user?id=']")
+    return {
+        "topic_info": compact_text(info) if info is not None else "",
+        "author": compact_text(author) if author is not None else "",
+        "age_text": spaced_text(info) if info is not None else "",
+        "votes_text": compact_text(doc.select_one("div.votenum")),
+    }
+
+
+def topic_title(doc, row, suffix):
+    yield {"title": _title(doc, suffix)}
+
+
+def topic_external_link(doc, row):
+    external, domain = _external(doc)
+    yield {"external_url": external, "domain": domain}
+
+
+def topic_description(doc, row):
+    yield {"description": _description(doc)}
+
+
+def topic_byline(doc, row):
+    yield _byline(doc)
+
+
+def topic_info_modes(doc, row):
+    info = doc.select_one("div.topicinfo")
+    yield {"compact": compact_text(info), "trimmed": trimmed_text(info)}
+
+
+def topic_content(doc, row, suffix):
+    """Everything the topic content table takes from one page, from one parse."""
+    external, domain = _external(doc)
+    rec = {"title": _title(doc, suffix), "description": _description(doc), "external_url": external, "domain": domain}
+    rec.update(_byline(doc))
+    yield rec
+
+
+# ---- runner -------------------------------------------------------------------------------------
+
+_PANDAS_INT = {T.LongType: "Int64", T.IntegerType: "Int32", T.ShortType: "Int16"}
+
+
+def _frame(records: list[dict], schema: T.StructType) -> pd.DataFrame:
+    columns = {}
+    for f in schema.fields:
+        values = [r.get(f.name) for r in records]
+        dtype = _PANDAS_INT.get(type(f.dataType))
+        if dtype:
+            columns[f.name] = pd.array(values, dtype=dtype)
+        elif isinstance(f.dataType, T.BooleanType):
+            columns[f.name] = pd.array(values, dtype="boolean")
+        elif isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
+            columns[f.name] = pd.to_datetime(pd.Series(values, dtype=object))
+        else:
+            columns[f.name] = pd.Series(values, dtype=object)
+    return pd.DataFrame(columns)
+
+
+def run_extractor(
+    pages: DataFrame,
+    extractor,
+    fields: list[T.StructField],
+    keep: list[str],
+    params: dict | None = None,
+    html_col: str = "html",
+) -> DataFrame:
+    """Apply ``extractor`` to every row of ``pages``; output ``keep`` columns plus ``fields``.
+
+    Only ``keep`` and the HTML column are sent to Python. When the scan has
+    fewer partitions than the cluster has cores, rows are spread first so
+    that every core parses.
+    """
+    params = params or {}
+    schema = T.StructType([pages.schema[c] for c in keep] + fields)
+    names = [f.name for f in schema.fields]
+
+    def run(batches):
+        for pdf in batches:
+            records = []
+            htmls = pdf[html_col].tolist()
+            kept = {c: pdf[c].tolist() for c in keep}
+            for i, html in enumerate(htmls):
+                doc = parse(html) if isinstance(html, str) else None
+                for rec in extractor(doc, None, **params):
+                    for c in keep:
+                        rec[c] = kept[c][i]
+                    records.append(rec)
+            yield _frame(records, schema)[names]
+
+    source = pages.select(*dict.fromkeys([*keep, html_col]))
+    spark = pages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if source.rdd.getNumPartitions() < cores:
+        source = source.repartition(cores)
+    return source.mapInPandas(run, schema)
