@@ -32,3 +32,14 @@ class Tables:
         if name not in TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+def read_stream(spark: SparkSession, base: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """Table ``name`` of ``base`` as a streaming source, one file per micro-batch by default.
+
+    The file source reads folders or glob patterns; a table stored as a single
+    file is given as a one-character class glob that matches only that file.
+    """
+    path = table_path(base, name)
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_trigger).parquet(pattern)

@@ -1,0 +1,62 @@
+"""Exactly-once output for ``foreachBatch`` jobs: one committed folder per micro-batch.
+
+Structured Streaming replays a micro-batch with the same ``batch_id`` after a
+restart. Each batch writes its tables into a new attempt folder,
+``<root>/batch=<id>/attempt=<uuid>/<table>``, and marks the attempt committed
+by writing a ``commit`` table last. A batch that already has a committed
+attempt is skipped, so a replay changes nothing; an attempt cut off by a crash
+has no ``commit`` and is never read. Nothing is ever overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_BATCH = re.compile(r"/batch=(\d+)/attempt=([0-9a-f]+)/commit/_SUCCESS$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed attempt folder of every batch under ``root`` (the first committed one per batch)."""
+    fs, jvm = _fs(spark, root)
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/batch=*/attempt=*/commit/_SUCCESS"))
+    found: dict[int, str] = {}
+    for status in statuses or []:
+        m = _BATCH.search(status.getPath().toString())
+        if m:
+            batch = int(m.group(1))
+            folder = status.getPath().getParent().getParent().toString()
+            if batch not in found or folder < found[batch]:
+                found[batch] = folder
+    return found
+
+
+def latest(spark: SparkSession, root: str) -> str | None:
+    """Committed folder of the newest batch, or None before the first commit."""
+    done = committed(spark, root)
+    return done[max(done)] if done else None
+
+
+def new_attempt(root: str, batch_id: int) -> str:
+    return f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+
+
+def commit(spark: SparkSession, attempt: str, batch_id: int) -> None:
+    """Mark an attempt complete; written after all of the attempt's tables."""
+    spark.createDataFrame([(batch_id,)], "batch_id long").write.parquet(f"{attempt}/commit")
+
+
+def read_all(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
+    """Union of ``table`` over every committed batch (empty with ``schema`` before the first)."""
+    paths = [f"{folder}/{table}" for _, folder in sorted(committed(spark, root).items())]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
