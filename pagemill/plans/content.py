@@ -51,3 +51,11 @@ def topic_comment_refresh(spark: SparkSession, base: str, now: dt.datetime = AS_
 def pending_of(queue: DataFrame, source_type: str | None) -> DataFrame:
     rows = q.pending(queue)
     return rows if source_type is None else rows.where(F.col("source_type") == source_type)
+
+
+# DuckDB statement over the stored tables stating what the conform job returns.
+TOPIC_MASTER_CONFORM_SQL = """
+SELECT seq_no, CAST(NULL AS BIGINT) AS ready_seq_no, topic_id, news_url, CAST(NULL AS VARCHAR) AS external_url,
+       news_title, 0 AS vote_count, 0 AS comment_count, 0 AS view_count, CAST(NULL AS TIMESTAMP) AS crawl_dt
+FROM topic_master
+"""

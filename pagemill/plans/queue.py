@@ -260,3 +260,158 @@ def purge_queue_set_null(spark: SparkSession, base: str) -> DataFrame:
 def recent_topics(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     return q.recent_topics(t.topic_master, t.topic_queue, RECENT_N)
+
+
+# DuckDB statements over the stored tables (views named after them) that state
+# what the queue jobs return; the tests compare each job with its statement.
+NOW_SQL = "TIMESTAMP '2027-01-01 00:00:00'"
+
+QUEUE_STATUS_SUMMARY_SQL = """
+SELECT status,
+       CASE status WHEN '0' THEN '처리전' WHEN '1' THEN '수집처리대기' WHEN '2' THEN '수집중'
+                   WHEN '5' THEN '실패' WHEN '9' THEN '수집완료' ELSE '기타' END AS label,
+       count(*) AS count
+FROM topic_queue GROUP BY status
+"""
+
+TOPIC_IDS_CTE = """
+WITH ids AS (
+  SELECT *, CASE WHEN strpos(source_url, 'topic?id=') = 0 THEN NULL
+                 ELSE NULLIF(regexp_extract(substr(source_url, strpos(source_url, 'topic?id=') + 9), '^[0-9]+'), '')
+            END AS topic_id
+  FROM topic_queue
+)
+"""
+
+QUEUE_TOPIC_IDS_SQL = TOPIC_IDS_CTE + "SELECT seq_no, source_url, topic_id FROM ids"
+
+TOPIC_URL_FILTER_SQL = """
+SELECT seq_no, source_url FROM topic_queue WHERE starts_with(source_url, 'https://topics.example.test/topic?id=')
+"""
+
+TOPIC_URL_VARIANTS_SQL = TOPIC_IDS_CTE + """
+SELECT topic_id, count(DISTINCT source_url) AS variants, count(*) AS queued,
+       count(*) FILTER (WHERE status = '0') AS pending
+FROM ids WHERE topic_id IS NOT NULL GROUP BY topic_id HAVING count(DISTINCT source_url) > 1
+"""
+
+NEWS_URL_DUPLICATES_SQL = """
+SELECT news_url, count(*) AS copies, min(seq_no) AS first_seq_no, max(seq_no) AS last_seq_no
+FROM news_master WHERE news_url IS NOT NULL GROUP BY news_url HAVING count(*) > 1
+"""
+
+QUEUE_AUDIT_RENDER_SQL = """
+SELECT seq_no, status, strftime(create_dt, '%Y-%m-%d %H:%M:%S') AS create_text,
+       strftime(update_dt, '%Y-%m-%d %H:%M:%S') AS update_text
+FROM news_queue
+"""
+
+MASTER_INTEGRITY_VIOLATIONS_SQL = """
+SELECT 'duplicate_key' AS kind, topic_id AS value, count(*) AS n
+FROM topic_master WHERE topic_id IS NOT NULL GROUP BY topic_id HAVING count(*) > 1
+UNION ALL
+SELECT 'orphan_reference', CAST(ready_seq_no AS VARCHAR), count(*)
+FROM topic_master WHERE ready_seq_no IS NOT NULL AND ready_seq_no NOT IN (SELECT seq_no FROM topic_queue)
+GROUP BY ready_seq_no
+"""
+
+RECENT_TOPICS_SQL = """
+SELECT m.seq_no, m.topic_id, m.news_title, m.author, m.vote_count, m.comment_count, m.news_pub_date, m.crawl_dt,
+       q.status AS ready_status
+FROM (SELECT * FROM topic_master ORDER BY crawl_dt DESC NULLS LAST, seq_no DESC LIMIT 50) m
+LEFT JOIN topic_queue q ON q.seq_no = m.ready_seq_no
+"""
+
+REQUEUE_FAILED_SQL = f"""
+SELECT seq_no, source_type, source_url,
+       CASE WHEN status = '5' AND retry_count < 3 THEN '0' ELSE status END AS status,
+       create_dt,
+       CASE WHEN status = '5' AND retry_count < 3 THEN retry_count + 1 ELSE retry_count END AS retry_count,
+       error_msg,
+       CASE WHEN status = '5' AND retry_count < 3 THEN {NOW_SQL} ELSE update_dt END AS update_dt,
+       comment_cnt
+FROM topic_queue
+"""
+
+NEXT_PENDING_BATCH_SQL = """
+SELECT seq_no, source_url, create_dt FROM topic_queue
+WHERE status = '0' AND source_type = '1' ORDER BY seq_no LIMIT 10
+"""
+
+QUEUE_CRASH_RECOVERY_SQL = f"""
+SELECT seq_no, source_type, source_url, '0' AS status, retry_count + 1 AS retry_count, error_msg,
+       {NOW_SQL} AS update_dt
+FROM topic_queue WHERE status IN ('1', '2')
+"""
+
+PURGE_QUEUE_SET_NULL_SQL = """
+SELECT seq_no,
+       CASE WHEN ready_seq_no IN (SELECT seq_no FROM topic_queue WHERE status IN ('6', '7', '8')) THEN NULL
+            ELSE ready_seq_no END AS ready_seq_no,
+       topic_id
+FROM topic_master
+"""
+
+LIST_PAGE_URLS_SQL = """
+SELECT section, source_type, CAST(p AS INT) AS page, url_prefix || CAST(p AS VARCHAR) AS url
+FROM (SELECT *, unnest(generate_series(1, CASE WHEN last_page = -1 THEN 30 ELSE last_page END)) AS p
+      FROM crawl_sections)
+"""
+
+ATTACH_CTE = """
+WITH batch AS (
+  SELECT 'news' AS queue, seq_no, source_url FROM news_queue WHERE status = '0'
+  UNION ALL
+  SELECT 'topic', seq_no, source_url FROM topic_queue WHERE status = '0'
+), fetches AS (
+  SELECT DISTINCT fetch_id, url, attempt, fetched_at, error, html IS NOT NULL AS has_html
+  FROM item_fetches WHERE attempt <= 2
+), ok AS (
+  SELECT url, fetch_id FROM (
+    SELECT url, fetch_id, row_number() OVER (PARTITION BY url ORDER BY attempt, fetched_at, fetch_id) AS r
+    FROM fetches WHERE error IS NULL AND has_html) WHERE r = 1
+), bad AS (
+  SELECT url, error FROM (
+    SELECT url, error, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS r
+    FROM fetches WHERE error IS NOT NULL) WHERE r = 1
+), attached AS (
+  SELECT b.queue, b.seq_no, b.source_url, ok.fetch_id,
+         CASE WHEN ok.fetch_id IS NOT NULL THEN NULL ELSE coalesce(bad.error, 'not fetched') END AS error
+  FROM batch b LEFT JOIN ok ON ok.url = b.source_url LEFT JOIN bad ON bad.url = b.source_url
+)
+"""
+
+ATTACH_FIRST_SUCCESS_SQL = ATTACH_CTE + "SELECT queue, seq_no, source_url, fetch_id, error FROM attached"
+
+APPLY_QUEUE_STATUS_SQL = ATTACH_CTE + f"""
+SELECT t.seq_no, t.source_type, t.source_url,
+       CASE WHEN t.status <> '0' THEN t.status WHEN a.fetch_id IS NOT NULL THEN '9' ELSE '5' END AS status,
+       t.create_dt, t.retry_count,
+       CASE WHEN t.status = '0' AND a.fetch_id IS NULL THEN substr(a.error, 1, 500) ELSE t.error_msg END AS error_msg,
+       CASE WHEN t.status = '0' THEN {NOW_SQL} ELSE t.update_dt END AS update_dt,
+       t.comment_cnt
+FROM topic_queue t LEFT JOIN attached a ON a.queue = 'topic' AND a.seq_no = t.seq_no
+"""
+
+# Final queue of the retry rounds, stated directly: an eligible row (pending, or failed below the
+# cap) of source '1' ends '9' when a fetch exists, with one more retry if it started failed;
+# otherwise it ends '5' with at least three retries and its latest error.
+CRAWL_UNTIL_DRAINED_SQL = ATTACH_CTE.replace(
+    "SELECT 'news' AS queue, seq_no, source_url FROM news_queue WHERE status = '0'\n  UNION ALL\n  "
+    "SELECT 'topic', seq_no, source_url FROM topic_queue WHERE status = '0'",
+    "SELECT 'topic' AS queue, seq_no, source_url FROM topic_queue",
+) + f"""
+, marked AS (
+  SELECT t.*, a.fetch_id, a.error,
+         t.source_type = '1' AND (t.status = '0' OR (t.status = '5' AND t.retry_count < 3)) AS eligible
+  FROM topic_queue t JOIN attached a ON a.seq_no = t.seq_no
+)
+SELECT seq_no, source_type, source_url,
+       CASE WHEN NOT eligible THEN status WHEN fetch_id IS NOT NULL THEN '9' ELSE '5' END AS status,
+       CASE WHEN NOT eligible THEN retry_count
+            WHEN fetch_id IS NOT NULL THEN retry_count + CASE WHEN status = '5' THEN 1 ELSE 0 END
+            ELSE greatest(retry_count, 3) END AS retry_count,
+       CASE WHEN eligible AND fetch_id IS NULL THEN substr(error, 1, 500) ELSE error_msg END AS error_msg,
+       CASE WHEN eligible THEN {NOW_SQL} ELSE update_dt END AS update_dt
+FROM marked
+"""

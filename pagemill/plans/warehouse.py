@@ -98,3 +98,99 @@ def store_warehouse_build(spark: SparkSession, base: str) -> DataFrame:
     publish(wh.quality_metrics(fact), f"{out}/quality_metrics")
     publish(wh.layer_row_counts(ods, fact, mart), f"{out}/layer_row_counts")
     return mart
+
+
+# DuckDB statements over the stored tables (views named after them) that state
+# what the warehouse jobs return; the tests compare each job with its statement.
+_BLANK = r"(v IS NULL OR regexp_full_match(v, '[\s\p{Z}]*'))"
+
+
+def _blank(column: str) -> str:
+    return _BLANK.replace("v", column)
+
+
+def _trimmed(column: str) -> str:
+    return rf"regexp_replace({column}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
+
+
+_ODS_COLS = ", ".join(f"f[{i}] AS col{i}" for i in range(1, wh.N_FIELDS + 1))
+STORE_SQL = rf"""
+WITH split AS (
+  SELECT line_id, file_name, line_no,
+         list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                          THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS f
+  FROM store_csv WHERE line_no > 1
+), ods AS (
+  SELECT line_id, file_name, line_no, CAST(len(f) AS INT) AS field_count, {_ODS_COLS} FROM split
+), filled AS (
+  SELECT * REPLACE (
+    CASE WHEN {_blank('col2')} THEN '미상' ELSE col2 END AS col2,
+    CASE WHEN {_blank('col3')} THEN '' ELSE col3 END AS col3,
+    CASE WHEN {_blank('col38')} THEN '0' ELSE col38 END AS col38,
+    CASE WHEN {_blank('col39')} THEN '0' ELSE col39 END AS col39)
+  FROM ods
+), mapped AS (
+  SELECT line_id, file_name, line_no, field_count, col1 AS smb_id, col2 AS smb_name, col13 AS addr1,
+         col15 AS addr2, col17 AS addr3, col8 AS cate3_cd, col9 AS cate3_nm,
+         TRY_CAST({_trimmed('col38')} AS DECIMAL(16,12)) AS lon,
+         TRY_CAST({_trimmed('col39')} AS DECIMAL(16,12)) AS lat
+  FROM filled
+), checked AS (
+  SELECT *, list_filter([
+      CASE WHEN NOT coalesce(field_count = 39, false) THEN 'fields' END,
+      CASE WHEN NOT coalesce(regexp_full_match(smb_id, 'MA[0-9]{{18}}'), false) THEN 'id' END,
+      CASE WHEN {_blank('smb_name')} THEN 'name' END,
+      CASE WHEN {_blank('addr1')} OR {_blank('addr2')} OR {_blank('addr3')} THEN 'place' END,
+      CASE WHEN {_blank('cate3_nm')} THEN 'category' END], lambda x: x IS NOT NULL) AS broken
+  FROM mapped
+), fact AS (
+  SELECT line_id, smb_id, smb_name, addr1, addr2, addr3, cate3_cd, cate3_nm, lon, lat FROM (
+    SELECT *, row_number() OVER (PARTITION BY smb_id ORDER BY file_name, line_no) AS r
+    FROM checked WHERE len(broken) = 0) WHERE r = 1
+), counts AS (
+  SELECT addr3, cate3_nm, count(*) AS store_count FROM fact GROUP BY addr3, cate3_nm
+), mart AS (
+  SELECT addr3, cate3_nm, store_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY addr3 ORDER BY store_count DESC, cate3_nm) AS r FROM counts)
+  WHERE r = 1
+)
+"""
+
+STORE_ODS_LAND_SQL = STORE_SQL + "SELECT line_id, field_count, " + ", ".join(
+    f"col{i}" for i in range(1, wh.N_FIELDS + 1)
+) + " FROM ods"
+STORE_BLANK_DEFAULTS_SQL = STORE_SQL + "SELECT line_id, col2, col3, col38, col39 FROM filled"
+STORE_FACT_MAP_SQL = STORE_SQL + """
+SELECT line_id, field_count, smb_id, smb_name, addr1, addr2, addr3, cate3_cd, cate3_nm, lon, lat FROM mapped
+"""
+STORE_RECORD_VALIDATION_SQL = STORE_SQL + "SELECT line_id, smb_id, len(broken) = 0 AS valid, broken FROM checked"
+STORE_DEDUPE_FIRST_SEEN_SQL = STORE_SQL + "SELECT * FROM fact"
+STORE_CATEGORY_COUNTS_SQL = STORE_SQL + "SELECT * FROM counts"
+TOP_CATEGORY_PER_DISTRICT_SQL = STORE_SQL + "SELECT * FROM mart"
+STORE_WAREHOUSE_BUILD_SQL = TOP_CATEGORY_PER_DISTRICT_SQL
+STORE_QUALITY_METRICS_SQL = STORE_SQL + """
+SELECT '전체 건수' AS metric, CAST(count(*) AS VARCHAR) AS value FROM fact
+UNION ALL
+SELECT '유효 좌표 비율',
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE CAST(CAST(round(CAST(count(*) FILTER (WHERE lon IS NOT NULL AND lon <> 0) AS DECIMAL(38, 10)) * 100
+                                 / count(*), 2) AS DECIMAL(18, 2)) AS VARCHAR) || '%' END
+FROM fact
+"""
+CATEGORY_WIN_COUNTS_SQL = STORE_SQL + "SELECT cate3_nm, count(*) AS districts FROM mart GROUP BY cate3_nm"
+BUSIEST_DISTRICTS_SQL = STORE_SQL + """
+SELECT addr1, addr2, addr3, store_count,
+       CAST(row_number() OVER (ORDER BY store_count DESC, addr1, addr2, addr3) AS INT) AS rank
+FROM (SELECT addr1, addr2, addr3, count(*) AS store_count FROM fact GROUP BY addr1, addr2, addr3)
+ORDER BY store_count DESC, addr1, addr2, addr3 LIMIT 10
+"""
+PROVINCE_DISTRIBUTION_SQL = STORE_SQL + """
+SELECT addr1, cate3_nm, store_count, CAST(store_count AS DOUBLE) / sum(store_count) OVER (PARTITION BY addr1) AS share
+FROM (SELECT addr1, cate3_nm, count(*) AS store_count FROM fact GROUP BY addr1, cate3_nm)
+"""
+LAYER_ROW_COUNTS_SQL = STORE_SQL + """
+SELECT 'ODS' AS layer, count(*) AS records FROM ods
+UNION ALL SELECT 'FACT', count(*) FROM fact
+UNION ALL SELECT 'MART', count(*) FROM mart
+"""

@@ -26,3 +26,45 @@ def weather_series_load(spark: SparkSession, base: str) -> DataFrame:
 
 def weather_station_coverage(spark: SparkSession, base: str) -> DataFrame:
     return w.station_coverage(_series(spark, base))
+
+
+# DuckDB statements over the stored tables stating what the weather jobs return.
+OBSERVATIONS_SQL = """
+WITH valid AS (
+  SELECT payload_id, requested_at, body FROM weather_payloads
+  WHERE json_valid(body) AND json_extract_string(body, '$.response.header.resultCode') = '00'
+), items AS (
+  SELECT payload_id, requested_at, json_extract_string(body, '$.response.body.stn') AS stn,
+         unnest(from_json(json_extract(body, '$.response.body.items'),
+                          '[{"tm":"VARCHAR","ta":"VARCHAR","hm":"VARCHAR","ws":"VARCHAR","rn":"VARCHAR"}]'),
+                recursive := true)
+  FROM valid
+), obs AS (
+  SELECT TRY_CAST(stn AS BIGINT) AS station, try_strptime(tm, '%Y%m%d%H%M') AS ts,
+         CASE WHEN ta IN ('', '-99') THEN NULL ELSE TRY_CAST(ta AS DOUBLE) END AS ta,
+         CASE WHEN hm IN ('', '-99') THEN NULL ELSE TRY_CAST(hm AS INT) END AS hm,
+         CASE WHEN ws IN ('', '-99') THEN NULL ELSE TRY_CAST(ws AS DOUBLE) END AS ws,
+         CASE WHEN rn IN ('', '-99') THEN NULL ELSE TRY_CAST(rn AS DOUBLE) END AS rn,
+         payload_id, requested_at
+  FROM items
+), series AS (
+  SELECT station, ts, ta, hm, ws, rn, payload_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY station, ts ORDER BY requested_at DESC, payload_id DESC) AS r FROM obs)
+  WHERE r = 1
+)
+"""
+
+WEATHER_SERIES_LOAD_SQL = OBSERVATIONS_SQL + "SELECT * FROM series"
+
+WEATHER_STATION_COVERAGE_SQL = OBSERVATIONS_SQL + """
+SELECT station, CAST(ts AS DATE) AS day, count(DISTINCT ts) AS observed, 1440 - count(DISTINCT ts) AS missing,
+       min(ts) AS first_ts, max(ts) AS last_ts, count(*) FILTER (WHERE ta IS NULL) AS ta_null
+FROM series GROUP BY station, CAST(ts AS DATE)
+"""
+
+WEATHER_SERIES_STREAM_SQL = OBSERVATIONS_SQL + """
+SELECT station, ts, ta, hm, ws, rn, payload_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY station, ts ORDER BY requested_at, payload_id) AS r
+  FROM obs WHERE requested_at <= ts + INTERVAL 6 HOUR)
+WHERE r = 1
+"""
