@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # Shape of one stored API response; every value arrives as a string.
 PAYLOAD_SCHEMA = (
     "response struct<header: struct<resultCode: string>, "
-    "body: struct<stn: string, items: array<struct<tm: string, ta: string, hm: string, ws: string, rn: string>>>>"
+    "body: struct<stn: string, items: array<struct<tm: string, ta: string, hm: string, ws: string, rn: string>>>>, "
+    "_corrupt string"
 )
 OK_CODE = "00"
 MISSING = ("", "-99")  # values the API sends for a missing measurement
@@ -23,10 +24,12 @@ def _measure(c: Column, dtype: str) -> Column:
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Adds ``parsed`` (NULL for a body that is not valid JSON) and ``ok`` (result code '00')."""
-    parsed = F.from_json(F.col("body"), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
-    return payloads.withColumn("parsed", parsed).withColumn(
-        "ok", F.coalesce(F.col("parsed.response.header.resultCode") == OK_CODE, F.lit(False))
+    """Adds ``parsed``, ``valid`` (the body is JSON) and ``ok`` (valid with result code '00')."""
+    parsed = F.from_json(F.col("body"), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    return (
+        payloads.withColumn("parsed", parsed)
+        .withColumn("valid", F.col("parsed").isNotNull() & F.col("parsed._corrupt").isNull())
+        .withColumn("ok", F.col("valid") & F.coalesce(F.col("parsed.response.header.resultCode") == OK_CODE, F.lit(False)))
     )
 
 
@@ -68,8 +71,8 @@ def payload_counts(payloads: DataFrame) -> DataFrame:
     p = parse_payloads(payloads)
     return p.agg(
         F.count(F.lit(1)).alias("responses"),
-        F.count_if(F.col("parsed").isNull()).alias("unparsable"),
-        F.count_if(F.col("parsed").isNotNull() & ~F.col("ok")).alias("no_data"),
+        F.count_if(~F.col("valid")).alias("unparsable"),
+        F.count_if(F.col("valid") & ~F.col("ok")).alias("no_data"),
     )
 
 

@@ -3,12 +3,13 @@
 An observation requested more than the lateness bound after its own minute is
 dropped. Of the rest, each (station, minute) is emitted once, from its first
 arrival by request time then payload id. The choice is made by a stateful
-operator keyed by (station, minute), so a station that sends a large share of
-the responses is still spread over many small groups; each key keeps one
-flag, which is dropped once the request-time watermark passes the minute plus
-the lateness bound, since no on-time repeat can arrive after that. The
-Parquet file sink and the checkpoint make the output exactly-once across
-restarts.
+operator keyed by (station, hour): a station that sends a large share of the
+responses is still spread over many small groups, and each call handles up to
+sixty minutes at once with vectorised pandas. A key's state is the set of
+minutes already emitted in that hour; it is dropped once the request-time
+watermark passes the end of the hour plus the lateness bound, since no
+on-time repeat can arrive after that. The Parquet file sink and the
+checkpoint make the output exactly-once across restarts.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from pagemill.operators import weather as w
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT_SCHEMA = "station long, ts timestamp_ntz, ta double, hm int, ws double, rn double, payload_id long"
-STATE_SCHEMA = "emitted boolean"
+STATE_SCHEMA = "minutes array<long>"
 _DTYPES = {"station": "Int64", "hm": "Int32", "payload_id": "Int64"}
+_COLUMNS = ["station", "ts", "ta", "hm", "ws", "rn", "payload_id"]
+HOUR_MS = 3_600_000
 
 
 def _first_arrival(lateness_ms: int):
@@ -36,17 +39,22 @@ def _first_arrival(lateness_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
-        frames = list(batches)
-        if state.exists or not frames:
+        frames = [f for f in batches if len(f)]
+        if not frames:
             return
         rows = pd.concat(frames, ignore_index=True).sort_values(["requested_at", "payload_id"], kind="stable")
-        first = rows.iloc[[0]][["station", "ts", "ta", "hm", "ws", "rn", "payload_id"]].copy()
+        rows = rows.drop_duplicates(subset=["ts"], keep="first")
+        minute = rows["ts"].astype("int64") // 1_000_000
+        seen = set(state.get[0]) if state.exists else set()
+        fresh = rows[~minute.isin(seen)][_COLUMNS].copy()
+        if fresh.empty:
+            return
         for col, dtype in _DTYPES.items():
-            first[col] = first[col].astype(dtype)
-        state.update((True,))
-        ts_ms = int(pd.Timestamp(first["ts"].iloc[0]).value // 1_000_000)
-        state.setTimeoutTimestamp(max(ts_ms + lateness_ms, state.getCurrentWatermarkMs() + 1))
-        yield first
+            fresh[col] = fresh[col].astype(dtype)
+        state.update((sorted(seen | set(minute[~minute.isin(seen)].tolist())),))
+        hour_ms = int(pd.Timestamp(key[1]).value // 1_000_000)
+        state.setTimeoutTimestamp(max(hour_ms + HOUR_MS + lateness_ms, state.getCurrentWatermarkMs() + 1))
+        yield fresh
 
     return emit_first
 
@@ -55,11 +63,13 @@ def start(payload_stream: DataFrame, out_path: str, checkpoint: str, lateness: d
     """Start the stream; returns the ``StreamingQuery``. Rows are appended to the Parquet table ``out_path``."""
     obs = w.on_time(w.observations(payload_stream), lateness)
     # withWatermark needs a session-zone timestamp; requested_at is stored without a zone.
-    timed = obs.withColumn("_arrived", F.col("requested_at").cast("timestamp")).withWatermark(
-        "_arrived", f"{int(lateness.total_seconds())} seconds"
+    timed = (
+        obs.withColumn("_arrived", F.col("requested_at").cast("timestamp"))
+        .withColumn("_hour", F.date_trunc("hour", "ts"))
+        .withWatermark("_arrived", f"{int(lateness.total_seconds())} seconds")
     )
     lateness_ms = int(lateness.total_seconds() * 1000)
-    firsts = timed.groupBy("station", "ts").applyInPandasWithState(
+    firsts = timed.groupBy("station", "_hour").applyInPandasWithState(
         _first_arrival(lateness_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     writer = (
