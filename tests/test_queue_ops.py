@@ -21,9 +21,10 @@ def test_number_rows_matches_sorted_order(spark):
     rng = random.Random(7)
     keys = rng.sample(range(-10_000, 10_000), 500)
     df = spark.createDataFrame([(k, k % 7, f"v{k}") for k in keys], "k long, g long, v string").repartition(13)
-    got = {r.k: r.seq_no for r in number_rows(df, ["g", "k"], start=100, partitions=5).collect()}
     expected = {k: 101 + i for i, k in enumerate(sorted(keys, key=lambda k: (k % 7, k)))}
-    assert got == expected
+    for limit in (0, 10_000):  # the partitioned path, then the single ordered window
+        got = {r.k: r.seq_no for r in number_rows(df, ["g", "k"], start=100, partitions=5, single_task_limit=limit).collect()}
+        assert got == expected
     empty = spark.createDataFrame([], "k long")
     assert number_rows(empty, ["k"]).count() == 0
 
