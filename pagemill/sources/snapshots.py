@@ -16,6 +16,6 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else (
-        df.sparkSession.read.parquet(path).select(*df.columns)
-    )
+    # Reading with the known schema skips footer-based schema inference, which for a table
+    # split into many partition folders would open one footer per file.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
