@@ -59,3 +59,35 @@ SELECT seq_no, CAST(NULL AS BIGINT) AS ready_seq_no, topic_id, news_url, CAST(NU
        news_title, 0 AS vote_count, 0 AS comment_count, 0 AS view_count, CAST(NULL AS TIMESTAMP) AS crawl_dt
 FROM topic_master
 """
+
+
+def topic_trend_analysis(spark: SparkSession, base: str) -> DataFrame:
+    """Daily volume, authors, votes and leading domain of collected topics and articles."""
+    from pagemill.operators.trends import daily_trends
+
+    t = tables(spark, base)
+    return daily_trends(t.topic_master, t.news_master)
+
+
+# DuckDB statement over the stored tables stating what the daily trend table returns.
+TOPIC_TREND_ANALYSIS_SQL = r"""
+WITH topics AS (
+  SELECT CAST(crawl_dt AS DATE) AS day, author, vote_count,
+         regexp_extract(coalesce(topic_info, ''), ' \| 도메인: (.+)$', 1) AS domain
+  FROM topic_master WHERE crawl_dt IS NOT NULL
+), per_day AS (
+  SELECT day, count(*) AS items, count(DISTINCT NULLIF(author, '')) AS authors,
+         CAST(sum(vote_count) AS BIGINT) AS votes, avg(vote_count) AS avg_votes
+  FROM topics GROUP BY day
+), domains AS (
+  SELECT day, domain, count(*) AS n FROM topics WHERE domain <> '' GROUP BY day, domain
+), top AS (
+  SELECT day, domain AS top_domain, n AS top_domain_items FROM (
+    SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, domain) AS r FROM domains) WHERE r = 1
+)
+SELECT 'topic' AS source, p.day, p.items, p.authors, p.votes, p.avg_votes, t.top_domain, t.top_domain_items
+FROM per_day p LEFT JOIN top t ON t.day = p.day
+UNION ALL
+SELECT 'news', CAST(news_update AS DATE), count(*), count(DISTINCT news_author), NULL, NULL, NULL, NULL
+FROM news_master WHERE news_update IS NOT NULL GROUP BY CAST(news_update AS DATE)
+"""
