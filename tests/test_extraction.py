@@ -289,3 +289,36 @@ def test_info_text_modes(spark):
     )
     got = {r["fetch_id"]: (r["compact"], r["trimmed"]) for r in pages.topic_info_text_modes(df).collect()}
     assert got == {1: ("ab", "a b"), 2: ("", ""), 3: (None, None), 4: ("x", "x")}
+
+
+def test_follow_load_more_stops_at_end_gap_and_cycle(spark):
+    import tempfile
+
+    from pagemill.operators.frontier import follow_load_more
+
+    def page(target):
+        more = f'<div class="next commentTD"><a href="{target}">more</a></div>' if target else ""
+        return f"<html><body><main><article><div></div>{more}</article></main></body></html>"
+
+    base = "https://topics.example.test"
+    rows = [
+        (1, "topic_new", 1, f"{base}/new?page=1", T0, page("/new?page=2")),
+        (2, "topic_new", 2, f"{base}/new?page=2", T0, page("/new?page=3")),
+        (3, "topic_new", 3, f"{base}/new?page=3", T0, page("/new?page=1")),  # back to the start: a cycle
+        (4, "topic_latest", 1, f"{base}/?page=1", T0, page("/?page=2")),
+        (5, "topic_latest", 2, f"{base}/?page=2", T0, page("page3")),  # relative target, never stored
+        (6, "topic_split", 1, f"{base}/split?page=1", T0, page("/split?page=2")),
+        (7, "topic_split", 2, f"{base}/split?page=2", T0, None),  # latest fetch without HTML
+        (8, "topic_split", 2, f"{base}/split?page=2", T0 - dt.timedelta(days=1), page(None)),
+    ]
+    df = spark.createDataFrame(rows, LIST_PAGES)
+    got = sorted(tuple(r) for r in follow_load_more(df, tempfile.mkdtemp(prefix="pagemill-frontier-test-")).collect())
+    assert got == [
+        ("topic_latest", 0, f"{base}/?page=1", 4),
+        ("topic_latest", 1, f"{base}/?page=2", 5),
+        ("topic_new", 0, f"{base}/new?page=1", 1),
+        ("topic_new", 1, f"{base}/new?page=2", 2),
+        ("topic_new", 2, f"{base}/new?page=3", 3),
+        ("topic_split", 0, f"{base}/split?page=1", 6),
+        ("topic_split", 1, f"{base}/split?page=2", 8),
+    ]
