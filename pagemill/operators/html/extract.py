@@ -60,6 +60,36 @@ def anchors(doc, row):
         yield {"pos": pos, "href": a.attrs["href"], "text": trimmed_text(a)}
 
 
+def select_elements(doc, row, selector, attr=None, first=False):
+    """Every element matching ``selector`` (or only the first), with its text or one attribute."""
+    if doc is None:
+        return
+    found = doc.select(selector)
+    for pos, el in enumerate(found[:1] if first else found):
+        yield {"pos": pos, "value": el.get(attr) if attr else trimmed_text(el)}
+
+
+def first_text(doc, row, selector, mode):
+    """Text of the first element matching ``selector`` in ``compact`` or ``trimmed`` mode; NULL if none."""
+    el = None if doc is None else doc.select_one(selector)
+    yield {"text": compact_text(el) if mode == "compact" else trimmed_text(el)}
+
+
+def page_outline(doc, row):
+    """Title, first main headline, number of links and length of the body text of any page."""
+    if doc is None:
+        yield {"title": None, "h1": None, "links": None, "text_chars": None}
+        return
+    body = doc.select_one("body")
+    text = trimmed_text(body if body is not None else doc)
+    yield {
+        "title": trimmed_text(doc.select_one("title")),
+        "h1": trimmed_text(doc.select_one("h1")),
+        "links": sum(1 for a in doc.iter() if a.tag == "a" and "href" in a.attrs),
+        "text_chars": len(text),
+    }
+
+
 def news_list_links(doc, row):
     """Per ``li`` of the headline list, the ``href`` of its first anchor."""
     if doc is None:

@@ -46,6 +46,46 @@ def _once(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
+# ---- generic selection --------------------------------------------------------------------------
+
+
+def html_select(
+    pages: DataFrame, selector: str, attr: str | None = None, first: bool = False, key: str = "fetch_id"
+) -> DataFrame:
+    """One row per element matching a CSS selector: ``key``, pos (document order), value.
+
+    ``value`` is the element's trimmed text, or attribute ``attr`` (NULL when
+    the element lacks it). With ``first`` only the first match is kept.
+    """
+    out = ex.run_extractor(
+        pages, ex.select_elements, [_f("pos", I), _f("value")], [key], {"selector": selector, "attr": attr, "first": first}
+    )
+    return _once(out, [key, "pos"])
+
+
+def html_text(pages: DataFrame, selector: str, mode: str = "trimmed", key: str = "fetch_id") -> DataFrame:
+    """Text of the first match of ``selector`` per page: ``key``, text (NULL when nothing matches).
+
+    ``compact`` strips every text node and joins them with nothing; ``trimmed``
+    joins the nodes unchanged and strips only the ends.
+    """
+    if mode not in ("compact", "trimmed"):
+        raise ValueError(f"unknown text mode {mode!r}")
+    out = ex.run_extractor(pages, ex.first_text, [_f("text")], [key], {"selector": selector, "mode": mode})
+    return _once(out, [key])
+
+
+def page_outline(pages: DataFrame, key: str = "page_id") -> DataFrame:
+    """Per stored page: title, first h1, links with an ``href``, and characters of body text.
+
+    A quick health view of crawled pages: an empty title or headline, or a
+    page with no links or no text, usually means a broken or blocked fetch.
+    """
+    fields = [_f("title"), _f("h1"), _f("links", I), _f("text_chars", I)]
+    out = ex.run_extractor(pages, ex.page_outline, fields, [key, "url"])
+    return _once(out, [key])
+
+
 # ---- list pages ---------------------------------------------------------------------------------
 
 

@@ -76,3 +76,7 @@ def topic_byline(spark: SparkSession, base: str) -> DataFrame:
 
 def topic_info_text_modes(spark: SparkSession, base: str) -> DataFrame:
     return pages.topic_info_text_modes(tables(spark, base).item_fetches)
+
+
+def page_outline(spark: SparkSession, base: str) -> DataFrame:
+    return pages.page_outline(tables(spark, base).pages)

@@ -49,6 +49,8 @@ CSV_LINES = _struct(("line_id", L), ("file_name", S), ("line_no", L), ("line", S
 
 WEATHER_PAYLOADS = _struct(("payload_id", L), ("requested_at", TS), ("body", S))
 
+PAGES = _struct(("page_id", L), ("url", S), ("html", S))
+
 RIDES = _struct(("seq_no", L), ("t_type", S), ("t_date", T.DateType()), ("t_count", I))
 
 TABLES: dict[str, T.StructType] = {
@@ -62,4 +64,5 @@ TABLES: dict[str, T.StructType] = {
     "ride_csv": CSV_LINES,
     "store_csv": CSV_LINES,
     "weather_payloads": WEATHER_PAYLOADS,
+    "pages": PAGES,
 }

@@ -322,3 +322,28 @@ def test_follow_load_more_stops_at_end_gap_and_cycle(spark):
         ("topic_split", 0, f"{base}/split?page=1", 6),
         ("topic_split", 1, f"{base}/split?page=2", 8),
     ]
+
+
+def test_generic_select_and_text(spark):
+    html = '<div class="x"><p> one <b>1</b> </p><a href="/a">A</a><p>two</p><a>B</a></div>'
+    df = list_pages(spark, [(1, "news_it", 1, html), (2, "news_it", 1, None), (1, "news_it", 1, html)])
+    texts = [(r["fetch_id"], r["pos"], r["value"]) for r in collect(pages.html_select(df, "div.x > p"), "fetch_id", "pos")]
+    assert texts == [(1, 0, "one 1"), (1, 1, "two")]
+    hrefs = [r["value"] for r in collect(pages.html_select(df, "a", attr="href"), "pos")]
+    assert hrefs == ["/a", None]
+    assert [r["value"] for r in collect(pages.html_select(df, "p", first=True), "pos")] == ["one 1"]
+    compact = {r["fetch_id"]: r["text"] for r in pages.html_text(df, "p", "compact").collect()}
+    trimmed = {r["fetch_id"]: r["text"] for r in pages.html_text(df, "p").collect()}
+    assert compact == {1: "one1", 2: None} and trimmed == {1: "one 1", 2: None}
+
+
+def test_page_outline_skips_script_text(spark):
+    from pagemill.schemas import PAGES
+
+    html = (
+        '<html><head><title> T &amp; U </title><script>var t="</p><a href=x>";</script></head>'
+        '<body><nav><a href="/a">a</a></nav><h1>Head</h1><p><b>bold<p>next</body></html>'
+    )
+    df = spark.createDataFrame([(1, "https://p.test/1", html), (2, "https://p.test/2", None)], PAGES)
+    got = {r["page_id"]: (r["title"], r["h1"], r["links"], r["text_chars"]) for r in pages.page_outline(df).collect()}
+    assert got == {1: ("T & U", "Head", 1, len("aHeadboldnext")), 2: (None, None, None, None)}
