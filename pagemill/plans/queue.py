@@ -11,7 +11,7 @@ from pagemill.operators import frontier, pages
 from pagemill.operators import queue as q
 from pagemill.operators.crawl import audit_counts, news_collection
 from pagemill.plans.common import AS_OF, tables
-from pagemill.profiles import CHANGE_AWARE_SECTION, NEWS_SECTION_PREFIX
+from pagemill.profiles import CHANGE_AWARE_SECTION, NEWS_SECTION_PREFIX, TOPICS
 from pagemill.session import run_dir
 from pagemill.sources.snapshots import publish
 
@@ -224,8 +224,6 @@ def queue_topic_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def topic_url_filter(spark: SparkSession, base: str) -> DataFrame:
-    from pagemill.profiles import TOPICS
-
     return q.url_prefix_filter(tables(spark, base).topic_queue, "source_url", TOPICS.topic_prefix).select(
         "seq_no", "source_url"
     )
