@@ -117,9 +117,11 @@ def crawl_until_drained(
     """
     t = tables(spark, base)
     out = run_dir(spark, "crawl_until_drained")
-    summary = publish(q.fetch_summary(t.item_fetches, MAX_ATTEMPTS), f"{out}/fetch_summary")
     queue = t.topic_queue
     of_source = F.col("source_type") == source_type
+    urls = queue.where(of_source).select(F.col("source_url").alias("url")).distinct()
+    fetches = t.item_fetches.join(urls, "url", "left_semi")
+    summary = publish(q.fetch_summary(fetches, MAX_ATTEMPTS), f"{out}/fetch_summary")
     round_no = 0
     while True:
         retry = of_source & (F.col("status") == q.FAILED) & (F.col("retry_count") < MAX_RETRIES)
