@@ -198,7 +198,7 @@ def enqueue_new_by_source(links: DataFrame, queue: DataFrame, now: dt.datetime)
     queue's largest one. Running it again on the appended queue adds nothing.
     """
     firsts = first_occurrence(links, ["source_type", "url"], ["fetched_at", "fetch_id", "pos"])
-    known = queue.select("source_type", F.col("source_url").alias("url"))
+    known = queue.select("source_type", F.col("source_url").alias("url")).distinct()
     new = firsts.join(known, ["source_type", "url"], "left_anti")
     numbered = number_rows(new, ["fetched_at", "fetch_id", "pos"], start=max_or_zero(queue, "seq_no"))
     return numbered.select(
@@ -235,7 +235,7 @@ def url_prefix_filter(df: DataFrame, column: str, prefix: str) -> DataFrame:
 def enqueue_new_urls(discoveries: DataFrame, queue: DataFrame, now: dt.datetime, site: TopicSite = TOPICS, source_type: str = "1") -> DataFrame:
     """New topic queue rows for discovered topic URLs the queue has never held, under any source or status."""
     topics = url_prefix_filter(discoveries, "url", site.topic_prefix)
-    new = topics.join(queue.select(F.col("source_url").alias("url")), "url", "left_anti")
+    new = topics.join(queue.select(F.col("source_url").alias("url")).distinct(), "url", "left_anti")
     numbered = number_rows(new, ["discovery_rank"], start=max_or_zero(queue, "seq_no"))
     return numbered.select(
         "seq_no",
@@ -258,7 +258,7 @@ def enqueue_changed(rows: DataFrame, queue: DataFrame, now: dt.datetime) -> Data
     their comment count changes.
     """
     firsts = first_occurrence(rows, ["source_type", "url", "comment_cnt"], ["fetched_at", "fetch_id", "pos"])
-    blocking = pending(queue).select("source_type", F.col("source_url").alias("url"), "comment_cnt")
+    blocking = pending(queue).select("source_type", F.col("source_url").alias("url"), "comment_cnt").distinct()
     new = firsts.join(blocking, ["source_type", "url", "comment_cnt"], "left_anti")
     numbered = number_rows(new, ["fetched_at", "fetch_id", "pos"], start=max_or_zero(queue, "seq_no"))
     return numbered.select(
