@@ -54,3 +54,89 @@ def test_cancellation_matches_sequential_claims(spark, sf001):
     }
     assert got == expected
     assert "batch" in got.values() and "saved" in got.values()
+
+
+def _topic_id(url):
+    import re
+
+    at = url.find("topic?id=")
+    if at < 0:
+        return None
+    m = re.match(r"[0-9]+", url[at + len("topic?id="):])
+    return m.group(0) if m else None
+
+
+def test_topic_crawl_batch_matches_upsert_model(spark, sf001):
+    from test_queue_ops import _upsert_model
+
+    from pagemill.operators import pages
+    from pagemill.plans import crawl
+    from pagemill.plans.queue import discoveries
+
+    t = Tables(spark, sf001)
+    new = q.enqueue_new_urls(discoveries(spark, sf001), t.topic_queue, AS_OF)
+    queue = [r.asDict() for r in t.topic_queue.collect()] + [r.asDict() for r in new.collect()]
+    pending = [r for r in queue if r["status"] == q.PENDING]
+    batch_df = spark.createDataFrame([(r["seq_no"], r["source_url"]) for r in pending], "seq_no long, source_url string")
+    fetch_of = {r.seq_no: r.fetch_id for r in q.attach_pages(batch_df, t.item_fetches).collect()}
+    content = {r.fetch_id: r.asDict() for r in pages.topic_content_fields(pages.topic_pages(t.item_fetches)).collect()}
+    batch = []
+    for r in pending:
+        fid = fetch_of[r["seq_no"]]
+        if fid is None:
+            continue
+        c = content.get(fid, {})
+        info = c.get("topic_info")
+        if info is not None and c.get("domain"):
+            info = f"{info} | 도메인: {c['domain']}"
+        batch.append({
+            "queue_seq": r["seq_no"], "ready_seq_no": r["seq_no"], "topic_id": _topic_id(r["source_url"]),
+            "news_url": r["source_url"], "external_url": c.get("external_url"), "news_title": c.get("news_title"),
+            "news_desc": c.get("news_desc"), "topic_info": info, "author": c.get("author"),
+            "vote_count": c.get("vote_count"), "news_pub_date": c.get("news_pub_date"), "crawl_dt": AS_OF,
+        })
+    expected = _upsert_model([r.asDict() for r in t.topic_master.collect()], batch)
+    got = {r.seq_no: r.asDict() for r in crawl.topic_crawl_batch(spark, sf001).collect()}
+    assert set(got) == set(expected)
+    for seq, row in got.items():
+        assert row == {k: expected[seq][k] for k in row}, seq
+
+
+def test_topic_comment_crawl_batch_matches_refresh_model(spark, sf001):
+    from pagemill.operators import pages
+    from pagemill.plans import crawl
+    from pagemill.plans.queue import typed_topic_rows
+    from pagemill.schemas import TOPIC_MASTER
+
+    t = Tables(spark, sf001)
+    new = q.enqueue_changed(typed_topic_rows(spark, sf001), t.topic_queue, AS_OF)
+    queue = [r.asDict() for r in t.topic_queue.collect()] + [r.asDict() for r in new.collect()]
+    pending = [r for r in queue if r["status"] == q.PENDING and r["source_type"] == "0"]
+    batch_df = spark.createDataFrame([(r["seq_no"], r["source_url"]) for r in pending], "seq_no long, source_url string")
+    fetch_of = {r.seq_no: r.fetch_id for r in q.attach_pages(batch_df, t.item_fetches).collect()}
+    detail = {r.fetch_id: r for r in pages.topic_detail_comment_fields(pages.topic_pages(t.item_fetches)).collect()}
+    by_url: dict[str, list] = {}
+    for r in sorted(pending, key=lambda r: r["seq_no"]):
+        d = detail.get(fetch_of[r["seq_no"]])
+        if d is not None and d.status == "9":
+            by_url.setdefault(r["source_url"], []).append((r["seq_no"], d))
+    rows = {r.seq_no: r.asDict() for r in t.topic_master.collect()}
+    next_seq = max(rows)
+    inserts = []
+    for url, group in by_url.items():
+        stored = sorted(s for s, row in rows.items() if row["news_url"] == url)
+        if stored:
+            rows[stored[0]].update(news_comments=group[-1][1].comments, news_update=AS_OF)
+        else:
+            inserts.append((group[0][0], url, group[0][1], group[-1][1].comments))
+    for _, url, first, comments in sorted(inserts, key=lambda x: x[0]):
+        next_seq += 1
+        row = {f.name: None for f in TOPIC_MASTER.fields} | {"vote_count": 0, "comment_count": 0, "view_count": 0}
+        row.update(seq_no=next_seq, news_title=first.title, news_desc=first.body, news_url=url,
+                   external_url=first.title_link, news_comments=comments, news_update=AS_OF)
+        rows[next_seq] = row
+    got = {r.seq_no: r.asDict() for r in crawl.topic_comment_crawl_batch(spark, sf001).collect()}
+    assert set(got) == set(rows)
+    assert inserts and any(row["news_update"] == AS_OF for row in got.values())
+    for seq, row in got.items():
+        assert row == {k: rows[seq][k] for k in row}, seq
