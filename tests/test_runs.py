@@ -140,3 +140,29 @@ def test_topic_comment_crawl_batch_matches_refresh_model(spark, sf001):
     assert inserts and any(row["news_update"] == AS_OF for row in got.values())
     for seq, row in got.items():
         assert row == {k: rows[seq][k] for k in row}, seq
+
+
+def test_news_crawl_batch_articles_match_sequential_run(spark, sf001):
+    from pagemill.operators.pages import news_article_extract
+    from pagemill.plans import crawl
+
+    t = Tables(spark, sf001)
+    new = q.enqueue_new_by_source(typed_news_links(spark, sf001), t.news_queue, AS_OF)
+    queue = [r.asDict() for r in t.news_queue.collect()] + [r.asDict() for r in new.collect()]
+    pending = sorted((r for r in queue if r["status"] == q.PENDING), key=lambda r: r["seq_no"])
+    batch_df = spark.createDataFrame([(r["seq_no"], r["source_url"]) for r in pending], "seq_no long, source_url string")
+    fetch_of = {r.seq_no: r.fetch_id for r in q.attach_pages(batch_df, t.item_fetches).collect()}
+    article = {r.fetch_id: r for r in news_article_extract(t.item_fetches).collect()}
+    saved = {r.news_url for r in t.news_master.collect() if r.news_url is not None}
+    next_seq = max(r.seq_no for r in t.news_master.collect())
+    expected, collected = [], set()
+    for r in pending:
+        a = article.get(fetch_of[r["seq_no"]])
+        if r["source_url"] in saved or r["source_url"] in collected:
+            continue
+        if a is not None and None not in (a.title, a.pub_date, a.body):
+            collected.add(r["source_url"])
+            next_seq += 1
+            expected.append((next_seq, a.title, a.body, None, None, "", a.pub_date, r["source_url"], AS_OF))
+    got = sorted(tuple(r) for r in crawl.news_crawl_batch(spark, sf001).collect())
+    assert got == expected and expected
