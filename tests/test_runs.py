@@ -166,3 +166,74 @@ def test_news_crawl_batch_articles_match_sequential_run(spark, sf001):
             expected.append((next_seq, a.title, a.body, None, None, "", a.pub_date, r["source_url"], AS_OF))
     got = sorted(tuple(r) for r in crawl.news_crawl_batch(spark, sf001).collect())
     assert got == expected and expected
+
+
+def test_merged_discoveries_and_new_urls_match_model(spark, sf001):
+    from pagemill.operators import pages
+    from pagemill.plans.queue import discoveries
+
+    t = Tables(spark, sf001)
+    lp = t.list_pages
+    times = {r.fetch_id: r.fetched_at for r in lp.select("fetch_id", "fetched_at").collect()}
+    feeds = [
+        ("latest", 1, pages.latest_topic_links(lp).select("url", "fetch_id", "pos")),
+        ("more", 2, pages.load_more_topic_links(lp, 10).select("url", "fetch_id", "pos")),
+        ("comments", 3, pages.comment_feed_links(lp).select(F.col("topic_url").alias("url"), "fetch_id", "pos")),
+    ]
+    seen = {}
+    for feed, rank, df in feeds:
+        for r in df.collect():
+            key = (rank, times[r.fetch_id], r.fetch_id, r.pos)
+            if r.url not in seen or key < seen[r.url][0]:
+                seen[r.url] = (key, feed)
+    ordered = sorted(seen.items(), key=lambda kv: kv[1][0])
+    expected = [(url, feed, key[2], key[3], i + 1) for i, (url, (key, feed)) in enumerate(ordered)]
+    got = sorted((tuple(r) for r in discoveries(spark, sf001).collect()), key=lambda r: r[4])
+    assert got == expected
+
+    queued = {r.source_url for r in t.topic_queue.collect()}
+    start = max(r.seq_no for r in t.topic_queue.collect())
+    fresh = [u for u, *_ in expected if u.startswith("https://topics.example.test/topic?id=") and u not in queued]
+    new = q.enqueue_new_urls(discoveries(spark, sf001), t.topic_queue, AS_OF)
+    assert sorted((r.seq_no, r.source_url) for r in new.collect()) == [(start + i + 1, u) for i, u in enumerate(fresh)]
+
+
+def _pass_model(links, is_known, limit):
+    """Sequential pass over one section's pages: links are (page, pos, identity)."""
+    kept, earlier = [], set()
+    for page in sorted({p for p, _, _ in links}):
+        count = 0
+        for _, pos, ident in sorted(x for x in links if x[0] == page):
+            seen = is_known(ident) or ident in earlier
+            count += seen
+            if count == limit:
+                return kept
+            earlier.add(ident)
+            kept.append((page, pos, ident, seen))
+    return kept
+
+
+def test_early_stops_match_sequential_passes(spark, sf001):
+    from pagemill.plans import queue as qp
+
+    t = Tables(spark, sf001)
+    latest = q.latest_fetch_per_page(t.list_pages, F.col("section").startswith("news_"))
+    links = qp.typed_news_links(spark, sf001, t.list_pages.join(latest, "fetch_id", "left_semi")).collect()
+    known = {(r.source_type, r.source_url) for r in t.news_queue.collect()}
+    expected = []
+    for section in {r.section for r in links}:
+        rows = [(r.page, r.pos, (r.source_type, r.url)) for r in links if r.section == section]
+        expected += [(section, p, pos, ident[1], s) for p, pos, ident, s in _pass_model(rows, known.__contains__, 30)]
+    assert sorted(tuple(r) for r in qp.stop_at_known_links(spark, sf001).collect()) == sorted(expected)
+
+    latest = q.latest_fetch_per_page(t.list_pages, F.col("section") == "topic_split")
+    rows = qp.typed_topic_rows(spark, sf001, t.list_pages.join(latest, "fetch_id", "left_semi")).collect()
+    pending = {(r.source_type, r.source_url, r.comment_cnt) for r in t.topic_queue.collect() if r.status == "0"}
+    source = {r.source_type for r in rows}
+    model = _pass_model(
+        [(r.page, r.pos, (r.url, r.comment_cnt)) for r in rows],
+        lambda ident: any((st, *ident) in pending for st in source),
+        30,
+    )
+    expected = sorted((p, pos, ident[0], ident[1], s) for p, pos, ident, s in model)
+    assert sorted(tuple(r) for r in qp.stop_at_known_topics(spark, sf001).collect()) == expected
