@@ -435,3 +435,27 @@ def list_page_urls(sections: DataFrame, max_pages: int = 30) -> DataFrame:
     return sections.select("section", "source_type", "url_prefix", F.explode(pages).alias("page")).select(
         "section", "source_type", "page", F.concat("url_prefix", F.col("page").cast("string")).alias("url")
     )
+
+
+def fetch_error_summary(fetches: DataFrame) -> DataFrame:
+    """Failed fetch attempts per error kind and attempt number, for crawl monitoring.
+
+    The kind is the first line of the error text, trimmed. Columns: error_kind,
+    attempt, failures (attempts), urls (distinct URLs) and recovered_urls
+    (of those, URLs with a stored successful fetch). Re-delivered copies of an
+    attempt count once. Only metadata columns are read, apart from testing
+    the HTML column for NULL.
+    """
+    meta = fetches.select("fetch_id", "url", "attempt", "error", F.col("html").isNotNull().alias("has_html")).dropDuplicates(
+        ["fetch_id"]
+    )
+    ok_urls = meta.where(F.col("error").isNull() & F.col("has_html")).select("url").distinct().withColumn("_ok", F.lit(True))
+    failed = meta.where(F.col("error").isNotNull()).withColumn(
+        "error_kind", F.trim(F.regexp_extract("error", r"^([^\r\n]*)", 1))
+    )
+    flagged = failed.join(ok_urls, "url", "left")
+    return flagged.groupBy("error_kind", "attempt").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.countDistinct("url").alias("urls"),
+        F.countDistinct(F.when(F.col("_ok"), F.col("url"))).alias("recovered_urls"),
+    )

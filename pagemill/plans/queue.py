@@ -415,3 +415,21 @@ SELECT seq_no, source_type, source_url,
        CASE WHEN eligible THEN {NOW_SQL} ELSE update_dt END AS update_dt
 FROM marked
 """
+
+
+def fetch_error_summary(spark: SparkSession, base: str) -> DataFrame:
+    return q.fetch_error_summary(tables(spark, base).item_fetches)
+
+
+FETCH_ERROR_SUMMARY_SQL = r"""
+WITH meta AS (
+  SELECT DISTINCT fetch_id, url, attempt, error, html IS NOT NULL AS has_html FROM item_fetches
+), ok AS (
+  SELECT DISTINCT url FROM meta WHERE error IS NULL AND has_html
+)
+SELECT trim(regexp_extract(error, '^([^\r\n]*)', 1)) AS error_kind, attempt, count(*) AS failures,
+       count(DISTINCT m.url) AS urls, count(DISTINCT CASE WHEN ok.url IS NOT NULL THEN m.url END) AS recovered_urls
+FROM meta m LEFT JOIN ok ON ok.url = m.url
+WHERE error IS NOT NULL
+GROUP BY 1, 2
+"""
