@@ -459,3 +459,28 @@ def fetch_error_summary(fetches: DataFrame) -> DataFrame:
         F.countDistinct("url").alias("urls"),
         F.countDistinct(F.when(F.col("_ok"), F.col("url"))).alias("recovered_urls"),
     )
+
+
+def section_page_coverage(sections: DataFrame, list_pages: DataFrame, max_pages: int = 30) -> DataFrame:
+    """Per section and list page to fetch: stored fetches, fetches with HTML and the latest fetch time.
+
+    A page without any stored fetch shows 0 fetches and a NULL time, which is
+    where the list crawl has gaps. Re-delivered copies count once.
+    """
+    wanted = list_page_urls(sections, max_pages)
+    stored = (
+        list_pages.select("fetch_id", "section", "url", "fetched_at", F.col("html").isNotNull().alias("has_html"))
+        .dropDuplicates(["fetch_id"])
+        .groupBy("section", "url")
+        .agg(
+            F.count(F.lit(1)).alias("fetches"),
+            F.count_if("has_html").alias("fetches_with_html"),
+            F.max("fetched_at").alias("last_fetched_at"),
+        )
+    )
+    return wanted.join(stored, ["section", "url"], "left").select(
+        "section", "page", "url",
+        F.coalesce("fetches", F.lit(0)).alias("fetches"),
+        F.coalesce("fetches_with_html", F.lit(0)).alias("fetches_with_html"),
+        "last_fetched_at",
+    )

@@ -433,3 +433,25 @@ FROM meta m LEFT JOIN ok ON ok.url = m.url
 WHERE error IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def section_page_coverage(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return q.section_page_coverage(t.crawl_sections, t.list_pages, MAX_PAGES)
+
+
+SECTION_PAGE_COVERAGE_SQL = """
+WITH wanted AS (
+  SELECT section, CAST(p AS INT) AS page, url_prefix || CAST(p AS VARCHAR) AS url
+  FROM (SELECT *, unnest(generate_series(1, CASE WHEN last_page = -1 THEN 30 ELSE last_page END)) AS p
+        FROM crawl_sections)
+), stored AS (
+  SELECT section, url, count(*) AS fetches, count(*) FILTER (WHERE has_html) AS fetches_with_html,
+         max(fetched_at) AS last_fetched_at
+  FROM (SELECT DISTINCT fetch_id, section, url, fetched_at, html IS NOT NULL AS has_html FROM list_pages)
+  GROUP BY section, url
+)
+SELECT w.section, w.page, w.url, coalesce(s.fetches, 0) AS fetches, coalesce(s.fetches_with_html, 0) AS fetches_with_html,
+       s.last_fetched_at
+FROM wanted w LEFT JOIN stored s ON s.section = w.section AND s.url = w.url
+"""
