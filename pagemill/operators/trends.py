@@ -51,3 +51,33 @@ def daily_trends(topic_master: DataFrame, news_master: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("top_domain"), F.lit(None).cast("bigint").alias("top_domain_items"),
     )
     return topic_rows.unionByName(news_rows)
+
+
+def comment_growth(rows: DataFrame) -> DataFrame:
+    """Per listed topic URL: how its comment count moved across the stored list fetches.
+
+    ``rows`` are topic list rows with fetched_at, fetch_id and comment_cnt.
+    Columns: url, observations (list rows showing it), first_seen,
+    last_seen, first_count, last_count, growth (last - first) and peak_count.
+    Only aggregates that combine map-side are used, so a topic shown on most
+    stored pages is still reduced before the shuffle.
+    """
+    return (
+        rows.groupBy("url")
+        .agg(
+            F.count(F.lit(1)).alias("observations"),
+            F.min(F.struct("fetched_at", "fetch_id", "pos", "comment_cnt")).alias("_first"),
+            F.max(F.struct("fetched_at", "fetch_id", "pos", "comment_cnt")).alias("_last"),
+            F.max("comment_cnt").alias("peak_count"),
+        )
+        .select(
+            "url",
+            "observations",
+            F.col("_first.fetched_at").alias("first_seen"),
+            F.col("_last.fetched_at").alias("last_seen"),
+            F.col("_first.comment_cnt").alias("first_count"),
+            F.col("_last.comment_cnt").alias("last_count"),
+            (F.col("_last.comment_cnt") - F.col("_first.comment_cnt")).alias("growth"),
+            "peak_count",
+        )
+    )

@@ -91,3 +91,11 @@ UNION ALL
 SELECT 'news', CAST(news_update AS DATE), count(*), count(DISTINCT news_author), NULL, NULL, NULL, NULL
 FROM news_master WHERE news_update IS NOT NULL GROUP BY CAST(news_update AS DATE)
 """
+
+
+def topic_comment_growth(spark: SparkSession, base: str) -> DataFrame:
+    """How each listed topic's comment count moved across the stored list fetches."""
+    from pagemill.operators import pages
+    from pagemill.operators.trends import comment_growth
+
+    return comment_growth(pages.topic_list_rows(tables(spark, base).list_pages, keep=("fetched_at",)))

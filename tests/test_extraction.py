@@ -347,3 +347,20 @@ def test_page_outline_skips_script_text(spark):
     df = spark.createDataFrame([(1, "https://p.test/1", html), (2, "https://p.test/2", None)], PAGES)
     got = {r["page_id"]: (r["title"], r["h1"], r["links"], r["text_chars"]) for r in pages.page_outline(df).collect()}
     assert got == {1: ("T & U", "Head", 1, len("aHeadboldnext")), 2: (None, None, None, None)}
+
+
+def test_comment_growth_across_list_fetches(spark):
+    from pagemill.operators.trends import comment_growth
+
+    def listing(labels):
+        return topic_list([(n, "https://e.test/x", label) for n, label in labels])
+
+    df = list_pages(spark, [
+        (1, "topic_new", 1, listing([(5, "댓글 2개"), (6, "댓글과 토론")])),
+        (3, "topic_latest", 1, listing([(5, "댓글 9개")])),
+        (2, "topic_split", 1, listing([(5, "댓글 4개"), (6, "댓글 1개")])),
+        (2, "topic_split", 1, listing([(5, "댓글 4개"), (6, "댓글 1개")])),
+    ])
+    rows = pages.topic_list_rows(df, keep=("fetched_at",))
+    got = {r.url[-1]: (r.observations, r.first_count, r.last_count, r.growth, r.peak_count) for r in comment_growth(rows).collect()}
+    assert got == {"5": (3, 2, 9, 7, 9), "6": (2, 0, 1, 1, 1)}
