@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.operators import merge
+from pagemill.operators import merge, pages
 from pagemill.operators import queue as q
+from pagemill.operators.trends import comment_growth, daily_trends
 from pagemill.operators.crawl import topic_collection, topic_comment_collection
 from pagemill.plans.common import AS_OF, tables
 from pagemill.session import run_dir
@@ -63,8 +64,6 @@ FROM topic_master
 
 def topic_trend_analysis(spark: SparkSession, base: str) -> DataFrame:
     """Daily volume, authors, votes and leading domain of collected topics and articles."""
-    from pagemill.operators.trends import daily_trends
-
     t = tables(spark, base)
     return daily_trends(t.topic_master, t.news_master)
 
@@ -95,7 +94,4 @@ FROM news_master WHERE news_update IS NOT NULL GROUP BY CAST(news_update AS DATE
 
 def topic_comment_growth(spark: SparkSession, base: str) -> DataFrame:
     """How each listed topic's comment count moved across the stored list fetches."""
-    from pagemill.operators import pages
-    from pagemill.operators.trends import comment_growth
-
     return comment_growth(pages.topic_list_rows(tables(spark, base).list_pages, keep=("fetched_at",)))
