@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pagemill.functions.scalars import audit_timestamp, first_chars, topic_id_extract
 from pagemill.operators.sequence import max_or_zero, number_rows
 from pagemill.profiles import TOPICS, TopicSite
+from pagemill.session import shared_dir
 
 PENDING, CLAIMED, COLLECTING, FAILED, DUPLICATE, DONE = "0", "1", "2", "5", "8", "9"
 
@@ -185,6 +186,22 @@ def first_occurrence(df: DataFrame, keys: list[str], order: list[str], payload:
     return df.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [*order, *payload]])
 
 
+def unknown_rows(new: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``new`` whose ``keys`` do not occur in ``known``.
+
+    An anti-join can only build its hash table from its right side, so with a
+    large queue on the right it would shuffle the whole queue every run. The
+    queue is first narrowed with a semi-join against the new keys, whose small
+    side can be broadcast, so the queue is filtered while it is scanned.
+    The new rows are used twice, so they are checkpointed first: their upstream,
+    such as page parsing, then runs once.
+    """
+    shared_dir(new.sparkSession)
+    new = new.checkpoint(eager=True)
+    relevant = known.join(new.select(*keys).distinct(), keys, "left_semi").distinct()
+    return new.join(relevant, keys, "left_anti")
+
+
 def with_source_type(links: DataFrame, sections: DataFrame) -> DataFrame:
     """Attach each link's ``source_type`` from its section; the section list is a small fixed table."""
     return links.join(F.broadcast(sections.select("section", "source_type")), "section")
@@ -198,8 +215,8 @@ def enqueue_new_by_source(links: DataFrame, queue: DataFrame, now: dt.datetime)
     queue's largest one. Running it again on the appended queue adds nothing.
     """
     firsts = first_occurrence(links, ["source_type", "url"], ["fetched_at", "fetch_id", "pos"])
-    known = queue.select("source_type", F.col("source_url").alias("url")).distinct()
-    new = firsts.join(known, ["source_type", "url"], "left_anti")
+    known = queue.select("source_type", F.col("source_url").alias("url"))
+    new = unknown_rows(firsts, known, ["source_type", "url"])
     numbered = number_rows(new, ["fetched_at", "fetch_id", "pos"], start=max_or_zero(queue, "seq_no"))
     return numbered.select(
         "seq_no",
@@ -235,7 +252,7 @@ def url_prefix_filter(df: DataFrame, column: str, prefix: str) -> DataFrame:
 def enqueue_new_urls(discoveries: DataFrame, queue: DataFrame, now: dt.datetime, site: TopicSite = TOPICS, source_type: str = "1") -> DataFrame:
     """New topic queue rows for discovered topic URLs the queue has never held, under any source or status."""
     topics = url_prefix_filter(discoveries, "url", site.topic_prefix)
-    new = topics.join(queue.select(F.col("source_url").alias("url")).distinct(), "url", "left_anti")
+    new = unknown_rows(topics, queue.select(F.col("source_url").alias("url")), ["url"])
     numbered = number_rows(new, ["discovery_rank"], start=max_or_zero(queue, "seq_no"))
     return numbered.select(
         "seq_no",
@@ -258,8 +275,8 @@ def enqueue_changed(rows: DataFrame, queue: DataFrame, now: dt.datetime) -> Data
     their comment count changes.
     """
     firsts = first_occurrence(rows, ["source_type", "url", "comment_cnt"], ["fetched_at", "fetch_id", "pos"])
-    blocking = pending(queue).select("source_type", F.col("source_url").alias("url"), "comment_cnt").distinct()
-    new = firsts.join(blocking, ["source_type", "url", "comment_cnt"], "left_anti")
+    blocking = pending(queue).select("source_type", F.col("source_url").alias("url"), "comment_cnt")
+    new = unknown_rows(firsts, blocking, ["source_type", "url", "comment_cnt"])
     numbered = number_rows(new, ["fetched_at", "fetch_id", "pos"], start=max_or_zero(queue, "seq_no"))
     return numbered.select(
         "seq_no",
