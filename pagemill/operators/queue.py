@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagemill.functions.scalars import audit_timestamp, first_chars, topic_id_extract
+from pagemill.operators.joins import left_join_skipping_nulls
 from pagemill.operators.sequence import max_or_zero, number_rows
 from pagemill.profiles import TOPICS, TopicSite
 from pagemill.session import shared_dir
@@ -420,7 +421,7 @@ def purge_set_null(queue: DataFrame, master: DataFrame, predicate: Column) -> tu
     never existed are left alone.
     """
     purged = queue.where(predicate).select(F.col("seq_no").alias("_purged")).distinct()
-    joined = master.join(purged, master["ready_seq_no"] == purged["_purged"], "left")
+    joined = left_join_skipping_nulls(master, purged, ("ready_seq_no", "_purged"))
     cols = [
         F.when(F.col("_purged").isNotNull(), F.lit(None).cast("long")).otherwise(F.col("ready_seq_no")).alias("ready_seq_no")
         if c == "ready_seq_no"

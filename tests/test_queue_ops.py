@@ -181,3 +181,15 @@ def test_attach_pages_choice_rules(spark):
     batch = spark.createDataFrame([(1, "u"), (2, "v"), (3, "w"), (4, "x")], "seq_no long, source_url string")
     got = {r.seq_no: (r.fetch_id, r.error) for r in q.attach_pages(batch, fetches, 2).collect()}
     assert got == {1: (2, None), 2: (None, "reset"), 3: (None, "not fetched"), 4: (None, "not fetched")}
+
+
+def test_left_join_skipping_nulls_keeps_every_left_row(spark):
+    from pagemill.operators.joins import left_join_skipping_nulls
+
+    left = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c"), (None, "d")], "k long, v string")
+    right = spark.createDataFrame([(1, "x"), (3, "y")], "k long, w string")
+    got = sorted((tuple(r) for r in left_join_skipping_nulls(left, right, "k").collect()), key=lambda r: r[1])
+    assert got == [(1, "a", "x"), (None, "b", None), (2, "c", None), (None, "d", None)]
+    other = right.withColumnRenamed("k", "rk")
+    got = sorted((tuple(r) for r in left_join_skipping_nulls(left, other, ("k", "rk")).collect()), key=lambda r: r[1])
+    assert got == [(1, "a", 1, "x"), (None, "b", None, None), (2, "c", None, None), (None, "d", None, None)]
