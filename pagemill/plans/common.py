@@ -14,4 +14,5 @@ AS_OF = dt.datetime(2027, 1, 1, 0, 0, 0)
 
 
 def tables(spark: SparkSession, base: str) -> Tables:
+    """Accessor for the stored tables of folder ``base``."""
     return Tables(spark, base)

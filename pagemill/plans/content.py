@@ -50,6 +50,7 @@ def topic_comment_refresh(spark: SparkSession, base: str, now: dt.datetime = AS_
 
 
 def pending_of(queue: DataFrame, source_type: str | None) -> DataFrame:
+    """Pending queue rows, optionally of one source type."""
     rows = q.pending(queue)
     return rows if source_type is None else rows.where(F.col("source_type") == source_type)
 

@@ -37,12 +37,14 @@ def typed_news_links(spark: SparkSession, base: str, list_pages: DataFrame | Non
 
 
 def typed_topic_rows(spark: SparkSession, base: str, list_pages: DataFrame | None = None) -> DataFrame:
+    """Topic list rows with the source type of their section and their first-seen order columns."""
     t = tables(spark, base)
     rows = pages.topic_list_rows(t.list_pages if list_pages is None else list_pages, keep=("fetched_at",))
     return q.with_source_type(rows, t.crawl_sections)
 
 
 def discoveries(spark: SparkSession, base: str) -> DataFrame:
+    """The three topic link feeds of the stored list pages merged in discovery order."""
     lp = tables(spark, base).list_pages
     keep = ("fetched_at",)
     return q.merge_discoveries(
@@ -56,6 +58,7 @@ def discoveries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def attach_first_success(spark: SparkSession, base: str) -> DataFrame:
+    """Pending rows of both queues with their first successful stored fetch, or why none."""
     t = tables(spark, base)
     return q.attach_first_success(t.news_queue, t.topic_queue, t.item_fetches, MAX_ATTEMPTS)
 
@@ -68,6 +71,7 @@ def apply_queue_status(spark: SparkSession, base: str, now: dt.datetime = AS_OF)
 
 
 def cancel_collected_news(spark: SparkSession, base: str) -> DataFrame:
+    """Pending news rows cancelled as duplicates: already saved, or collected earlier in the batch."""
     t = tables(spark, base)
     outcomes = news_collection(q.pending(t.news_queue), t.news_master, t.item_fetches)
     return outcomes.where(F.col("cancel_reason").isNotNull()).select(
@@ -76,6 +80,7 @@ def cancel_collected_news(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_audit_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Saved, skipped and failed counts of one news collection run over the pending rows."""
     t = tables(spark, base)
     return audit_counts(news_collection(q.pending(t.news_queue), t.news_master, t.item_fetches))
 
@@ -90,10 +95,12 @@ def queue_crash_recovery(spark: SparkSession, base: str, now: dt.datetime = AS_O
 
 
 def requeue_failed(spark: SparkSession, base: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """The topic queue with failures below the retry cap returned to pending."""
     return q.requeue_failed(tables(spark, base).topic_queue, MAX_RETRIES, now).select(*TOPIC_QUEUE_COLUMNS)
 
 
 def next_pending_batch(spark: SparkSession, base: str) -> DataFrame:
+    """The oldest pending topic rows of source 1, as a collector takes them."""
     return q.next_pending_batch(tables(spark, base).topic_queue, TOPIC_SOURCE, 0, 10).select(
         "seq_no", "source_url", "create_dt"
     )
@@ -151,6 +158,7 @@ def crawl_until_drained(
 
 
 def enqueue_new_by_source(spark: SparkSession, base: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """New news queue rows for (source, URL) pairs found on the list pages."""
     return q.enqueue_new_by_source(typed_news_links(spark, base), tables(spark, base).news_queue, now)
 
 
@@ -162,23 +170,28 @@ def queue_append_sequenced(spark: SparkSession, base: str, now: dt.datetime = AS
 
 
 def merge_discoveries(spark: SparkSession, base: str) -> DataFrame:
+    """Discovered topic URLs, each once, in discovery order."""
     return discoveries(spark, base)
 
 
 def enqueue_new_urls(spark: SparkSession, base: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """New topic queue rows for discovered topic URLs the queue has never held."""
     return q.enqueue_new_urls(discoveries(spark, base), tables(spark, base).topic_queue, now).select(*TOPIC_QUEUE_COLUMNS)
 
 
 def enqueue_changed_topics(spark: SparkSession, base: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """New topic queue rows for listed topics whose comment count is not pending already."""
     rows = typed_topic_rows(spark, base)
     return q.enqueue_changed(rows, tables(spark, base).topic_queue, now)
 
 
 def list_page_urls(spark: SparkSession, base: str) -> DataFrame:
+    """The list page URLs to fetch for every crawl section."""
     return q.list_page_urls(tables(spark, base).crawl_sections, MAX_PAGES)
 
 
 def list_frontier_expand(spark: SparkSession, base: str) -> DataFrame:
+    """Load-more chains through the stored topic list pages, one row per section and depth."""
     return frontier.follow_load_more(tables(spark, base).list_pages, run_dir(spark, "list_frontier_expand"))
 
 
@@ -218,32 +231,39 @@ def stop_at_known_topics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def queue_status_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Topic queue rows per status with the status label."""
     return q.queue_status_summary(tables(spark, base).topic_queue)
 
 
 def queue_topic_ids(spark: SparkSession, base: str) -> DataFrame:
+    """The topic id of every queued topic URL."""
     return q.queue_topic_ids(tables(spark, base).topic_queue)
 
 
 def topic_url_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Queued URLs that point at topic pages of the topic site."""
     return q.url_prefix_filter(tables(spark, base).topic_queue, "source_url", TOPICS.topic_prefix).select(
         "seq_no", "source_url"
     )
 
 
 def topic_url_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Topics queued under more than one URL spelling."""
     return q.topic_url_variants(tables(spark, base).topic_queue)
 
 
 def news_url_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """News articles stored more than once under the same URL."""
     return q.url_duplicates(tables(spark, base).news_master, "news_url")
 
 
 def queue_audit_render(spark: SparkSession, base: str) -> DataFrame:
+    """The news queue with audit times as 19-character text."""
     return q.queue_audit_render(tables(spark, base).news_queue)
 
 
 def master_integrity_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Repeated topic ids and dangling queue references in the content table."""
     t = tables(spark, base)
     return q.integrity_violations(t.topic_master, t.topic_queue)
 
@@ -258,6 +278,7 @@ def purge_queue_set_null(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recent_topics(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 most recently crawled topics with the status of their queue row."""
     t = tables(spark, base)
     return q.recent_topics(t.topic_master, t.topic_queue, RECENT_N)
 
@@ -418,6 +439,7 @@ FROM marked
 
 
 def fetch_error_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Failed fetch attempts per error kind and attempt number."""
     return q.fetch_error_summary(tables(spark, base).item_fetches)
 
 
@@ -436,6 +458,7 @@ GROUP BY 1, 2
 
 
 def section_page_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Stored fetches per crawl section and list page to fetch."""
     t = tables(spark, base)
     return q.section_page_coverage(t.crawl_sections, t.list_pages, MAX_PAGES)
 

@@ -24,22 +24,27 @@ def ridership_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ride_month_parse(spark: SparkSession, base: str) -> DataFrame:
+    """The month field of every ridership line as text, date, year and month."""
     return reports.ride_month_parse(_lines(spark, base))
 
 
 def line_year_total(spark: SparkSession, base: str) -> DataFrame:
+    """Riders on line 2 in 2018, with thousands separators."""
     return reports.line_year_total(reports.rides_from_lines(_lines(spark, base), False), LINE, YEAR)
 
 
 def monthly_line_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Riders per line and month in 2018."""
     return reports.monthly_line_totals(reports.rides_from_lines(_lines(spark, base), False), YEAR)
 
 
 def peak_month(spark: SparkSession, base: str) -> DataFrame:
+    """Busiest month of each line in 2018, ties kept."""
     return reports.peak_month(reports.rides_from_lines(_lines(spark, base), False), YEAR)
 
 
 def trough_month(spark: SparkSession, base: str) -> DataFrame:
+    """Quietest month of each line in 2018, ties kept."""
     return reports.trough_month(reports.rides_from_lines(_lines(spark, base), False), YEAR)
 
 

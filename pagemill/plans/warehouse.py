@@ -37,10 +37,12 @@ def store_ods_land(spark: SparkSession, base: str) -> DataFrame:
 
 
 def store_blank_defaults(spark: SparkSession, base: str) -> DataFrame:
+    """Raw store values with blanks replaced by their column defaults."""
     return wh.fill_blank_defaults(_ods(spark, base)).select("line_id", *wh.BLANK_DEFAULTS)
 
 
 def store_fact_map(spark: SparkSession, base: str) -> DataFrame:
+    """Raw store columns renamed and typed into the fact columns."""
     return _mapped(spark, base).select(*FACT_MAP_COLUMNS)
 
 
@@ -52,34 +54,42 @@ def store_record_validation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def store_dedupe_first_seen(spark: SparkSession, base: str) -> DataFrame:
+    """The fact layer: the first valid record per store id, written and returned."""
     return publish(_fact(spark, base), f"{run_dir(spark, 'store_dedupe_first_seen')}/fact")
 
 
 def store_category_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Stores per neighbourhood and small category."""
     return wh.category_counts(_fact(spark, base))
 
 
 def top_category_per_district(spark: SparkSession, base: str) -> DataFrame:
+    """The mart: one top category per neighbourhood, written and returned."""
     return publish(_mart(spark, base), f"{run_dir(spark, 'top_category_per_district')}/mart")
 
 
 def store_quality_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Record count and valid-coordinate share of the fact layer."""
     return wh.quality_metrics(_fact(spark, base))
 
 
 def category_win_counts(spark: SparkSession, base: str) -> DataFrame:
+    """In how many neighbourhoods each category is the top one."""
     return wh.category_win_counts(_mart(spark, base))
 
 
 def busiest_districts(spark: SparkSession, base: str) -> DataFrame:
+    """The ten neighbourhoods with the most stores."""
     return wh.busiest_districts(_fact(spark, base), BUSIEST_N)
 
 
 def province_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Count and share of each category within each province."""
     return wh.province_distribution(_fact(spark, base))
 
 
 def layer_row_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Row counts of the raw, fact and mart layers."""
     return wh.layer_row_counts(_ods(spark, base), _fact(spark, base), _mart(spark, base))
 
 

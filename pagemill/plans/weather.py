@@ -26,6 +26,7 @@ def weather_series_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weather_station_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Observed and missing minutes per station and day of the weather series."""
     return w.station_coverage(_series(spark, base))
 
 
