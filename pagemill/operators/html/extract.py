@@ -297,23 +297,28 @@ def _byline(doc):
 
 
 def topic_title(doc, row, suffix):
+    """The title found through the fallback chain (NULL when every candidate is empty)."""
     yield {"title": _title(doc, suffix)}
 
 
 def topic_external_link(doc, row):
+    """External link and domain label of the first title block."""
     external, domain = _external(doc)
     yield {"external_url": external, "domain": domain}
 
 
 def topic_description(doc, row):
+    """Compact text of the description block."""
     yield {"description": _description(doc)}
 
 
 def topic_byline(doc, row):
+    """Byline text, author, spaced text for the age and raw vote text."""
     yield _byline(doc)
 
 
 def topic_info_modes(doc, row):
+    """The first byline block in compact and trimmed text."""
     info = doc.select_one("div.topicinfo")
     yield {"compact": compact_text(info), "trimmed": trimmed_text(info)}
 

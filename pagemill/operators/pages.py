@@ -176,6 +176,7 @@ def next_page_link(list_pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 
 
 def successful(fetches: DataFrame) -> Column:
+    """A fetch attempt that stored a page: no error and HTML present (empty HTML counts)."""
     return F.col("error").isNull() & F.col("html").isNotNull()
 
 
@@ -219,6 +220,7 @@ def news_article_gate(item_fetches: DataFrame, site: NewsSite = NEWS) -> DataFra
 
 
 def topic_detail_fields(pages: DataFrame) -> DataFrame:
+    """Gated title, body and title link of already filtered topic pages (copies removed)."""
     out = ex.run_extractor(pages, ex.topic_detail, [_f("title"), _f("body"), _f("title_link")], ["fetch_id", "url"])
     gated = required_field_gate(_once(out, ["fetch_id"]), ["title", "body"])
     return gated.select("fetch_id", "url", "title", "body", "title_link", "status", "reason")
@@ -277,6 +279,7 @@ def topic_description(item_fetches: DataFrame) -> DataFrame:
 
 
 def byline_columns() -> list[Column]:
+    """Byline columns with the age and vote count parsed natively."""
     return [
         "topic_info",
         "author",

@@ -84,6 +84,7 @@ def attach_pages(batch: DataFrame, fetches: DataFrame, max_attempts: int = 2) ->
 
 
 def pending(queue: DataFrame) -> DataFrame:
+    """Rows waiting to be collected (status 0)."""
     return queue.where(F.col("status") == PENDING)
 
 
@@ -340,6 +341,7 @@ def stop_at_known(links: DataFrame, seen_before: Column, pass_key: list[str], id
 
 
 def status_label(status: Column) -> Column:
+    """The monitoring label of a status code."""
     label = F.lit(OTHER_LABEL)
     for code, text in reversed(list(STATUS_LABELS.items())):
         label = F.when(status == code, F.lit(text)).otherwise(label)
@@ -357,6 +359,7 @@ def queue_status_summary(queue: DataFrame) -> DataFrame:
 
 
 def queue_topic_ids(queue: DataFrame) -> DataFrame:
+    """seq_no, source_url and the topic id derived from the URL."""
     return queue.select("seq_no", "source_url", topic_id_extract("source_url").alias("topic_id"))
 
 

@@ -8,6 +8,7 @@ from pagemill.schemas import TABLES
 
 
 def table_path(base: str, name: str) -> str:
+    """Where table ``name`` is stored in folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

@@ -46,6 +46,7 @@ def latest(spark: SparkSession, root: str) -> str | None:
 
 
 def new_attempt(root: str, batch_id: int) -> str:
+    """A fresh attempt folder for ``batch_id`` (never reused, so nothing is overwritten)."""
     return f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex}"
 
 
