@@ -42,3 +42,9 @@ def test_filters_reach_the_scan(spark, sf001):
 
 def test_top_rows_use_a_bounded_top_k(spark, sf001):
     assert "TakeOrderedAndProject" in plan_text(queue.recent_topics(spark, sf001))
+
+
+def test_parsing_jobs_read_only_the_columns_they_use(spark, sf001):
+    text = plan_text(extraction.topic_byline(spark, sf001))
+    schemas = [line for line in text.splitlines() if line.startswith("ReadSchema:")]
+    assert schemas and all("attempt" not in s and "fetched_at" not in s for s in schemas)
