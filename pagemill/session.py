@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,13 +33,13 @@ def local_session(cores: int | str = "*", partitions: int = 8, app: str = "pagem
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a bare local session) a private folder is
-    created once and registered, so checkpoints and written tables still work.
+    When the setting is absent, checkpoints and written tables go below the warehouse folder
+    (``spark.sql.warehouse.dir``), which the executors share as well.
     """
     conf = spark.sparkContext.getConf()
     path = spark.conf.get(CHECKPOINT_KEY, None) or conf.get(CHECKPOINT_KEY, None)
     if not path:
-        path = tempfile.mkdtemp(prefix="pagemill-shared-")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shared"
         spark.conf.set(CHECKPOINT_KEY, path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
@@ -56,8 +54,5 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """
     base = shared_dir(spark)
     if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = f"{base}/pagemill/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+        base = "/" + base.removeprefix("file:").lstrip("/")
+    return f"{base}/pagemill/{job}/{uuid.uuid4().hex}"
