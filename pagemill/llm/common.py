@@ -35,3 +35,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def words(text: Column) -> Column:
     """The words of a text, split at ASCII white space; none for NULL."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
+
+
+#: Bits of the fixed-size filter in ``may_contain``; 32,768 of them make one broadcast row of 4 KB.
+FILTER_BITS = 1 << 23
+
+
+def may_contain(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """``df`` with the boolean ``_maybe``: false only if ``key`` is surely not in the single column of ``ids``.
+
+    The ids are hashed into a bitmap of one megabyte, whatever their number, so ``df`` is told apart where it is
+    read and only the rows in question need a join.
+    """
+    spot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS)) + 1
+    bits = ids.select(spot(F.col(ids.columns[0])).alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("_bucket"))
+    bits = staged(bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("_bits")), "id_filter")
+    at = F.bitmap_bit_position(spot(F.col(key)))
+    byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(at, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    marked = df.withColumn("_bucket", F.bitmap_bucket_number(spot(F.col(key)))).join(F.broadcast(bits), "_bucket", "left")
+    return marked.withColumn("_maybe", found).drop("_bucket", "_bits")
