@@ -65,26 +65,26 @@ def _notices(spark: SparkSession, notices: tuple[tuple[str, str], ...]) -> DataF
     ).where("size(wanted) > 0 AND group IS NOT NULL")
 
 
+def _group_windows(tokens: Column, hits: Column, group: int) -> Column:
+    """The windows of one group around the words ``hits``."""
+    step = group // 2
+    steps_back = F.array(F.lit(0), F.lit(1), F.lit(2))
+    near = F.flatten(F.transform(hits, lambda i: F.transform(steps_back, lambda k: F.floor(i / step) - k)))
+    return F.transform(
+        F.filter(F.array_distinct(near), lambda j: j >= 0),
+        lambda j: F.struct(
+            F.lit(group).alias("group"),
+            (j * step).cast("int").alias("first_word"),
+            F.slice(tokens, (j * step + 1).cast("int"), 3 * step).alias("words"),
+        ),
+    )
+
+
 def _windows(tokens: Column, known: list[int]) -> Column:
     """The windows of every group that hold a shingle in ``known``: group, first word, and words."""
 
     def around(hits: Column) -> Column:
-        found = []
-        for group in GROUPS:
-            step = group // 2
-            near = F.flatten(F.transform(hits, lambda i, s=step: F.transform(F.array(*map(F.lit, range(3))), lambda k: F.floor(i / s) - k)))
-            starts = F.filter(F.array_distinct(near), lambda j: j >= 0)
-            found.append(
-                F.transform(
-                    starts,
-                    lambda j, s=step, g=group: F.struct(
-                        F.lit(g).alias("group"),
-                        (j * s).cast("int").alias("first_word"),
-                        F.slice(tokens, (j * s + 1).cast("int"), 3 * s).alias("words"),
-                    ),
-                )
-            )
-        return F.concat(*found)
+        return F.concat(*[_group_windows(tokens, hits, group) for group in GROUPS])
 
     places = F.sequence(F.lit(0), F.size(tokens) - SHINGLE)
     hits = F.filter(places, lambda i: F.xxhash64(F.slice(tokens, i + 1, SHINGLE)).isin(known))
