@@ -33,7 +33,7 @@ from pagemill.llm.components import connected_components
 SHINGLE, PERCENT = 5, 80
 #: Odd factors: multiplying 64-bit tokens by them gives a different order each time.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
-#: So many of the most frequent shingles are known to every task (12 bytes each).
+#: At most so many of the most frequent shingles are known to every task (12 bytes each).
 FREQUENT = 1 << 18
 TALLY_TOKENS = 4_000_000
 
@@ -102,7 +102,13 @@ def token_orders(docs: DataFrame, n: int, percent: int) -> TokenOrders:
             yield report()
 
     counts = docs.select("text").mapInPandas(tally, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT).toPandas()
+    counts = staged(counts.withColumn("class", F.floor(F.log2("n") * 4)), "shingle_counts")
+    least, room = None, FREQUENT
+    for r in counts.groupBy("class").count().orderBy(F.desc("class")).collect():  # at most 256 classes
+        if r["count"] > room:
+            break
+        least, room = r["class"], room - r["count"]
+    top = counts.where(F.col("class") >= F.lit(least).cast("long")).toPandas()
     tokens = top["token"].to_numpy(np.int64).view(np.uint64)
     by = np.argsort(tokens)
     level = 1 + np.log2(np.maximum(top["n"].to_numpy(np.float64), 1)).astype(np.int16)
