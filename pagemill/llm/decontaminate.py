@@ -178,7 +178,7 @@ def _cut(text: pd.Series, spans: pd.Series) -> pd.Series:
             done = at[span["end"] - 1][1]
         return "".join([*kept, value[done:]])
 
-    return pd.Series([one(v, s) for v, s in zip(text, spans, strict=True)], dtype=object)
+    return pd.Series([one(v, s) if len(s) else v for v, s in zip(text, spans, strict=True)], dtype=object)
 
 
 def remove_benchmark_phrases(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -45,7 +45,7 @@ def suffix_order(codes: np.ndarray) -> np.ndarray:
 
 
 class FMIndex:
-    """Index of ``codes`` (non-negative integers)."""
+    """Index of ``codes``: non-negative integers, of which the last occurs nowhere else."""
 
     def __init__(self, codes: np.ndarray) -> None:
         order = suffix_order(codes)
