@@ -58,7 +58,7 @@ def comment_count_parse(label: str | Column) -> Column:
     """
     lab = _col(label)
     rest = unicode_trim(F.replace(F.replace(lab, F.lit("댓글 "), F.lit("")), F.lit("개"), F.lit("")))
-    number = F.when(rest.rlike(r"^[0-9]+$"), rest.try_cast("int"))
+    number = F.when(rest.rlike(r"\A[0-9]+\z"), rest.try_cast("int"))
     return F.when(lab.startswith("댓글 "), F.coalesce(number, F.lit(0))).otherwise(F.lit(0))
 
 
@@ -75,7 +75,7 @@ def relative_age_extract(text: str | Column) -> Column:
 def int_or_zero(text: str | Column) -> Column:
     """A decimal integer with optional sign; missing, out of range or anything else gives 0."""
     t = _col(text)
-    return F.coalesce(F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int")), F.lit(0))
+    return F.coalesce(F.when(t.rlike(r"\A[+-]?[0-9]+\z"), t.try_cast("int")), F.lit(0))
 
 
 def info_with_domain(info: str | Column, domain: str | Column) -> Column:
@@ -98,7 +98,7 @@ def month_parse(text: str | Column) -> Column:
     """``yyyyMM`` (exactly six ASCII digits, month 01-12) as the first day of that month, else NULL."""
     t = _col(text)
     year, month = t.substr(1, 4).try_cast("int"), t.substr(5, 2).try_cast("int")
-    valid = t.rlike(r"^[0-9]{6}$") & month.between(1, 12) & (year >= 1)
+    valid = t.rlike(r"\A[0-9]{6}\z") & month.between(1, 12) & (year >= 1)
     return F.when(valid, F.try_to_date(F.concat(t, F.lit("01")), "yyyyMMdd"))
 
 

@@ -18,12 +18,12 @@ from pagemill.sources.snapshots import publish
 
 
 def load_more_edges(list_pages: DataFrame, site: TopicSite = TOPICS) -> DataFrame:
-    """Per stored list URL: its page (latest fetch with HTML) and the resolved load-more target."""
+    """Per stored list URL: its page (latest fetch, of URLs that have one with HTML) and the resolved load-more target."""
     topic = list_pages.where(F.col("section").isin(*TOPIC_LIST_SECTIONS))
     chosen = (
-        topic.where(F.col("html").isNotNull())
-        .groupBy("url")
-        .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_m"))
+        topic.groupBy("url")
+        .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_m"), F.max(F.col("html").isNotNull()).alias("_stored"))
+        .where("_stored")
         .select("url", F.col("_m.fetch_id").alias("fetch_id"))
     )
     links = pages.next_page_link(topic.join(chosen.select("fetch_id"), "fetch_id", "left_semi"))

@@ -104,6 +104,8 @@ class Element:
 
 
 class _Builder(HTMLParser):
+    text_open = True  # whether more text belongs to the last text node
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
@@ -158,10 +160,15 @@ class _Builder(HTMLParser):
         if current.tag in NON_TEXT or not data:
             return
         children = current.children
-        if children and isinstance(children[-1], str):
+        if self.text_open and children and isinstance(children[-1], str):
             children[-1] += data
         else:
             children.append(data)
+        self.text_open = True
+
+    def handle_comment(self, data):
+        """A comment ends a text node; the text after it is a node of its own."""
+        self.text_open = False
 
 
 def parse(html: str) -> Element:

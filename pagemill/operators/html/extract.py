@@ -383,9 +383,4 @@ def run_extractor(
                     records.append(rec)
             yield _frame(records, schema)[names]
 
-    source = pages.select(*dict.fromkeys([*keep, html_col]))
-    spark = pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() < cores:
-        source = source.repartition(cores)
-    return source.mapInPandas(run, schema)
+    return pages.select(*dict.fromkeys([*keep, html_col])).mapInPandas(run, schema)

@@ -70,10 +70,9 @@ def attach_pages(batch: DataFrame, fetches: DataFrame, max_attempts: int = 2) ->
     success, else the latest failure's error, else ``'not fetched'``). URLs
     match exactly: case and trailing spaces count.
     """
-    # Only fetches of the batch's URLs are summarised: the semi-join runs before the aggregate,
-    # which then reuses the join's partitioning on url.
-    urls = batch.select(F.col("source_url").alias("url")).distinct()
-    summary = fetch_summary(fetches.join(urls, "url", "left_semi"), max_attempts)
+    # The aggregate comes first: a URL fetched very many times is one small row per task before any shuffle,
+    # and the pages themselves never leave the scan.
+    summary = fetch_summary(fetches, max_attempts)
     joined = batch.join(summary, batch["source_url"] == summary["url"], "left").drop("url")
     return joined.withColumn(
         "error",

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from pagemill.functions.scalars import format_thousands, month_parse
 from pagemill.operators.sequence import number_rows
-from pagemill.sources.csv_lines import csv_fields, data_lines, field
+from pagemill.sources.csv_lines import field, split_lines
 
 
 def ride_month_parse(lines: DataFrame) -> DataFrame:
     """Month field (field 3) of every data line as text, date, year and month."""
-    parsed = data_lines(lines).select("line_id", field(csv_fields(F.col("line")), 3).alias("month_text"))
+    parsed = split_lines(lines, "line_id").select("line_id", field(F.col("fields"), 3).alias("month_text"))
     d = month_parse(F.col("month_text"))
     return parsed.select(
         "line_id", "month_text", d.alias("t_date"), F.year(d).alias("year"), F.month(d).alias("month")
@@ -29,14 +29,14 @@ def rides_from_lines(lines: DataFrame, with_sequence: bool = True) -> DataFrame:
     the line over all data lines by ``file_name`` then ``line_no``; repeated
     lines are kept.
     """
-    f = csv_fields(F.col("line"))
+    f = F.col("fields")
     count_text = field(f, 4)
-    rides = data_lines(lines).select(
+    rides = split_lines(lines, "file_name", "line_no").select(
         "file_name",
         "line_no",
         field(f, 2).alias("t_type"),
         month_parse(field(f, 3)).alias("t_date"),
-        F.when(count_text.rlike(r"^-?[0-9]+$"), count_text.try_cast("int")).alias("t_count"),
+        F.when(count_text.rlike(r"\A-?[0-9]+\z"), count_text.try_cast("int")).alias("t_count"),
     )
     if not with_sequence:
         return rides.drop("file_name", "line_no")

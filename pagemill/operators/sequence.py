@@ -2,18 +2,13 @@
 
 The rows to number are first checkpointed into the shared folder, so their
 (often expensive) upstream, such as parsing pages, runs exactly once and a retried
-task reads the same rows. Then:
-
-* when the checked row count is at most ``single_task_limit``, one ordered
-  window numbers them; that task holds a bounded number of rows;
-* otherwise the rows are range-partitioned on the order columns and sorted
-  within each partition. Each row's index inside its partition comes from
-  ``monotonically_increasing_id`` (whose low 33 bits count rows per
-  partition), and a running total of the per-partition counts gives each
-  partition its offset. The count table has one row per partition, so it is
-  broadcast under a known bound. The partitioned rows are checkpointed as well,
-  so the partition ids seen by the counts and by the rows are the same physical
-  partitions.
+task reads the same rows. They are then range-partitioned on the order columns and
+sorted within each partition. Each row's index inside its partition comes from
+``monotonically_increasing_id`` (whose low 33 bits count rows per partition), and a
+running total of the per-partition counts gives each partition its offset. The count
+table has one row per partition, so it is broadcast under a known bound. The
+partitioned rows are checkpointed as well, so the partition ids seen by the counts
+and by the rows are the same physical partitions.
 """
 
 from __future__ import annotations
@@ -24,7 +19,6 @@ from pyspark.sql import functions as F
 from pagemill.session import shared_dir
 
 _PART, _IDX = "_seq_part", "_seq_idx"
-SINGLE_TASK_LIMIT = 1_000_000
 
 
 def number_rows(
@@ -33,15 +27,11 @@ def number_rows(
     name: str = "seq_no",
     start: int = 0,
     partitions: int | None = None,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Add ``name`` = ``start`` + 1, 2, ... following ``order_by`` (which must be unique per row)."""
     spark = df.sparkSession
     shared_dir(spark)
     staged = df.checkpoint(eager=True)
-    if staged.count() <= single_task_limit:
-        rank = F.row_number().over(Window.orderBy(*order_by))
-        return staged.withColumn(name, (F.lit(start) + rank).cast("long"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         staged.repartitionByRange(n, *order_by)

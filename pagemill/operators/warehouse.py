@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagemill.functions.scalars import unicode_trim
-from pagemill.sources.csv_lines import csv_fields, data_lines, field
+from pagemill.sources.csv_lines import field, split_lines
 
 N_FIELDS = 39
 
@@ -39,11 +39,11 @@ METRIC_TOTAL, METRIC_VALID_COORDS = "전체 건수", "유효 좌표 비율"
 
 def ods_land(lines: DataFrame, n_cols: int = N_FIELDS) -> DataFrame:
     """Raw layer: line_id, field_count, col1..col39 as text, plus file_name and line_no for ordering."""
-    parsed = data_lines(lines).select("line_id", "file_name", "line_no", csv_fields(F.col("line")).alias("_f"))
+    parsed = split_lines(lines, "line_id", "file_name", "line_no")
     return parsed.select(
         "line_id",
-        F.size("_f").cast("int").alias("field_count"),
-        *[field(F.col("_f"), i).alias(f"col{i}") for i in range(1, n_cols + 1)],
+        F.size("fields").cast("int").alias("field_count"),
+        *[field(F.col("fields"), i).alias(f"col{i}") for i in range(1, n_cols + 1)],
         "file_name",
         "line_no",
     )
@@ -75,7 +75,7 @@ def broken_rules(fact: DataFrame) -> Column:
     """Names of the rules a record breaks, in rule order; a rule that meets a NULL is broken."""
     checks = {
         "fields": F.coalesce(F.col("field_count") == N_FIELDS, F.lit(False)),
-        "id": F.coalesce(F.col("smb_id").rlike(r"^MA[0-9]{18}$"), F.lit(False)),
+        "id": F.coalesce(F.col("smb_id").rlike(r"\AMA[0-9]{18}\z"), F.lit(False)),
         "name": ~is_blank(F.col("smb_name")),
         "place": ~(is_blank(F.col("addr1")) | is_blank(F.col("addr2")) | is_blank(F.col("addr3"))),
         "category": ~is_blank(F.col("cate3_nm")),

@@ -23,12 +23,25 @@ def _measure(c: Column, dtype: str) -> Column:
     return F.when(~c.isin(*MISSING), c.try_cast(dtype))
 
 
+def minute_parse(text: Column) -> Column:
+    """``yyyyMMddHHmm`` as a local time, whatever the session's time zone; anything else gives NULL."""
+    iso = F.regexp_replace(text, r"\A(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)\z", "$1-$2-$3 $4:$5:00")
+    return F.when(text.rlike(r"\A\d{12}\z"), iso.try_cast("timestamp_ntz"))
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Adds ``parsed``, ``valid`` (the body is JSON) and ``ok`` (valid with result code '00')."""
-    parsed = F.from_json(F.col("body"), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    """Adds ``parsed``, ``valid`` (the body is one JSON value) and ``ok`` (valid with result code '00').
+
+    ``explode`` keeps filters on the result from parsing the body again.
+    """
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
+    parsed = F.from_json(F.col("body"), PAYLOAD_SCHEMA, options)
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1  # false for text after the value
     return (
-        payloads.withColumn("parsed", parsed)
-        .withColumn("valid", F.col("parsed").isNotNull() & F.col("parsed._corrupt").isNull())
+        payloads.select("*", F.explode(F.array(F.struct(parsed.alias("parsed"), alone.alias("alone")))).alias("_p"))
+        .select(*payloads.columns, "_p.*")
+        .withColumn("valid", F.col("parsed").isNotNull() & F.col("parsed._corrupt").isNull() & F.coalesce("alone", F.lit(False)))
+        .drop("alone")
         .withColumn("ok", F.col("valid") & F.coalesce(F.col("parsed.response.header.resultCode") == OK_CODE, F.lit(False)))
     )
 
@@ -44,7 +57,7 @@ def observations(payloads: DataFrame) -> DataFrame:
     )
     return items.select(
         F.col("stn").try_cast("bigint").alias("station"),
-        F.try_to_timestamp(F.col("it.tm"), F.lit("yyyyMMddHHmm")).cast("timestamp_ntz").alias("ts"),
+        minute_parse(F.col("it.tm")).alias("ts"),
         _measure(F.col("it.ta"), "double").alias("ta"),
         _measure(F.col("it.hm"), "int").alias("hm"),
         _measure(F.col("it.ws"), "double").alias("ws"),
@@ -98,13 +111,3 @@ def on_time(obs: DataFrame, lateness: dt.timedelta) -> DataFrame:
     bound = F.col("ts") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness.total_seconds()))
     return obs.where(F.col("requested_at") <= bound)
 
-
-def first_arrival(obs: DataFrame) -> DataFrame:
-    """One row per (station, ts) from its first arrival, by request time then payload id."""
-    first = obs.groupBy("station", "ts").agg(
-        F.min(F.struct("requested_at", "payload_id", "ta", "hm", "ws", "rn")).alias("_b")
-    )
-    return first.select(
-        "station", "ts", *[F.col(f"_b.{c}").alias(c) for c in ("ta", "hm", "ws", "rn", "payload_id")],
-        F.col("_b.requested_at").alias("requested_at"),
-    )

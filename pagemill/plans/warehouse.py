@@ -48,8 +48,9 @@ def store_fact_map(spark: SparkSession, base: str) -> DataFrame:
 
 def store_record_validation(spark: SparkSession, base: str) -> DataFrame:
     """Validate every mapped record, write the invalid ones to a quarantine table, return all verdicts."""
-    checked = publish(wh.validate(_mapped(spark, base)), f"{run_dir(spark, 'store_record_validation')}/checked")
-    publish(checked.where(~F.col("valid")), f"{run_dir(spark, 'store_record_validation')}/quarantine")
+    out = run_dir(spark, "store_record_validation")
+    checked = publish(wh.validate(_mapped(spark, base)), f"{out}/checked")
+    publish(checked.where(~F.col("valid")), f"{out}/quarantine")
     return checked.select("line_id", "smb_id", "valid", "broken")
 
 

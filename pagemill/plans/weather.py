@@ -20,8 +20,8 @@ def weather_series_load(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "weather_series_load")
     payloads = tables(spark, base).weather_payloads
     publish(w.payload_counts(payloads), f"{out}/payload_counts")
-    # Cluster rows by date before the partitioned write, so each date is written as few files.
-    series = _series(spark, base).withColumn("date", F.to_date("ts")).repartition("date")
+    # Rows of a date go together, so that each date is written as few files; a large date is split between tasks.
+    series = _series(spark, base).withColumn("date", F.to_date("ts")).hint("rebalance", F.col("date"))
     return publish(series, f"{out}/series", partition_by=["date"]).select(*w.SERIES_COLUMNS)
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 # One separator followed by one field: either a quoted run (with "" escapes) or an
 # unquoted run without commas. The line is matched with a leading "," added, so every
-# field, including an empty first or last one, is exactly one match.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# field, including an empty first or last one, is exactly one match. The quantifiers never
+# give characters back, so a field may be of any length.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def unquote(field: Column) -> Column:
@@ -40,15 +41,10 @@ def field(fields: Column, position: int) -> Column:
     return F.try_element_at(fields, F.lit(position))
 
 
-def csv_load_raw(lines: DataFrame, n_cols: int = 39) -> DataFrame:
-    """Land CSV lines untouched as ``col1..col<n_cols>`` text columns plus ``field_count``.
+def split_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """The data lines' ``keep`` columns and ``fields``, the array of their unquoted fields.
 
-    An empty field gives ``''``; fields missing from a short line are NULL and
-    fields beyond ``n_cols`` are ignored.
+    The array goes through ``explode``, which filters are not pushed through: a line is split once,
+    not again for every condition and column that uses its fields.
     """
-    parsed = data_lines(lines).select("line_id", csv_fields(F.col("line")).alias("_f"))
-    return parsed.select(
-        "line_id",
-        F.size("_f").cast("int").alias("field_count"),
-        *[field(F.col("_f"), i).alias(f"col{i}") for i in range(1, n_cols + 1)],
-    )
+    return data_lines(lines).select(*keep, F.explode(F.array(csv_fields(F.col("line")))).alias("fields"))

@@ -320,7 +320,7 @@ def test_follow_load_more_stops_at_end_gap_and_cycle(spark):
         ("topic_new", 1, f"{base}/new?page=2", 2),
         ("topic_new", 2, f"{base}/new?page=3", 3),
         ("topic_split", 0, f"{base}/split?page=1", 6),
-        ("topic_split", 1, f"{base}/split?page=2", 8),
+        ("topic_split", 1, f"{base}/split?page=2", 7),
     ]
 
 
