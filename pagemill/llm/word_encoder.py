@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Pieces in each of the two generations of a worker's cache: at about 200 bytes each this bounds the memory.
-CACHE_PIECES = 350_000
+CACHE_PIECES = 700_000
 
 
 def pieces(text: str) -> list[str]:
@@ -44,7 +45,7 @@ class WordEncoder:
         return cls._shared[path]
 
     def encode_pieces(self, cut: list[str]) -> list[bytes]:
-        """Ids of each piece as little-endian 32-bit integers. The first piece has no space in front."""
+        """Ids of each piece as 32-bit integers. The first piece has no space in front."""
         keys: list[str | tuple[str]] = [(cut[0],), *cut[1:]]
         try:
             return [self.ids[k] for k in keys]
@@ -58,7 +59,7 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(
             [k[0] if isinstance(k, tuple) else f" {k}" for k in new], add_special_tokens=False
         )
-        self.ids.update((k, np.array(e.ids, "<u4").tobytes()) for k, e in zip(new, found, strict=True))
+        self.ids.update((k, array("I", e.ids).tobytes()) for k, e in zip(new, found, strict=True))
         return [self.ids[k] for k in keys]
 
     def encode(self, text: str | None) -> np.ndarray:
