@@ -9,9 +9,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def local_session(cores: int | str = "*", partitions: int = 8, app: str = "pagemill") -> SparkSession:
-    """A local session with the settings the jobs expect (UTC, AQE, no UI)."""
-    spark = (
+def local_session(
+    cores: int | str = "*", partitions: int = 8, app: str = "pagemill", folder: str | None = None
+) -> SparkSession:
+    """A local session with the settings the jobs expect (UTC, AQE, no UI).
+
+    Checkpoints and written tables go to ``folder``, which can only be chosen before the session starts.
+    """
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
@@ -24,8 +29,8 @@ def local_session(cores: int | str = "*", partitions: int = 8, app: str = "pagem
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
-        .getOrCreate()
     )
+    spark = (builder.config(CHECKPOINT_KEY, folder) if folder else builder).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

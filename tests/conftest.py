@@ -21,9 +21,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, partitions=8, app="pagemill-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pagemill-test-"))
+    session = local_session(cores=8, partitions=8, app="pagemill-tests", folder=tempfile.mkdtemp(prefix="pagemill-test-"))
     yield session
     session.stop()
 
