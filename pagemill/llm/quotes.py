@@ -50,23 +50,24 @@ def link_replies(messages: DataFrame) -> DataFrame:
 def _conversations(replies: DataFrame) -> DataFrame:
     """The first message of each message's conversation and the number of answers in between.
 
-    Each round doubles the distance that is known, so a thread of a thousand answers takes ten rounds.
+    Each round doubles the distance that is known, so a thread of a thousand answers takes ten rounds. Only messages
+    that have not reached their first message go on, so a few long threads don't make all others wait in every round.
     """
-    known = staged(replies.select("message_id", F.col("reply_to").alias("top"), F.lit(1).alias("depth")), "threads")
-    while True:
-        above = known.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        known = staged(
-            known.join(above, "top", "left").select(
-                "message_id",
-                F.coalesce("next", "top").alias("top"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                F.col("next").isNotNull().alias("moved"),
-            ),
-            "threads",
+    rest = replies.select("message_id", F.col("reply_to").alias("top"), F.lit(1).alias("depth"), F.lit(True).alias("open"))
+    done = rest.limit(0)
+    while not rest.isEmpty():
+        above = done.unionByName(rest).select(
+            F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), F.col("open").alias("further")
         )
-        if known.where("moved").isEmpty():
-            return known.drop("moved")
-        known = known.drop("moved")
+        moved = rest.drop("open").join(above, "top", "left").select(
+            "message_id",
+            F.coalesce("next", "top").alias("top"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("further", F.lit(False)).alias("open"),
+        )
+        moved = staged(moved, "threads")
+        done, rest = done.unionByName(moved.where("NOT open")), moved.where("open")
+    return done.drop("open")
 
 
 def format_chats(messages: DataFrame) -> DataFrame:

@@ -22,10 +22,7 @@ DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
 @pytest.fixture(scope="module")
 def spark():
-    session = local_session(cores=4, partitions=4, app="corpus-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="corpus-test-"))
-    return session
+    return local_session(cores=4, partitions=4, app="corpus-tests", folder=tempfile.mkdtemp(prefix="corpus-test-"))
 
 
 @pytest.fixture(scope="module")
@@ -203,6 +200,15 @@ def test_replies_follow_their_quotes(spark):
     assert [got[k].content for k in range(1, 6)] == ["How are you?", "Fine.", "Good!", "Hm", ""]
 
 
+def test_long_and_short_threads_end_at_their_first_message(spark):
+    # made-up mails: in each thread, every mail quotes the one before it
+    lengths = [1, 2, 3, 4, 5, 8, 9, 37]
+    rows = [(100 * t + k, f"> mail {k - 1} of {t}\nmail {k} of {t}" if k else f"mail 0 of {t}") for t, n in enumerate(lengths) for k in range(n)]
+    mails = spark.createDataFrame(rows, "message_id long, text string").selectExpr("*", "'user' AS role")
+    got = {(r.message_id, r.conversation_id, r.depth) for r in quotes.format_chats(mails).collect()}
+    assert got == {(m, m // 100 * 100, m % 100) for m, _ in rows}
+
+
 def test_empty_tables(spark, tokenizer):
     empty = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id string, text string")
