@@ -114,3 +114,27 @@ def yearly_report(rides: DataFrame) -> DataFrame:
     return per_year.select(
         "t_type", "year", "total", F.array_sort(peak).alias("peak_months"), F.array_sort(trough).alias("trough_months")
     )
+
+
+def usage_patterns(rides: DataFrame) -> DataFrame:
+    """Riders per line and month with the line's share, its change from a year before and its seasonal factor.
+
+    ``season`` is the line's mean in this calendar month over its mean in all months. NULL counts are ignored; a
+    ratio whose divisor is 0 or NULL is NULL. Only monthly totals are compared, so no window holds single rides.
+    """
+    monthly = (
+        rides.where(F.col("t_date").isNotNull())
+        .groupBy("t_type", F.col("t_date").alias("month"))
+        .agg(F.sum("t_count").cast("bigint").alias("riders"))
+    )
+    line = Window.partitionBy("t_type")
+    year_before = line.orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-12, -12)
+    mean = lambda window: F.avg("riders").over(window)
+    return monthly.select(
+        "t_type",
+        "month",
+        "riders",
+        F.try_divide("riders", F.sum("riders").over(Window.partitionBy("month"))).alias("line_share"),
+        (F.col("riders") - F.first("riders").over(year_before)).alias("year_change"),
+        F.try_divide(mean(Window.partitionBy("t_type", F.month("month"))), mean(line)).alias("season"),
+    )

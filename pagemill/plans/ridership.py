@@ -48,6 +48,11 @@ def trough_month(spark: SparkSession, base: str) -> DataFrame:
     return reports.trough_month(reports.rides_from_lines(_lines(spark, base), False), YEAR)
 
 
+def ridership_usage_patterns(spark: SparkSession, base: str) -> DataFrame:
+    """How each line is used over time: its share of riders, its change from last year and its seasons."""
+    return reports.usage_patterns(reports.rides_from_lines(_lines(spark, base), with_sequence=False))
+
+
 def ridership_yearly_report(spark: SparkSession, base: str) -> DataFrame:
     """Parse the files, write the typed rides table, then write and return the yearly report."""
     out = run_dir(spark, "ridership_yearly_report")
@@ -120,3 +125,17 @@ SELECT t_type, year, CAST(sum(total) AS BIGINT) AS total,
        list_sort(list(month) FILTER (WHERE tr = 1)) AS trough_months
 FROM ranked GROUP BY 1, 2
 """
+
+RIDERSHIP_USAGE_PATTERNS_SQL = RIDES_SQL + """
+, m AS (
+  SELECT t_type, t_date AS month, CAST(sum(t_count) AS BIGINT) AS riders FROM rides WHERE t_date IS NOT NULL GROUP BY 1, 2
+), per_month AS (SELECT month, sum(riders) AS riders FROM m GROUP BY 1
+), per_line AS (SELECT t_type, avg(riders) AS riders FROM m GROUP BY 1
+), per_season AS (SELECT t_type, month(month) AS month, avg(riders) AS riders FROM m GROUP BY 1, 2)
+SELECT m.t_type, m.month, m.riders, m.riders / nullif(a.riders, 0) AS line_share,
+       m.riders - y.riders AS year_change, s.riders / nullif(l.riders, 0) AS season
+FROM m JOIN per_month a ON a.month = m.month
+JOIN per_line l ON l.t_type IS NOT DISTINCT FROM m.t_type
+JOIN per_season s ON s.t_type IS NOT DISTINCT FROM m.t_type AND s.month = month(m.month)
+LEFT JOIN m y ON y.t_type IS NOT DISTINCT FROM m.t_type AND y.month = m.month - INTERVAL 1 YEAR
+"""

@@ -18,6 +18,7 @@ CASES = [
     ("peak_month", ridership.PEAK_MONTH_SQL),
     ("trough_month", ridership.TROUGH_MONTH_SQL),
     ("ridership_yearly_report", ridership.RIDERSHIP_YEARLY_REPORT_SQL),
+    ("ridership_usage_patterns", ridership.RIDERSHIP_USAGE_PATTERNS_SQL),
 ]
 
 

@@ -9,7 +9,7 @@ from pagemill.operators.crawl import news_collection
 from pagemill.operators.pages import news_article_gate
 from pagemill.plans import queue as queue_plans
 from pagemill.plans.common import AS_OF
-from pagemill.plans.queue import typed_news_links
+from pagemill.plans.queue import typed_news_links, typed_topic_rows
 from pagemill.sources.tables import Tables
 
 
@@ -56,6 +56,46 @@ def test_cancellation_matches_sequential_claims(spark, sf001):
     assert "batch" in got.values() and "saved" in got.values()
 
 
+def test_audit_counts_match_sequential_claims(spark, sf001):
+    t = Tables(spark, sf001)
+    first = {}
+    for f in t.item_fetches.where("html IS NOT NULL AND error IS NULL AND attempt <= 2").select(
+        "url", "fetch_id", "fetched_at", "attempt"
+    ).collect():
+        first[f.url] = min(first.get(f.url, f), f, key=lambda x: (x.attempt, x.fetched_at, x.fetch_id))
+    complete = {r.fetch_id for r in news_article_gate(t.item_fetches).where("status = '9'").collect()}
+    known = {r.news_url for r in t.news_master.select("news_url").collect()}
+    counts = {"saved": 0, "skipped": 0, "failed": 0}
+    for row in q.pending(t.news_queue).orderBy("seq_no").collect():
+        if row.source_url in known:
+            counts["skipped"] += 1
+        elif row.source_url in first and first[row.source_url].fetch_id in complete:
+            known.add(row.source_url)
+            counts["saved"] += 1
+        else:
+            counts["failed"] += 1
+    assert [r.asDict() for r in queue_plans.load_audit_counts(spark, sf001).collect()] == [counts]
+    assert all(counts.values())
+
+
+def test_changed_topics_are_queued_once_unless_pending(spark, sf001):
+    t = Tables(spark, sf001)
+    queue = t.topic_queue.collect()
+    seen = {(r.source_type, r.source_url, r.comment_cnt) for r in queue if r.status == "0" and None not in (r.source_type, r.comment_cnt)}
+    seq, expected = max(r.seq_no for r in queue), []
+    for r in sorted(typed_topic_rows(spark, sf001).collect(), key=lambda r: (r.fetched_at, r.fetch_id, r.pos)):
+        key = (r.source_type, r.url, r.comment_cnt)
+        if key not in seen:
+            seen.add(key)
+            seq += 1
+            expected.append((seq, *key, "0", 0, AS_OF))
+    got = queue_plans.enqueue_changed_topics(spark, sf001).select(
+        "seq_no", "source_type", "source_url", "comment_cnt", "status", "retry_count", "create_dt"
+    )
+    assert sorted(tuple(r) for r in got.collect()) == expected
+    assert expected
+
+
 def _topic_id(url):
     import re
 
