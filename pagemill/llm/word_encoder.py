@@ -16,6 +16,8 @@ from tokenizers import Tokenizer
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Pieces in each of the two generations of a worker's cache: at about 200 bytes each this bounds the memory.
 CACHE_PIECES = 700_000
+#: New pieces encoded as one text.
+JOINED = 200
 
 
 def pieces(text: str) -> list[str]:
@@ -34,6 +36,10 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether a token begins with a space, which byte-level vocabularies write as this letter.
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[k for token, k in vocabulary.items() if token.startswith("Ġ")]] = True
         self.ids: dict[str | tuple[str], bytes] = {}
         self.older: dict[str | tuple[str], bytes] = {}
 
@@ -47,21 +53,41 @@ class WordEncoder:
     def encode_pieces(self, cut: list[str]) -> list[bytes]:
         """Ids of each piece as 32-bit integers. The first piece has no space in front."""
         keys: list[str | tuple[str]] = [(cut[0],), *cut[1:]]
-        try:
-            return [self.ids[k] for k in keys]
-        except KeyError:
-            pass
+        found = list(map(self.ids.get, keys))
+        if None not in found:
+            return found
         if len(self.ids) > CACHE_PIECES:  # pieces that still occur come back from the older generation
             self.ids, self.older = {}, self.ids
-        missing = [k for k in dict.fromkeys(keys) if k not in self.ids]
-        self.ids.update((k, self.older[k]) for k in missing if k in self.older)
-        new = [k for k in missing if k not in self.ids]
-        found = self.tokenizer.encode_batch_fast(
-            [k[0] if isinstance(k, tuple) else f" {k}" for k in new], add_special_tokens=False
-        )
-        self.ids.update((k, array("I", e.ids).tobytes()) for k, e in zip(new, found, strict=True))
+        new, joined = [], []
+        for k in dict.fromkeys(k for k in keys if k not in self.ids):
+            if k in self.older:
+                self.ids[k] = self.older[k]
+            elif isinstance(k, str) and k and " " not in k and k == k.strip():
+                joined.append(k)
+            else:
+                new.append(k)
+        for at in range(0, len(joined), JOINED):
+            new += self._encode_joined(joined[at : at + JOINED])
+        encoded = self._encode_batch([k[0] if isinstance(k, tuple) else f" {k}" for k in new])
+        self.ids.update((k, ids.tobytes()) for k, ids in zip(new, encoded, strict=True))
         return [self.ids[k] for k in keys]
 
+    def _encode_batch(self, texts: list[str]) -> list[array]:
+        return [array("I", e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_joined(self, words: list[str]) -> list[str]:
+        """Encode new pieces without spaces as one text, which is faster; returns those still to encode.
+
+        Each piece begins at a token with a leading space. If their number is not right, none is taken.
+        """
+        ids = np.array(self._encode_batch([" " + " ".join(words)])[0], "<u4")
+        starts = np.flatnonzero(self.spaced[ids]).tolist()
+        if len(starts) != len(words):
+            return words
+        data = ids.tobytes()
+        self.ids.update((w, data[4 * a : 4 * b]) for w, a, b in zip(words, starts, [*starts[1:], len(ids)], strict=True))
+        return []
+
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text; none for NULL."""
         return np.frombuffer(b"".join(self.encode_pieces(pieces(text))) if text else b"", "<u4")

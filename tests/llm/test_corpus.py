@@ -164,6 +164,15 @@ def test_token_files_give_back_every_document(docs, texts, tokenizer):
         start += n
 
 
+def test_encoder_agrees_with_the_tokenizer_on_odd_texts(tokenizer):
+    encoder, rng = WordEncoder(tokenizer), random.Random(6)
+    # made-up texts of difficult parts
+    parts = ["a", "'s", "  ", " ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "é", "漢", "12", ".", "<|endoftext|>", "Ġ", "\r\n"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 24)))
+        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_edited_texts_are_counted_as_if_encoded_anew(texts, tokenizer):
     encoder, rng = WordEncoder(tokenizer), random.Random(4)
     for text in texts:
