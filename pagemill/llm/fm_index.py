@@ -1,7 +1,7 @@
 """An FM-index over word codes: counts and places of phrases in a text, by backward search.
 
 The text is an array of integer codes. The index keeps the last column of its sorted suffixes as a wavelet
-matrix (one column of running counts for each bit of a code) and every ``SAMPLE``-th text position.
+matrix (one row of packed bits for each bit of a code) and every ``SAMPLE``-th text position.
 All queries run at once as arrays.
 """
 
@@ -29,6 +29,7 @@ def suffix_order(codes: np.ndarray) -> np.ndarray:
     new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
     rank = np.empty(n, np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+    del key, ordered
     while True:
         tied = np.flatnonzero(~(new & np.concatenate((new[1:], [True]))))
         if not len(tied):
@@ -44,6 +45,33 @@ def suffix_order(codes: np.ndarray) -> np.ndarray:
         width *= 2
 
 
+class BitRow:
+    """A row of bits that counts its zeros before any place: 64 bits and one running count for each word."""
+
+    def __init__(self, ones: np.ndarray) -> None:
+        packed = np.zeros(len(ones) // 64 + 1, "<u8")
+        packed.view(np.uint8)[: (len(ones) + 7) // 8] = np.packbits(ones, bitorder="little")
+        self.packed = packed
+        self.before = np.concatenate(([0], np.cumsum(np.bitwise_count(packed), dtype=np.int32)))
+        self.n_zeros = len(ones) - int(self.before[-1])
+
+    def zeros(self, at: np.ndarray) -> np.ndarray:
+        """How many zeros stand before each place."""
+        word = at >> 6
+        low = self.packed[word] & ((np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1))
+        return at - self.before[word] - np.bitwise_count(low)
+
+    def is_one(self, at: np.ndarray) -> np.ndarray:
+        """Whether the bit at each place is set."""
+        return (self.packed[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+
+
+def _step(row: BitRow, one: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Where places of one level stand in the next, which has the zeros first."""
+    zeros = row.zeros(at)
+    return np.where(one, row.n_zeros + at - zeros, zeros)
+
+
 class FMIndex:
     """Index of ``codes``: non-negative integers, of which the last occurs nowhere else."""
 
@@ -57,21 +85,18 @@ class FMIndex:
         self.kept = kept
         self.kept_before = np.concatenate(([0], np.cumsum(kept, dtype=np.int32)))
         self.positions = order[kept]
-        self.levels: list[tuple[int, np.ndarray, int]] = []
+        self.levels: list[tuple[int, BitRow]] = []
         for bit in reversed(range(max(int(codes.max()).bit_length(), 1))):
             ones = (last >> bit & 1).astype(bool)
-            zeros = np.zeros(n + 1, np.int32)
-            np.cumsum(~ones, out=zeros[1:])
-            self.levels.append((bit, zeros, int(zeros[-1])))
+            self.levels.append((bit, BitRow(ones)))
             last = np.concatenate((last[~ones], last[ones]))
 
     def _rank(self, code: np.ndarray, rows: tuple[np.ndarray, ...]) -> list[np.ndarray]:
         """How often ``code`` stands before each row of the last column."""
         begin, rows = np.zeros(len(code), np.int64), list(rows)
-        for bit, zeros, n_zeros in self.levels:
+        for bit, row in self.levels:
             one = (code >> bit & 1).astype(bool)
-            step = lambda at: np.where(one, n_zeros + at - zeros[at], zeros[at])
-            begin, rows = step(begin), [step(at) for at in rows]
+            begin, rows = _step(row, one, begin), [_step(row, one, at) for at in rows]
         return [at - begin for at in rows]
 
     def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,13 +114,12 @@ class FMIndex:
         rows, steps = rows.copy(), np.zeros(len(rows), np.int64)
         walking = np.flatnonzero(~self.kept[rows])
         while len(walking):
-            at = begin = rows[walking]
+            at = rows[walking]
             begin, code = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-            for bit, zeros, n_zeros in self.levels:
-                one = zeros[at + 1] == zeros[at]
+            for bit, row in self.levels:
+                one = row.is_one(at)
                 code |= one.astype(np.int64) << bit
-                at = np.where(one, n_zeros + at - zeros[at], zeros[at])
-                begin = np.where(one, n_zeros + begin - zeros[begin], zeros[begin])
+                at, begin = _step(row, one, at), _step(row, one, begin)
             rows[walking] = self.first[code] + at - begin
             steps[walking] += 1
             walking = walking[~self.kept[rows[walking]]]
