@@ -11,6 +11,7 @@ A lost executor costs only its shards, which are built again from the stored row
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
@@ -19,7 +20,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from pagemill.llm.common import staged, table
 from pagemill.llm.fm_index import FMIndex
@@ -59,7 +59,7 @@ class Phrases:
             row[window - len(phrase) :] = [self.vocabulary[w] for w in phrase]
 
 
-def search_shard(texts: list[list[int]], seen: dict[bytes, int], phrases: Phrases) -> tuple[np.ndarray, np.ndarray, list[set[str]]]:
+def search_shard(texts: list[array], seen: dict[bytes, int], phrases: Phrases) -> tuple[np.ndarray, np.ndarray, list[set[str]]]:
     """Hit flags of all words of a shard, where each text starts in them, and the items found in each text.
 
     ``texts`` holds word codes by ``seen``. Every text is followed by a code of its own, so no phrase spans two
@@ -104,11 +104,23 @@ def _merged(hit: np.ndarray, old: list | None) -> list[dict[str, int]]:
     return [{"begin": int(a), "end": int(b)} for a, b in edge.reshape(-1, 2)]
 
 
-def _scan(batches: Iterator[pd.DataFrame], phrases: Phrases, keep: list[str], text: str) -> Iterator[pd.DataFrame]:
+def _without(text: str, spans: list[dict[str, int]]) -> str:
+    """``text`` without the words of ``spans``, nor what stands between those words."""
+    at = [m.span() for m in _WORD.finditer(text)]
+    kept, done = [], 0
+    for span in spans:
+        kept.append(text[done : at[span["begin"]][0]])
+        done = at[span["end"] - 1][1]
+    return "".join([*kept, text[done:]])
+
+
+def _scan(
+    batches: Iterator[pd.DataFrame], phrases: Phrases, keep: list[str], text: str, cut: bool
+) -> Iterator[pd.DataFrame]:
     seen: dict[bytes, int] = defaultdict()
     seen.default_factory = seen.__len__
     parts: list[pd.DataFrame] = []
-    texts: list[list[int]] = []
+    texts: list[array] = []
     size = 0
 
     def flush() -> pd.DataFrame:
@@ -120,12 +132,14 @@ def _scan(batches: Iterator[pd.DataFrame], phrases: Phrases, keep: list[str], te
         out["n_words"] = [len(t) for t in texts]
         out["spans"] = [_merged(hit[starts[k] : starts[k + 1] - 1], old[k]) for k in range(len(rows))]
         out["items"] = [sorted(items[k].union(had[k])) for k in range(len(rows))]
+        if cut:
+            out[text] = [_without(v, s) if s else v for v, s in zip(rows[text], out["spans"], strict=True)]
         return out
 
     for batch in batches:
         begin = 0
         for k, value in enumerate(batch[text].tolist()):
-            texts.append([seen[w] for w in fold_words(value)])
+            texts.append(array("i", map(seen.__getitem__, fold_words(value))))
             size += len(texts[-1]) + 1
             if size >= SHARD_WORDS:
                 parts.append(batch.iloc[begin : k + 1])
@@ -139,12 +153,12 @@ def _scan(batches: Iterator[pd.DataFrame], phrases: Phrases, keep: list[str], te
 
 
 def find_benchmark_phrases(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, keep_text: bool = False, text: str = "text"
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, cut_text: bool = False, text: str = "text"
 ) -> DataFrame:
     """``docs`` with ``n_words``, the ``spans`` of words to remove, and the ``items`` found.
 
     ``benchmark`` has ``item_id`` and ``text``; items without words find nothing. A NULL text has no words.
-    Columns of ``docs`` with the three names are replaced. ``text`` is dropped unless ``keep_text`` is set.
+    Columns of ``docs`` with the three names are replaced. ``text`` is dropped, or returned without its spans if ``cut_text`` is set.
     """
     found = {"n_words", "spans", "items"}
     out = docs.drop(*found)
@@ -153,11 +167,11 @@ def find_benchmark_phrases(
     while block or not later:
         following = [tuple(r) for r in islice(rows, BLOCK_ITEMS)]
         phrases = Phrases(block, window)
-        keep = [c for c in out.columns if c not in found and (c != text or keep_text or following)]
+        keep = [c for c in out.columns if c not in found and (c != text or cut_text or following)]
         fields = ", ".join(f"`{c}` {out.schema[c].dataType.simpleString()}" for c in keep)
 
-        def scan(batches, phrases=phrases, keep=keep):
-            return _scan(batches, phrases, keep, text)
+        def scan(batches, phrases=phrases, keep=keep, cut=cut_text and not following):
+            return _scan(batches, phrases, keep, text, cut)
 
         out = out.mapInPandas(scan, f"{fields}, {RESULT}" if fields else RESULT)
         block, later = following, True
@@ -166,29 +180,13 @@ def find_benchmark_phrases(
     return out
 
 
-@F.pandas_udf(StringType())
-def _cut(text: pd.Series, spans: pd.Series) -> pd.Series:
-    """Texts without the words of their spans, nor what stands between those words."""
-
-    def one(value: str, cuts) -> str:
-        at = [m.span() for m in _WORD.finditer(value)]
-        kept, done = [], 0
-        for span in cuts:
-            kept.append(value[done : at[span["begin"]][0]])
-            done = at[span["end"] - 1][1]
-        return "".join([*kept, value[done:]])
-
-    return pd.Series([one(v, s) if len(s) else v for v, s in zip(text, spans, strict=True)], dtype=object)
-
-
 def remove_benchmark_phrases(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with the spans of benchmark phrases cut from ``text``; a text that was nothing else goes.
 
     Documents without a phrase are passed on unchanged.
     """
-    found = find_benchmark_phrases(docs, benchmark, window, keep_text=True)
-    cut = F.when(F.size("spans") > 0, _cut("text", "spans")).otherwise(F.col("text"))
-    left = found.withColumn("text", cut).where((F.size("spans") == 0) | F.col("text").rlike(_WORD.pattern))
+    found = find_benchmark_phrases(docs, benchmark, window, cut_text=True)
+    left = found.where((F.size("spans") == 0) | F.col("text").rlike(_WORD.pattern))
     return left.select(*docs.columns)
 
 
