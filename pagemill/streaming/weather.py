@@ -1,82 +1,56 @@
-"""Append per-minute weather observations as responses arrive, dropping repeats and late observations.
+"""Append per-minute weather observations as responses arrive, each (station, minute) once.
 
-An observation requested more than the lateness bound after its own minute is
-dropped. Of the rest, each (station, minute) is emitted once, from its first
-arrival by request time then payload id. The choice is made by a stateful
-operator keyed by (station, hour): a station that sends a large share of the
-responses is still spread over many small groups, and each call handles up to
-sixty minutes at once with vectorised pandas. A key's state is the set of
-minutes already emitted in that hour; it is dropped once the request-time
-watermark passes the end of the hour plus the lateness bound, since no
-on-time repeat can arrive after that. The Parquet file sink and the
-checkpoint make the output exactly-once across restarts.
+An observation requested more than the lateness bound after its own minute is dropped. Of the rest, a minute is
+taken from the first micro-batch that brings it, and within that by request time, then payload id. Files that arrive
+out of order lose no minute: repeats are recognised by a join with the series written so far, not by a
+watermark. Only the written rows of the batch's own time span are read for it. To get the earliest request
+of every minute, files must arrive in the order of their requests.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pagemill.operators import weather as w
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from pagemill.sources.snapshots import publish
+from pagemill.streaming import ledger
 
 OUTPUT_SCHEMA = "station long, ts timestamp_ntz, ta double, hm int, ws double, rn double, payload_id long"
-STATE_SCHEMA = "minutes array<long>"
-_DTYPES = {"station": "Int64", "hm": "Int32", "payload_id": "Int64"}
-_COLUMNS = ["station", "ts", "ta", "hm", "ws", "rn", "payload_id"]
-HOUR_MS = 3_600_000
+SERIES = "series"
 
 
-def _first_arrival(lateness_ms: int):
-    def emit_first(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [f for f in batches if len(f)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(["requested_at", "payload_id"], kind="stable")
-        rows = rows.drop_duplicates(subset=["ts"], keep="first")
-        minute = rows["ts"].astype("int64") // 1_000_000
-        seen = set(state.get[0]) if state.exists else set()
-        fresh = rows[~minute.isin(seen)][_COLUMNS].copy()
-        if fresh.empty:
-            return
-        for col, dtype in _DTYPES.items():
-            fresh[col] = fresh[col].astype(dtype)
-        state.update((sorted(seen | set(minute[~minute.isin(seen)].tolist())),))
-        hour_ms = int(pd.Timestamp(key[1]).value // 1_000_000)
-        state.setTimeoutTimestamp(max(hour_ms + HOUR_MS + lateness_ms, state.getCurrentWatermarkMs() + 1))
-        yield fresh
+def first_per_minute(obs: DataFrame) -> DataFrame:
+    """One row per (station, ts), from the payload with the earliest request, then the lowest id."""
+    first = obs.groupBy("station", "ts").agg(
+        F.min(F.struct("requested_at", "payload_id", "ta", "hm", "ws", "rn")).alias("_f")
+    )
+    return first.select("station", "ts", *[F.col(f"_f.{c}").alias(c) for c in ("ta", "hm", "ws", "rn", "payload_id")])
 
-    return emit_first
 
+def start(payload_stream: DataFrame, out_root: str, checkpoint: str, lateness: dt.timedelta, available_now: bool = True):
+    """Start the stream; returns the ``StreamingQuery``. New rows land under ``out_root`` (see ``emitted``)."""
+    spark = payload_stream.sparkSession
 
-def start(payload_stream: DataFrame, out_path: str, checkpoint: str, lateness: dt.timedelta, available_now: bool = True):
-    """Start the stream; returns the ``StreamingQuery``. Rows are appended to the Parquet table ``out_path``."""
-    obs = w.on_time(w.observations(payload_stream), lateness)
-    # withWatermark needs a session-zone timestamp; requested_at is stored without a zone.
-    timed = (
-        obs.withColumn("_arrived", F.col("requested_at").cast("timestamp"))
-        .withColumn("_hour", F.date_trunc("hour", "ts"))
-        .withWatermark("_arrived", f"{int(lateness.total_seconds())} seconds")
-    )
-    lateness_ms = int(lateness.total_seconds() * 1000)
-    firsts = timed.groupBy("station", "_hour").applyInPandasWithState(
-        _first_arrival(lateness_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    writer = (
-        firsts.writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in ledger.committed(spark, out_root):
+            return
+        attempt = ledger.new_attempt(out_root, batch_id)
+        arrived = publish(first_per_minute(w.on_time(w.observations(batch), lateness)), f"{attempt}/arrived")
+        span = arrived.agg(F.min("ts").alias("low"), F.max("ts").alias("high")).first()
+        known = emitted(spark, out_root).where(F.col("ts").between(F.lit(span.low), F.lit(span.high)))
+        known = known.select(F.col("station").alias("_station"), F.col("ts").alias("_ts"))
+        same = (F.col("ts") == F.col("_ts")) & F.col("station").eqNullSafe(F.col("_station"))
+        arrived.join(known, same, "left_anti").write.parquet(f"{attempt}/{SERIES}")
+        ledger.commit(spark, attempt, batch_id)
+
+    writer = payload_stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def emitted(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every row of the series written so far."""
+    return ledger.read_all(spark, out_root, SERIES, OUTPUT_SCHEMA)

@@ -86,12 +86,34 @@ def test_weather_stream_after_restart_matches_sql(spark, sf001):
     work = _run_in_two_parts(spark, "weather_payloads", payloads, ["requested_at", "payload_id"], start)
     got = sorted(
         tuple(normalise(v) for v in r)
-        for r in spark.read.parquet(f"{work}/series").select("station", "ts", "ta", "hm", "ws", "rn", "payload_id").collect()
+        for r in weather_stream.emitted(spark, f"{work}/series").collect()
     )
     want = sorted(tuple(normalise(v) for v in r) for r in duck_rows(duck(sf001), weather_plans.WEATHER_SERIES_STREAM_SQL))
     assert got == want
 
 
+def test_weather_files_out_of_order_lose_no_minute(spark):
+    work = tempfile.mkdtemp(prefix="pagemill-stream-test-")
+    source = f"{work}/src"
+    day = dt.datetime(2026, 3, 1, 12)
+    # made-up responses, newest first, and one repeat at the end
+    for k, days in enumerate([20, 10, 0, 10]):
+        at = day + dt.timedelta(days=days)
+        item = f'{{"tm":"{at:%Y%m%d%H%M}","ta":"{k}","hm":"1","ws":"1","rn":"0"}}'
+        body = f'{{"response":{{"header":{{"resultCode":"00"}},"body":{{"stn":"7","items":[{item}]}}}}}}'
+        row = {"payload_id": k, "requested_at": at, "body": body}
+        schema = TABLES["weather_payloads"]
+        frame = spark.createDataFrame([tuple(row.get(f.name) for f in schema)], schema)
+        frame.coalesce(1).write.parquet(f"{work}/part{k}")
+        os.makedirs(source, exist_ok=True)
+        _deliver(f"{work}/part{k}", source, f"p{k}")
+        weather_stream.start(
+            _source(spark, "weather_payloads", source), f"{work}/series", f"{work}/ck", dt.timedelta(hours=6)
+        ).awaitTermination()
+    got = sorted((r.ts, r.ta) for r in weather_stream.emitted(spark, f"{work}/series").collect())
+    assert got == [(day, 2.0), (day + dt.timedelta(days=10), 1.0), (day + dt.timedelta(days=20), 0.0)]
+
+
 def test_topic_collect_stream_is_independent_of_batches(spark, sf001):
     fetches = read_table(spark, sf001, "item_fetches")
     queue = read_table(spark, sf001, "topic_queue")
