@@ -158,7 +158,8 @@ def find_benchmark_phrases(
     """``docs`` with ``n_words``, the ``spans`` of words to remove, and the ``items`` found.
 
     ``benchmark`` has ``item_id`` and ``text``; items without words find nothing. A NULL text has no words.
-    Columns of ``docs`` with the three names are replaced. ``text`` is dropped, or returned without its spans if ``cut_text`` is set.
+    Columns of ``docs`` with the three names are replaced. ``text`` is dropped, or returned without its spans if
+    ``cut_text`` is set.
     """
     found = {"n_words", "spans", "items"}
     out = docs.drop(*found)
