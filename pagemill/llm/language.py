@@ -3,8 +3,11 @@
 A text becomes a normalised vector of hashed byte trigrams over its letters, weighted by TF-IDF. Every language has
 several centroids, found by spherical k-means, so that registers of one language need not share a centre.
 A text gets the language of the centroid with the highest cosine, and is rejected if even that one is too far away.
+How near is near enough depends on the language and on the text's length: short texts have few trigrams in common with
+any centroid, while a long text of a related language has more than a short one of the right language. The limits are
+learned from beginnings, of all lengths, of the texts that the model is fitted on.
 
-The model is fitted on about ``sample_per_language`` labelled rows of each language, drawn from the whole
+The model is fitted on about ``sample_per_language`` different labelled texts of each language, drawn from the whole
 table by a hash; it has a fixed size and travels with the tasks. Every text is scored whole.
 """
 
@@ -18,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.llm.common import table
+from pagemill.llm.common import staged, table
 
 DIMENSIONS = 4096
 CENTROIDS = 4
@@ -27,6 +30,13 @@ MAX_LANGUAGES = 500
 UNKNOWN = "und"
 #: Texts in other scripts or random letters stay above this distance; even one-word texts of a learned language below it.
 MAX_DISTANCE = 0.95
+#: Longer texts must reach this share of the cosine that all but a few (``OUTLIERS``) texts of the language reach.
+MARGIN = 0.9
+OUTLIERS = 0.005
+#: A limit is learned from so many texts at least; with fewer, the one for shorter texts holds.
+LEAST_TEXTS = 20
+#: Classes of length: two for each doubling of the number of distinct trigrams.
+LENGTHS = 2 * DIMENSIONS.bit_length()
 
 _SPACE_OTHERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -45,35 +55,88 @@ def trigram_counts(text: str | None) -> np.ndarray | None:
     return np.bincount((mixed ^ mixed >> 15) * 0x2C1B3C6D >> 20, minlength=DIMENSIONS)
 
 
+def _length_class(counts: np.ndarray) -> np.ndarray:
+    return np.rint(2 * np.log2(np.maximum((counts > 0).sum(axis=1), 1))).astype(int)
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-12)
 
 
 @dataclass
 class LanguageModel:
-    """Centroids (one row each), their languages and the IDF weights."""
+    """Centroids (one row each), their languages, the IDF weights, and the least cosine by language and length class."""
 
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
+    limits: dict[str, np.ndarray]
+
+    def vectors(self, counts: np.ndarray) -> np.ndarray:
+        """Unit vectors for rows of trigram counts."""
+        return _unit(np.log1p(counts).astype(np.float32) * self.idf)
 
     def score(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Nearest centroid and cosine for rows of trigram counts."""
-        cosine = _unit(np.log1p(counts).astype(np.float32) * self.idf) @ self.centroids.T
+        cosine = self.vectors(counts) @ self.centroids.T
         best = cosine.argmax(axis=1)
         return best, np.clip(cosine[np.arange(len(best)), best], 0, 1)
 
+    def least(self, counts: np.ndarray, best: np.ndarray) -> np.ndarray:
+        """The cosine that texts with these counts need to belong to the language of their nearest centroid."""
+        none = np.zeros(LENGTHS)
+        return np.array([self.limits.get(self.languages[b], none)[c] for b, c in zip(best, _length_class(counts), strict=True)])
 
-def _clusters(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
-    """Centroids by spherical k-means; starts from rows far from each other."""
+
+def _clusters(rows: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
+    """Centroids by spherical k-means, and the length of the sum of each one's rows; starts from rows far from each other."""
     centres = rows[:1]
     while len(centres) < min(k, len(rows)):
         centres = np.vstack((centres, rows[(rows @ centres.T).max(axis=1).argmin()]))
     for _ in range(rounds):
         nearest = (rows @ centres.T).argmax(axis=1)
-        centres = np.vstack([rows[nearest == c].mean(axis=0) if (nearest == c).any() else centres[c] for c in range(len(centres))])
-        centres = _unit(centres)
-    return centres
+        sums = np.vstack([rows[nearest == c].sum(axis=0) if (nearest == c).any() else centres[c] for c in range(len(centres))])
+        centres = _unit(sums)
+    return centres, np.linalg.norm(sums, axis=1)
+
+
+def _beginnings(text: str) -> np.ndarray:
+    """Trigram counts of a text with letters and of ever shorter beginnings of it."""
+    found, size = [], len(text)
+    while size:
+        found.append(trigram_counts(text[:size]))
+        size = size * 7 // 10
+    return np.vstack([c for c in found if c is not None])
+
+
+def _limits(texts: DataFrame, model: LanguageModel, lengths: np.ndarray) -> dict[str, np.ndarray]:
+    """The least cosine of each language by length class, from the ``texts`` that ``model`` was fitted on.
+
+    A text is compared with its own centroid as if it had not been part of it.
+    """
+    languages = np.array(model.languages)
+
+    def cosines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text, lang in zip(batch["text"], batch["lang"], strict=True):
+                counts = trigram_counts(text)
+                if counts is None:
+                    continue
+                whole, own = model.vectors(counts[None])[0], np.flatnonzero(languages == lang)
+                nearest = own[(model.centroids[own] @ whole).argmax()]
+                others = _unit(model.centroids[nearest] * lengths[nearest] - whole) if lengths[nearest] > 1.001 else 0 * whole
+                parts = _beginnings(text)
+                vectors = model.vectors(parts)
+                cosine = vectors @ model.centroids.T
+                cosine[:, nearest] = vectors @ others
+                yield pd.DataFrame({"lang": lang, "length": _length_class(parts), "cosine": cosine.max(axis=1)})
+
+    found = texts.mapInPandas(cosines, "lang string, length int, cosine double").groupBy("lang", "length")
+    limits = {str(lang): np.zeros(LENGTHS) for lang in languages}
+    for r in found.agg(F.count(F.lit(1)).alias("n"), F.percentile("cosine", F.lit(OUTLIERS)).alias("low")).collect():
+        if r["n"] >= LEAST_TEXTS:
+            limits[r["lang"]][r["length"]] = MARGIN * r["low"]
+    return {lang: np.maximum.accumulate(row) for lang, row in limits.items()}
 
 
 def fit_languages(
@@ -86,7 +149,7 @@ def fit_languages(
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
     if not sizes:
-        return LanguageModel([UNKNOWN], np.zeros((1, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32))
+        return LanguageModel([UNKNOWN], np.zeros((1, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32), {})
     share = F.element_at(
         F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], sample_per_language / r["count"])]), F.col("lang")
     )
@@ -100,7 +163,8 @@ def fit_languages(
             )
 
     # exact copies share their hash, so a large group of them is drawn whole or not at all: take each text once
-    rows = drawn.groupBy("text").agg(F.min("lang").alias("lang")).mapInPandas(vectors, "lang string, v binary")
+    texts = staged(drawn.groupBy("text").agg(F.min("lang").alias("lang")), "language_sample")
+    rows = texts.mapInPandas(vectors, "lang string, v binary")
     rows = sorted((r["lang"], bytes(r["v"])) for r in rows.where("v is not null").collect())
     if not rows:
         return fit_languages(labelled.limit(0))
@@ -109,9 +173,12 @@ def fit_languages(
     unit = _unit(np.log1p(counts).astype(np.float32) * idf)
     names = np.array([lang for lang, _ in rows])
     found = {str(lang): _clusters(unit[names == lang], centroids) for lang in np.unique(names)}
-    return LanguageModel(
-        [lang for lang, rows in found.items() for _ in rows], np.vstack(list(found.values())).astype(np.float32), idf
+    model = LanguageModel(
+        [lang for lang, (centres, _) in found.items() for _ in centres],
+        np.vstack([centres for centres, _ in found.values()]).astype(np.float32), idf, {},
     )
+    model.limits = _limits(texts, model, np.concatenate([lengths for _, lengths in found.values()]))
+    return model
 
 
 def predict_language(
@@ -119,6 +186,7 @@ def predict_language(
 ) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (cosine) and ``rejected``; existing columns of these names are replaced.
 
+    A text is rejected below the cosine that its length and language ask for, and beyond ``max_distance`` in any case.
     A NULL text, or one without a letter, is ``und`` with score 0 and rejected.
     """
     docs = docs.drop("lang_pred", "score", "rejected")
@@ -132,11 +200,14 @@ def predict_language(
                 counts = [trigram_counts(t) for t in part[text]]
                 known = np.array([c is not None for c in counts])
                 lang, cosine = np.full(len(part), UNKNOWN, object), np.zeros(len(part))
+                least = np.full(len(part), 1 - max_distance)
                 if known.any():
-                    best, cosine[known] = model.score(np.vstack([c for c in counts if c is not None]))
+                    rows = np.vstack([c for c in counts if c is not None])
+                    best, cosine[known] = model.score(rows)
+                    least[known] = np.maximum(least[known], model.least(rows, best))
                     lang[known] = [model.languages[b] for b in best]
                 yield part[keep].assign(
-                    lang_pred=lang, score=cosine, rejected=~known | (1 - cosine > max_distance)
+                    lang_pred=lang, score=cosine, rejected=~known | (cosine < least)
                 )
 
     return docs.mapInPandas(score, f"{fields}lang_pred string, score double, rejected boolean")

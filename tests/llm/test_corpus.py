@@ -119,6 +119,29 @@ def test_language_needs_letters_and_a_near_centroid(spark):
         assert r.want is None or r.lang_pred == r.want
 
 
+#: Words from which the tests make up texts without sense.
+WORDS = {
+    "en": "all human beings are born free and equal in dignity rights they endowed with reason conscience should act towards one another spirit of brotherhood everyone is entitled to the freedoms set forth this declaration without distinction any kind such as race colour sex language religion political or other opinion",
+    "es": "todos los seres humanos nacen libres e iguales en dignidad y derechos dotados como están de razón conciencia deben comportarse fraternalmente unos con otros toda persona tiene las libertades proclamados esta declaración sin distinción alguna raza color sexo idioma religión opinión política cualquier otra índole",
+    "de": "alle menschen sind frei und gleich an würde rechten geboren sie mit vernunft gewissen begabt sollen einander im geist der brüderlichkeit begegnen jeder hat anspruch auf die in dieser erklärung verkündeten rechte freiheiten ohne irgendeinen unterschied etwa nach rasse hautfarbe geschlecht sprache religion",
+    "it": "tutti gli esseri umani nascono liberi ed eguali in dignità e diritti essi sono dotati di ragione coscienza devono agire uni verso altri spirito fratellanza ad ogni individuo spettano le libertà enunciate nella presente dichiarazione senza distinzione alcuna per ragioni razza colore sesso lingua religione",
+    "pt": "todos os seres humanos nascem livres e iguais em dignidade direitos dotados de razão consciência devem agir uns para com outros espírito fraternidade podem invocar as liberdades proclamados na presente declaração sem distinção alguma nomeadamente raça cor sexo língua religião opinião política ou outra",
+    "nl": "alle mensen worden vrij en gelijk in waardigheid rechten geboren zij zijn begiftigd met verstand geweten behoren zich jegens elkander een geest van broederschap te gedragen ieder heeft aanspraak op vrijheden deze verklaring opgesomd zonder enig onderscheid welke aard ook zoals ras kleur geslacht taal",
+}
+
+
+def test_long_texts_of_unlearned_languages_are_rejected(spark):
+    rng = random.Random(8)
+    make = lambda lang, n: " ".join(rng.choices(WORDS[lang].split(), k=n))
+    labelled = [(make(lang, rng.randint(3, 200)), lang) for lang in ("en", "es", "de") for _ in range(100)]
+    model = language.fit_languages(spark.createDataFrame(labelled, "text string, lang string"))
+    asked = [(make(lang, n), lang) for lang in WORDS for n in (60, 120, 400) for _ in range(5)]
+    asked += [(word, lang) for lang, word in (("en", "everyone"), ("es", "libertades"), ("de", "menschen"))]
+    for r in language.predict_language(spark.createDataFrame(asked, "text string, lang string"), model).collect():
+        assert r.rejected == (r.lang in ("it", "pt", "nl")), (r.lang, r.score, len(r.text))
+        assert r.rejected or r.lang_pred == r.lang
+
+
 def test_mixture_meets_its_budgets(docs):
     mixed = mixing.mix_sources(docs, max_repeats=2).collect()
     assert {r.doc_id for r in mixed} == {r.doc_id for r in docs.collect()}
