@@ -147,11 +147,13 @@ def fit_languages(
     At most ``MAX_LANGUAGES`` languages with the most rows are learned.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    # copies are drawn together and learned once, so the share to draw depends on the number of different texts
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("count"), F.approx_count_distinct("text").alias("texts"))
+    sizes = sizes.orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
     if not sizes:
         return LanguageModel([UNKNOWN], np.zeros((1, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32), {})
     share = F.element_at(
-        F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], sample_per_language / r["count"])]), F.col("lang")
+        F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], sample_per_language / max(r["texts"], 1))]), F.col("lang")
     )
     drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30) < share)
 

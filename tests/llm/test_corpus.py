@@ -142,6 +142,14 @@ def test_long_texts_of_unlearned_languages_are_rejected(spark):
         assert r.rejected or r.lang_pred == r.lang
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    rng = random.Random(9)
+    make = lambda lang: " ".join(rng.choices(WORDS[lang].split(), k=30))
+    rows = [(make(lang), lang) for lang in ("en", "es") for _ in range(60)] + [(make("en"), "en")] * 20000
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"), sample_per_language=30)
+    assert set(model.languages) == {"en", "es"} and model.languages.count("en") == language.CENTROIDS
+
+
 def test_mixture_meets_its_budgets(docs):
     mixed = mixing.mix_sources(docs, max_repeats=2).collect()
     assert {r.doc_id for r in mixed} == {r.doc_id for r in docs.collect()}
