@@ -94,6 +94,8 @@ def mix_sources(
     sizes = sorted((r["t"], r["n"]) for r in histogram.collect()) or [(1.0, 1)]
     if budget == "corpus":
         budget = sum(t * n for t, n in sizes)
+    # a bin of the histogram stands for sources of nearly one size; without a budget, the larger ones are used in full, too
+    least_passes = 1.0 if budget is None else 0.0
     exponent, budget = fit_exponent(sizes, target_entropy, max_repeats, budget)
     powers = _weights(sizes, exponent)[2]
 
@@ -107,11 +109,12 @@ def mix_sources(
         F.when(total > 0, (F.sum("_tokens").over(order) - F.col("_tokens")) / total).otherwise(0.0).alias("_start"),
         F.when(total > 0, F.col("_tokens") / total).otherwise(0.0).alias("_share"),
         # rounding must not cost a source that is used exactly once its last rows
-        F.when(total > 0, F.round(passes, 9)).otherwise(1.0).alias("_passes"),
+        F.when(total > 0, F.greatest(F.round(passes, 9), F.lit(least_passes))).otherwise(1.0).alias("_passes"),
     )
     blocks = staged(blocks, "mixing_blocks").withColumnsRenamed({"_key": "_of", "_block": "_at"})
     joined = keyed.join(blocks, F.col("_key").eqNullSafe(F.col("_of")) & (F.col("_block") == F.col("_at")))
-    place = F.col("_start") + F.col("_place") * F.col("_share")
+    # a last block without tokens starts at 1, where a single pass would not reach it
+    place = F.least(F.col("_start") + F.col("_place") * F.col("_share"), F.lit(1 - 2.0**-40))
     uses = F.ceil(F.col("_passes") - place).cast("int")
     return joined.where(uses > 0).select(
         *columns, F.explode(F.sequence(F.lit(0), uses - 1)).alias("epoch"), place.alias("_place"), "_passes"

@@ -162,6 +162,16 @@ def test_mixture_meets_its_budgets(docs):
     assert abs(max(budget * w / s for w, (s, _) in zip(weights, sizes)) - 3) < 1e-6
 
 
+def test_sources_of_nearly_one_size_are_used_in_full(spark):
+    rows = spark.range(40114).selectExpr("id AS doc_id", "IF(id < 20010, 'a', IF(id < 40014, 'b', 'c')) AS source", "'w' AS text")
+    assert mixing.mix_sources(rows, max_repeats=300).select("doc_id").distinct().count() == 40114
+
+
+def test_texts_without_words_stay_in_a_single_pass(spark):
+    rows = spark.range(2000).selectExpr("id AS doc_id", "'a' AS source", "IF(id < 3, 'w', ' ') AS text")
+    assert mixing.mix_sources(rows, budget="corpus").count() == 2000
+
+
 def test_ring_balances_and_moves_little():
     loads = {k: 100 + k % 7 for k in range(5000)}
     before, after = sharding.place_cells(loads, 10, headroom=0.01), sharding.place_cells(loads, 11, headroom=0.01)
