@@ -64,15 +64,15 @@ FROM topic_master
 
 
 def topic_trend_analysis(spark: SparkSession, base: str) -> DataFrame:
-    """Daily volume, authors, votes and leading domain of collected topics and articles."""
+    """Daily volume, authors, votes, leading domain and comment sentiment of collected topics and articles."""
     t = tables(spark, base)
-    return daily_trends(t.topic_master, t.news_master)
+    return daily_trends(t.topic_master, t.news_master, t.sentiment_words)
 
 
 # DuckDB statement over the stored tables stating what the daily trend table returns.
 TOPIC_TREND_ANALYSIS_SQL = r"""
 WITH topics AS (
-  SELECT CAST(crawl_dt AS DATE) AS day, author, vote_count,
+  SELECT CAST(crawl_dt AS DATE) AS day, author, vote_count, news_comments,
          regexp_extract(coalesce(topic_info, ''), ' \| 도메인: (.+)$', 1) AS domain
   FROM topic_master WHERE crawl_dt IS NOT NULL
 ), per_day AS (
@@ -84,11 +84,16 @@ WITH topics AS (
 ), top AS (
   SELECT day, domain AS top_domain, n AS top_domain_items FROM (
     SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, domain) AS r FROM domains) WHERE r = 1
+), words AS (
+  SELECT day, unnest(string_split_regex(lower(news_comments), '[^\p{L}\p{M}\p{N}]+')) AS word FROM topics
+), moods AS (
+  SELECT day, count(*) AS scored_words, avg(score) AS sentiment FROM words JOIN sentiment_words USING (word) GROUP BY day
 )
-SELECT 'topic' AS source, p.day, p.items, p.authors, p.votes, p.avg_votes, t.top_domain, t.top_domain_items
-FROM per_day p LEFT JOIN top t ON t.day = p.day
+SELECT 'topic' AS source, p.day, p.items, p.authors, p.votes, p.avg_votes, t.top_domain, t.top_domain_items,
+       coalesce(m.scored_words, 0) AS scored_words, m.sentiment
+FROM per_day p LEFT JOIN top t ON t.day = p.day LEFT JOIN moods m ON m.day = p.day
 UNION ALL
-SELECT 'news', CAST(news_update AS DATE), count(*), count(DISTINCT news_author), NULL, NULL, NULL, NULL
+SELECT 'news', CAST(news_update AS DATE), count(*), count(DISTINCT news_author), NULL, NULL, NULL, NULL, NULL, NULL
 FROM news_master WHERE news_update IS NOT NULL GROUP BY CAST(news_update AS DATE)
 """
 

@@ -13,6 +13,8 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 CRAWL_SECTIONS = _struct(("section", S), ("source_type", S), ("url_prefix", S), ("last_page", I))
 
+SENTIMENT_WORDS = _struct(("word", S), ("score", I))
+
 LIST_PAGES = _struct(
     ("fetch_id", L), ("section", S), ("page", I), ("url", S), ("fetched_at", TS), ("html", S)
 )
@@ -55,6 +57,7 @@ RIDES = _struct(("seq_no", L), ("t_type", S), ("t_date", T.DateType()), ("t_coun
 
 TABLES: dict[str, T.StructType] = {
     "crawl_sections": CRAWL_SECTIONS,
+    "sentiment_words": SENTIMENT_WORDS,
     "list_pages": LIST_PAGES,
     "item_fetches": ITEM_FETCHES,
     "topic_queue": TOPIC_QUEUE,

@@ -364,3 +364,16 @@ def test_comment_growth_across_list_fetches(spark):
     rows = pages.topic_list_rows(df, keep=("fetched_at",))
     got = {r.url[-1]: (r.observations, r.first_count, r.last_count, r.growth, r.peak_count) for r in comment_growth(rows).collect()}
     assert got == {"5": (3, 2, 9, 7, 9), "6": (2, 0, 1, 1, 1)}
+
+
+def test_daily_trends_score_comments(spark):
+    from pagemill.operators.trends import daily_trends
+    from pagemill.schemas import NEWS_MASTER, TOPIC_MASTER
+
+    # made-up comments
+    comments = ["- Good, good day\n- bad\n", None, "- nothing known\n"]
+    topics = spark.createDataFrame([(k, dt.datetime(2026, 3, 1 + k // 2), c) for k, c in enumerate(comments)], "seq_no long, crawl_dt timestamp_ntz, news_comments string")
+    topics = spark.createDataFrame([], TOPIC_MASTER).unionByName(topics, allowMissingColumns=True)
+    scores = spark.createDataFrame([("good", 2), ("bad", -1)], "word string, score int")
+    got = daily_trends(topics, spark.createDataFrame([], NEWS_MASTER), scores).orderBy("day").collect()
+    assert [(r["items"], r.scored_words, r.sentiment) for r in got] == [(2, 3, 1.0), (1, 0, None)]
