@@ -124,12 +124,13 @@ def _sets(docs: DataFrame, orders: TokenOrders, n: int) -> DataFrame:
             prints = [xxhash.xxh3_128(s.tobytes()).digest() for s in sets]
             prefixes = [orders.prefix(s, 0).view(np.int64) if len(s) else s.view(np.int64) for s in sets]
             yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "n": [len(s) for s in sets], "print": prints, "prefix": prefixes}
+                {"doc_id": batch["doc_id"], "known": batch["known"], "n": [len(s) for s in sets], "print": prints, "prefix": prefixes}
             )
 
-    return docs.select("doc_id", "text").mapInPandas(
-        describe, "doc_id long, n long, print binary, prefix array<long>"
-    )
+    # pandas would turn the ids of a batch with a NULL into floats
+    filled = docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("known"), "text")
+    found = filled.mapInPandas(describe, "doc_id long, known boolean, n long, print binary, prefix array<long>")
+    return found.withColumn("doc_id", F.when(F.col("known"), F.col("doc_id"))).drop("known")
 
 
 def _possible(percent: int) -> Column:
@@ -176,8 +177,8 @@ def near_copy_groups(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
     """
     orders = token_orders(docs, n, percent)
     sets = staged(_sets(docs, orders, n), "near_copy_sets")
-    classes = sets.where("n > 0").groupBy("print").agg(F.min(F.struct("doc_id", "n", "prefix")).alias("s"))
-    classes = classes.select("print", "s.*").where("doc_id IS NOT NULL")
+    classes = sets.where("n > 0 AND doc_id IS NOT NULL").groupBy("print").agg(F.min(F.struct("doc_id", "n", "prefix")).alias("s"))
+    classes = classes.select("print", "s.*")
     entries = classes.select("doc_id", "n", F.posexplode("prefix").alias("pos", "token"))
     leaders = entries.groupBy("token").agg(
         F.count(F.lit(1)).alias("sharing"), F.min(F.struct("pos", "n", "doc_id")).alias("y")

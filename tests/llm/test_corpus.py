@@ -104,6 +104,14 @@ def test_one_near_copy_of_a_group_stays(docs, texts):
     assert left == sorted(set(_component_ids(texts, 5, 80)))
 
 
+def test_a_copy_without_an_id_leaves_the_others_linked(spark):
+    text, big = " ".join(VOCABULARY), 2**60 + 1
+    docs = spark.createDataFrame([(None, text), (big, text), (big + 1, text), (big + 2, "one two")], "doc_id long, text string").coalesce(1)
+    assert {(r.doc_id, r.component_id) for r in near_copies.near_copy_groups(docs).collect()} == {
+        (None, big), (big, big), (big + 1, big), (big + 2, big + 2)}
+    assert {r.doc_id for r in near_copies.drop_near_copies(docs).collect()} == {None, big, big + 2}
+
+
 def test_language_needs_letters_and_a_near_centroid(spark):
     rng = random.Random(5)
     # invented words of two made-up languages
