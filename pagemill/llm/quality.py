@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pagemill.llm.common import let, table, words
 
-#: Words that running text of the corpus' languages cannot do without.
+#: Words that running text of a language cannot do without. Texts in other languages are not judged by them.
 STOP_WORDS = {
     "en": "a an and are as at be by for from in is it of on or that the this to was with",
     "de": "auf das dem den der des die ein eine er es für im in ist mit nicht sich sie und von zu",
@@ -104,16 +104,20 @@ def _broken(rule: tuple[str, float | None, float | None]) -> Column:
     return reduce(lambda a, b: a | b, tests, F.lit(False))
 
 
-def quality_rules(docs: DataFrame, thresholds=THRESHOLDS, text: str = "text") -> DataFrame:
+def quality_rules(docs: DataFrame, thresholds=THRESHOLDS, text: str = "text", lang: str | None = None) -> DataFrame:
     """``docs`` without its text, with every signal, the names of the ``broken_rules`` and the two verdicts.
 
+    ``lang`` names the column with the text's language code, such as ``en`` or ``pt-BR``. The rule on stop words is
+    left out for languages without a list in ``STOP_WORDS``; without a code, it asks for stop words of any list.
     Columns of ``docs`` that clash with a signal are replaced.
     """
+    code = F.lit(None).cast("string") if lang is None else F.lower(F.regexp_extract(lang, "^[A-Za-z]*", 0))
+    judged = {"stop_word_ratio": F.coalesce(code.isin("", *STOP_WORDS), F.lit(True))}
     signals = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words", "n_lines"]
     kept = [F.col(c) for c in docs.columns if c not in {*signals, text, "broken_rules", "base_failed", "kept"}]
     scored = docs.select(*kept, F.inline(F.array(_signals(F.coalesce(F.col(text), F.lit(""))))))
     broken = F.filter(
-        F.array(*[F.when(_broken(rule), F.lit(rule[0])) for rule in thresholds]), lambda name: name.isNotNull()
+        F.array(*[F.when(_broken(rule) & judged.get(rule[0], F.lit(True)), F.lit(rule[0])) for rule in thresholds]), lambda name: name.isNotNull()
     )
     base = reduce(lambda a, b: a | b, [_broken(rule) for rule in thresholds if rule[0] in BASE_SIGNALS], F.lit(False))
     return scored.withColumn("broken_rules", broken).withColumns(
@@ -123,7 +127,7 @@ def quality_rules(docs: DataFrame, thresholds=THRESHOLDS, text: str = "text") ->
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality signals and verdict of every stored document."""
-    return quality_rules(table(spark, folder, "documents").select("doc_id", "text")).select(
+    return quality_rules(table(spark, folder, "documents").select("doc_id", "text", "lang"), lang="lang").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_stop_words", "broken_rules",
     )

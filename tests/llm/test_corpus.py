@@ -241,6 +241,14 @@ def test_quality_signals(spark):
     assert [got[k].kept for k in range(4)] == [False, False, False, True]
 
 
+def test_stop_words_are_asked_only_of_listed_languages(spark):
+    # made-up texts without a stop word of any list
+    text = " ".join(f"слово{k}" for k in range(30))
+    rows = spark.createDataFrame([("ru", text), ("en", text), ("en-GB", text), (None, text)], "lang string, text string")
+    assert {(r.lang, r.kept) for r in quality.quality_rules(rows, lang="lang").collect()} == {
+        ("ru", True), ("en", False), ("en-GB", False), (None, False)}
+
+
 def test_license_notices_are_found_anywhere(spark):
     filler = " ".join(f"w{k}" for k in range(50))
     rows = [(k, f"{filler} {notice}. {filler}") for k, (_, notice) in enumerate(licenses.NOTICES)] + [(99, filler), (100, None), (101, "")]
