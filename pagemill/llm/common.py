@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +41,19 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
+#: Bytes of text that a Python worker handles at a time.
+PART_BYTES = 4 << 20
+
+
+def parts(batch: pa.RecordBatch, text: str = "text", size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of an Arrow batch with about ``size`` bytes of text each, so that memory does not follow the batch's size."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    for begin, end in pairwise([0, *cuts.tolist(), len(ends)]):
+        if begin < end:
+            yield batch.slice(begin, end - begin)
+
+
 #: Bits of the fixed-size filter in ``may_contain``; 32,768 of them make one broadcast row of 4 KB.
 FILTER_BITS = 1 << 23
 
