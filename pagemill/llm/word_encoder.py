@@ -29,13 +29,17 @@ def pieces(text: str) -> list[str]:
 
 
 class WordEncoder:
-    """Token ids of texts, as the tokenizer gives them without special tokens."""
+    """Token ids of texts, as the tokenizer gives them without special tokens.
 
-    _shared: dict[str, WordEncoder] = {}
+    With ``plain``, the names of special tokens inside a text are ordinary text.
+    """
 
-    def __init__(self, path: str) -> None:
+    _shared: dict[tuple[str, bool], WordEncoder] = {}
+
+    def __init__(self, path: str, plain: bool = False) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
         vocabulary = self.tokenizer.get_vocab()
         #: Whether a token begins with a space, which byte-level vocabularies write as this letter.
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -44,15 +48,15 @@ class WordEncoder:
         self.older: dict[str | tuple[str], bytes] = {}
 
     @classmethod
-    def shared(cls, path: str) -> WordEncoder:
+    def shared(cls, path: str, plain: bool = False) -> WordEncoder:
         """One encoder for each worker process, which serves many tasks."""
-        if path not in cls._shared:
-            cls._shared[path] = cls(path)
-        return cls._shared[path]
+        if (path, plain) not in cls._shared:
+            cls._shared[path, plain] = cls(path, plain)
+        return cls._shared[path, plain]
 
-    def encode_pieces(self, cut: list[str]) -> list[bytes]:
-        """Ids of each piece as 32-bit integers. The first piece has no space in front."""
-        keys: list[str | tuple[str]] = [(cut[0],), *cut[1:]]
+    def encode_pieces(self, cut: list[str], spaced: bool = False) -> list[bytes]:
+        """Ids of each piece as 32-bit integers. The first piece has no space in front unless ``spaced`` is set."""
+        keys: list[str | tuple[str]] = cut if spaced else [(cut[0],), *cut[1:]]
         found = list(map(self.ids.get, keys))
         if None not in found:
             return found
