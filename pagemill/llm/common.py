@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pagemill.session import run_dir
 from pagemill.sources.snapshots import publish
+from pagemill.sources.store import remove_written
 
 #: Splits at ASCII white space; every other character belongs to a word.
 SPACES = "[\\t-\\r ]+"
@@ -28,7 +32,20 @@ def staged(df: DataFrame, job: str) -> DataFrame:
 
     Later steps, and tasks that run again after an executor was lost, start from the files.
     """
-    return publish(df, f"{run_dir(df.sparkSession, job)}/part")
+    path = f"{run_dir(df.sparkSession, job)}/part"
+    found = publish(df, path)
+    _written[found] = path
+    return found
+
+
+#: Where the tables of ``staged`` are, for as long as someone holds them.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables from ``staged`` that nothing reads any more."""
+    for df in tables:
+        remove_written(df.sparkSession, _written.pop(df))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -54,6 +71,40 @@ def parts(batch: pa.RecordBatch, text: str = "text", size: int = PART_BYTES) ->
             yield batch.slice(begin, end - begin)
 
 
+def add_columns(
+    docs: DataFrame, made: str, compute: Callable[[pa.RecordBatch], list], drop: tuple[str, ...] = (), text: str = "text"
+) -> DataFrame:
+    """``docs`` with the columns ``made`` (names and types), which ``compute`` gives for slices of rows.
+
+    All other columns but those of ``drop`` stay in the Arrow batch that brought them, so no value is changed on the way through
+    Python. A column with the name of a made one is replaced.
+    """
+    fields = StructType.fromDDL(made)
+    new = to_arrow_schema(fields)
+    keep = [f for f in docs.schema if f.name not in {*fields.names, *drop}]
+    names = [f.name for f in keep]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for batch in batches for p in parts(batch, text)):
+            arrays = [x if isinstance(x, pa.Array) else pa.array(x, f.type) for x, f in zip(compute(part), new, strict=True)]
+            yield pa.RecordBatch.from_arrays([*(part[c] for c in names), *arrays], [*names, *new.names])
+
+    return docs.mapInArrow(run, StructType([*keep, *fields]))
+
+
+def set_apart(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` with neutral names for all columns but ``used``, and a function that gives a result its old names back.
+
+    In between, operators can add columns of any name. The function returns the columns of ``docs``, and others if it is given any.
+    """
+    names = [c if c in used else f"_column_{k}" for k, c in enumerate(docs.columns)]
+
+    def restore(result: DataFrame, *more: Column) -> DataFrame:
+        return result.select(*[F.col(n).alias(c) for n, c in zip(names, docs.columns, strict=True)], *more)
+
+    return docs.toDF(*names), restore
+
+
 #: Bits of the fixed-size filter in ``may_contain``; 32,768 of them make one broadcast row of 4 KB.
 FILTER_BITS = 1 << 23
 

@@ -14,19 +14,20 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pagemill.llm.common import staged, table
+from pagemill.llm.common import parts, set_apart, staged, table
 from pagemill.llm.fm_index import FMIndex
 
 WINDOW = 10
 SHARD_WORDS = 1_000_000
-BLOCK_ITEMS = 20_000
+#: Characters of the benchmark that are searched at a time.
+BLOCK_CHARS = 20_000_000
 
 #: Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a space.
 _FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -115,43 +116,57 @@ def _without(text: str, spans: list[dict[str, int]]) -> str:
 
 
 def _scan(
-    batches: Iterator[pd.DataFrame], phrases: Phrases, keep: list[str], text: str, cut: bool
-) -> Iterator[pd.DataFrame]:
+    batches: Iterator[pa.RecordBatch], phrases: Phrases, keep: list[str], text: str, cut: bool
+) -> Iterator[pa.RecordBatch]:
     seen: dict[bytes, int] = defaultdict()
     seen.default_factory = seen.__len__
-    parts: list[pd.DataFrame] = []
+    held: list[pa.RecordBatch] = []
     texts: list[array] = []
     size = 0
 
-    def flush() -> pd.DataFrame:
-        rows = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0].reset_index(drop=True)
+    def flush() -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
         hit, starts, items = search_shard(texts, dict(seen), phrases)
-        old = rows["spans"] if "spans" in rows else [None] * len(rows)
-        had = rows["items"] if "items" in rows else [()] * len(rows)
-        out = rows[keep].copy()
-        out["n_words"] = [len(t) for t in texts]
-        out["spans"] = [_merged(hit[starts[k] : starts[k + 1] - 1], old[k]) for k in range(len(rows))]
-        out["items"] = [sorted(items[k].union(had[k])) for k in range(len(rows))]
+        had = {c: rows[c].to_pylist() if c in rows.schema.names else [None] * len(rows) for c in ("spans", "items")}
+        spans = [_merged(hit[starts[k] : starts[k + 1] - 1], had["spans"][k]) for k in range(len(rows))]
+        columns = {c: rows[c] for c in keep}
         if cut:
-            out[text] = [_without(v, s) if s else v for v, s in zip(rows[text], out["spans"], strict=True)]
-        return out
-
-    for batch in batches:
+            left = [_without(v, s) if s else v for v, s in zip(rows[text].to_pylist(), spans, strict=True)]
+            columns[text] = pa.array(left, pa.string())
+        columns["n_words"] = pa.array([len(t) for t in texts], pa.int64())
+        columns["spans"] = pa.array(spans, pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))
+        columns["items"] = pa.array([sorted(x.union(old or ())) for x, old in zip(items, had["items"], strict=True)], pa.list_(pa.string()))
+        return pa.RecordBatch.from_pydict(columns)
+
+    for part in (p for batch in batches for p in parts(batch, text)):
         begin = 0
-        for k, value in enumerate(batch[text].tolist()):
+        for k, value in enumerate(part[text].to_pylist()):
             texts.append(array("i", map(seen.__getitem__, fold_words(value))))
             size += len(texts[-1]) + 1
             if size >= SHARD_WORDS:
-                parts.append(batch.iloc[begin : k + 1])
+                held.append(part.slice(begin, k + 1 - begin))
                 yield flush()
-                begin, size, parts, texts = k + 1, 0, [], []
+                begin, size, held, texts = k + 1, 0, [], []
                 seen.clear()
-        if begin < len(batch):
-            parts.append(batch.iloc[begin:])
-    if parts:
+        if begin < len(part):
+            held.append(part.slice(begin))
+    if held:
         yield flush()
 
 
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str | None]]]:
+    """The benchmark in blocks of bounded length; one empty block if it has no items."""
+    block, size, any_block = [], 0, False
+    for item, text in benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").toLocalIterator():
+        block.append((item, text))
+        size += len(text or "") + 100
+        if size >= BLOCK_CHARS:
+            yield block
+            block, size, any_block = [], 0, True
+    if block or not any_block:
+        yield block
+
+
 def find_benchmark_phrases(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, cut_text: bool = False, text: str = "text"
 ) -> DataFrame:
@@ -163,21 +178,21 @@ def find_benchmark_phrases(
     """
     found = {"n_words", "spans", "items"}
     out = docs.drop(*found)
-    rows = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").toLocalIterator()
-    block, later = [tuple(r) for r in islice(rows, BLOCK_ITEMS)], False
-    while block or not later:
-        following = [tuple(r) for r in islice(rows, BLOCK_ITEMS)]
+    blocks = _blocks(benchmark)
+    block = next(blocks)
+    while block is not None:
+        following = next(blocks, None)
+        last = following is None
         phrases = Phrases(block, window)
-        keep = [c for c in out.columns if c not in found and (c != text or cut_text or following)]
-        fields = ", ".join(f"`{c}` {out.schema[c].dataType.simpleString()}" for c in keep)
+        kept = [f for f in out.schema if f.name not in found and (f.name != text or cut_text or not last)]
 
-        def scan(batches, phrases=phrases, keep=keep, cut=cut_text and not following):
+        def scan(batches, phrases=phrases, keep=[f.name for f in kept], cut=cut_text and last):
             return _scan(batches, phrases, keep, text, cut)
 
-        out = out.mapInPandas(scan, f"{fields}, {RESULT}" if fields else RESULT)
-        block, later = following, True
-        if block:
+        out = out.mapInArrow(scan, StructType([*kept, *StructType.fromDDL(RESULT)]))
+        if not last:
             out = staged(out, "decontamination")
+        block = following
     return out
 
 
@@ -186,9 +201,9 @@ def remove_benchmark_phrases(docs: DataFrame, benchmark: DataFrame, window: int
 
     Documents without a phrase are passed on unchanged.
     """
-    found = find_benchmark_phrases(docs, benchmark, window, cut_text=True)
-    left = found.where((F.size("spans") == 0) | F.col("text").rlike(_WORD.pattern))
-    return left.select(*docs.columns)
+    rows, restore = set_apart(docs, "text")
+    found = find_benchmark_phrases(rows, benchmark, window, cut_text=True)
+    return restore(found.where((F.size("spans") == 0) | F.col("text").rlike(_WORD.pattern)))
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,15 +18,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.llm.common import staged, table
+from pagemill.llm.common import add_columns, staged, table
 
 DIMENSIONS = 4096
 CENTROIDS = 4
 SAMPLE_PER_LANGUAGE = 300
-MAX_LANGUAGES = 500
 UNKNOWN = "und"
 #: Texts in other scripts or random letters stay above this distance; even one-word texts of a learned language below it.
 MAX_DISTANCE = 0.95
@@ -144,18 +144,13 @@ def fit_languages(
 ) -> LanguageModel:
     """Fit on ``labelled`` (``text``, ``lang``); rows without a label or without letters are ignored.
 
-    At most ``MAX_LANGUAGES`` languages with the most rows are learned.
+    Every language is learned; the model takes about 64 KB for each.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
     # copies are drawn together and learned once, so the share to draw depends on the number of different texts
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("count"), F.approx_count_distinct("text").alias("texts"))
-    sizes = sizes.orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    if not sizes:
-        return LanguageModel([UNKNOWN], np.zeros((1, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32), {})
-    share = F.element_at(
-        F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], sample_per_language / max(r["texts"], 1))]), F.col("lang")
-    )
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30) < share)
+    sizes = labelled.groupBy(F.col("lang").alias("_lang")).agg(F.approx_count_distinct("text").alias("_texts"))
+    share = F.lit(sample_per_language) / F.greatest("_texts", F.lit(1))
+    drawn = labelled.join(sizes, F.col("lang") == F.col("_lang")).where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30) < share)
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -169,7 +164,7 @@ def fit_languages(
     rows = texts.mapInPandas(vectors, "lang string, v binary")
     rows = sorted((r["lang"], bytes(r["v"])) for r in rows.where("v is not null").collect())
     if not rows:
-        return fit_languages(labelled.limit(0))
+        return LanguageModel([UNKNOWN], np.zeros((1, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32), {})
     counts = np.vstack([np.frombuffer(v, "<u4") for _, v in rows])
     idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     unit = _unit(np.log1p(counts).astype(np.float32) * idf)
@@ -191,28 +186,22 @@ def predict_language(
     A text is rejected below the cosine that its length and language ask for, and beyond ``max_distance`` in any case.
     A NULL text, or one without a letter, is ``und`` with score 0 and rejected.
     """
-    docs = docs.drop("lang_pred", "score", "rejected")
-    keep = [c for c in docs.columns if keep_text or c != text]
-    fields = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for k in range(0, len(batch), 512):
-                part = batch.iloc[k : k + 512]
-                counts = [trigram_counts(t) for t in part[text]]
-                known = np.array([c is not None for c in counts])
-                lang, cosine = np.full(len(part), UNKNOWN, object), np.zeros(len(part))
-                least = np.full(len(part), 1 - max_distance)
-                if known.any():
-                    rows = np.vstack([c for c in counts if c is not None])
-                    best, cosine[known] = model.score(rows)
-                    least[known] = np.maximum(least[known], model.least(rows, best))
-                    lang[known] = [model.languages[b] for b in best]
-                yield part[keep].assign(
-                    lang_pred=lang, score=cosine, rejected=~known | (cosine < least)
-                )
-
-    return docs.mapInPandas(score, f"{fields}lang_pred string, score double, rejected boolean")
+    def score(part: pa.RecordBatch) -> list[np.ndarray]:
+        lang, cosine = np.full(len(part), UNKNOWN, object), np.zeros(len(part))
+        rejected = np.ones(len(part), bool)
+        for k in range(0, len(part), 512):
+            counts = [trigram_counts(t) for t in part[text].slice(k, 512).to_pylist()]
+            known = k + np.flatnonzero([c is not None for c in counts])
+            if len(known):
+                rows = np.vstack([c for c in counts if c is not None])
+                best, cosine[known] = model.score(rows)
+                lang[known] = [model.languages[b] for b in best]
+                rejected[known] = cosine[known] < np.maximum(1 - max_distance, model.least(rows, best))
+        return [lang, cosine, rejected]
+
+    made = "lang_pred string, score double, rejected boolean"
+    return add_columns(docs, made, score, drop=() if keep_text else (text,), text=text)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -8,7 +8,8 @@ the share by which similar sets may differ) have a token in common. The join the
 2. Take texts with equal sets together, and give each distinct set its prefix under the first order.
 3. Within each prefix token, pair every set with one leader, the set with the fewest rarer tokens. A large group of
    near copies is held together by these pairs, whose number is linear.
-4. Pair the remaining sets that share a prefix token but are not connected yet.
+4. Pair the remaining sets that share a prefix token but are not connected yet. The smaller set of a pair must have the
+   token in an even shorter prefix, so pages that share only a template after their own text are not paired.
 5. Candidates must also share prefix tokens under the other orders; the survivors' shingles are compared exactly.
 
 No candidate is left out: a pair that is not compared is already connected. Sizes and positions of the shared token
@@ -22,12 +23,12 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.llm.common import may_contain, staged, table
+from pagemill.llm.common import add_columns, may_contain, parts, set_apart, staged, table
 from pagemill.llm.components import connected_components
 
 SHINGLE, PERCENT = 5, 80
@@ -35,7 +36,8 @@ SHINGLE, PERCENT = 5, 80
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 #: At most so many of the most frequent shingles are known to every task (12 bytes each).
 FREQUENT = 1 << 18
-TALLY_TOKENS = 4_000_000
+#: Shingles that a worker holds while it counts them, 8 bytes each and twice that for sorting.
+TALLY_TOKENS = 2_000_000
 
 
 def shingles(text: str | None, n: int) -> np.ndarray:
@@ -85,23 +87,27 @@ def token_orders(docs: DataFrame, n: int, percent: int) -> TokenOrders:
     A task adds up its own texts first and reports the shingles that it has met more than once.
     """
 
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[np.ndarray] = []
-
-        def report() -> pd.DataFrame:
-            tokens, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pd.DataFrame({"token": tokens.view(np.int64), "n": counts})[counts > 1]
-
-        for batch in batches:
-            for text in batch["text"]:
+    def report(held: list[np.ndarray]) -> pa.RecordBatch:
+        tokens = np.concatenate(held)
+        held.clear()
+        tokens.sort()
+        starts = np.flatnonzero(np.concatenate(([True], tokens[1:] != tokens[:-1])))
+        counts = np.diff(starts, append=len(tokens))
+        return pa.RecordBatch.from_arrays([pa.array(x[counts > 1]) for x in (tokens[starts].view(np.int64), counts)], ["token", "n"])
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for part in (p for batch in batches for p in parts(batch)):
+            for text in part["text"].to_pylist():
                 held.append(shingles(text, n))
-                if len(held) % 256 == 0 and sum(map(len, held)) > TALLY_TOKENS:
-                    yield report()
-                    held = []
-        if held:
-            yield report()
-
-    counts = docs.select("text").mapInPandas(tally, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+                size += len(held[-1])
+                if size > TALLY_TOKENS:
+                    yield report(held)
+                    size = 0
+        if size:
+            yield report(held)
+
+    counts = docs.select("text").mapInArrow(tally, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     counts = staged(counts.withColumn("class", F.floor(F.log2("n") * 4)), "shingle_counts")
     least, room = None, FREQUENT
     for r in counts.groupBy("class").count().orderBy(F.desc("class")).collect():  # at most 256 classes
@@ -118,19 +124,12 @@ def token_orders(docs: DataFrame, n: int, percent: int) -> TokenOrders:
 def _sets(docs: DataFrame, orders: TokenOrders, n: int) -> DataFrame:
     """Size, fingerprint and first prefix of every text's set."""
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingles(t, n) for t in batch["text"]]
-            prints = [xxhash.xxh3_128(s.tobytes()).digest() for s in sets]
-            prefixes = [orders.prefix(s, 0).view(np.int64) if len(s) else s.view(np.int64) for s in sets]
-            yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "known": batch["known"], "n": [len(s) for s in sets], "print": prints, "prefix": prefixes}
-            )
+    def describe(part: pa.RecordBatch) -> list[list]:
+        sets = [shingles(t, n) for t in part["text"].to_pylist()]
+        prefixes = [orders.prefix(s, 0).view(np.int64) if len(s) else s.view(np.int64) for s in sets]
+        return [[len(s) for s in sets], [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], prefixes]
 
-    # pandas would turn the ids of a batch with a NULL into floats
-    filled = docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("known"), "text")
-    found = filled.mapInPandas(describe, "doc_id long, known boolean, n long, print binary, prefix array<long>")
-    return found.withColumn("doc_id", F.when(F.col("known"), F.col("doc_id"))).drop("known")
+    return add_columns(docs.select("doc_id", "text"), "n long, print binary, prefix array<long>", describe, drop=("text",))
 
 
 def _possible(percent: int) -> Column:
@@ -148,7 +147,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, orders: TokenOrders, n: int) ->
     texts = staged(texts.groupBy("doc_id").agg(F.min("text").alias("text")), "near_copy_texts")
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @lru_cache(maxsize=512)
         def of(text: str) -> tuple[np.ndarray, list[np.ndarray]]:
             found = shingles(text, n)
@@ -161,11 +160,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, orders: TokenOrders, n: int) ->
             common = len(np.intersect1d(a, b, assume_unique=True))
             return 100 * common >= orders.percent * (len(a) + len(b) - common)
 
-        for batch in batches:
-            keep = [similar(x, y) for x, y in zip(batch["text_a"], batch["text_b"], strict=True)]
-            yield batch.loc[keep, ["a", "b"]]
+        for part in (p for batch in batches for p in parts(batch, "text_a")):
+            keep = list(map(similar, part["text_a"].to_pylist(), part["text_b"].to_pylist()))
+            yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(compare, "a long, b long")
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def near_copy_groups(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -197,9 +196,13 @@ def near_copy_groups(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
         labelled.select("token", "x", F.coalesce("component", "x.doc_id").alias("group")), "near_copy_groups"
     )
     open_tokens = labelled.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    left = labelled.join(open_tokens.select("token"), "token")
-    right = left.select("token", F.col("x").alias("y"), F.col("group").alias("other"))
-    rest = left.join(right, "token").where((F.col("group") < F.col("other")) & _possible(percent)).select(*pair).distinct()
+    larger = staged(labelled.join(open_tokens.select("token"), "token"), "near_copy_open")
+    # the smaller set of a pair must have the token early enough for the smallest pair that it can be in
+    early = (F.col("x.n") - F.col("x.pos")) * (100 + percent) >= F.col("x.n") * (2 * percent)
+    smaller = larger.where(early).select("token", F.col("x").alias("y"), F.col("group").alias("other"))
+    ordered = F.struct("x.n", "x.doc_id") > F.struct("y.n", "y.doc_id")
+    rest = larger.join(smaller, "token").where((F.col("group") != F.col("other")) & ordered & _possible(percent))
+    rest = rest.select(*pair).distinct()
     found = connected_components(links.union(_verified(rest, docs, orders, n)))
 
     named = classes.select("print", F.col("doc_id").alias("first")).join(found, F.col("first") == F.col("node"), "left")
@@ -212,15 +215,16 @@ def near_copy_groups(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
 def drop_near_copies(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest id.
 
-    A repeated id stays once. Texts without words, and rows without an id, all stay.
+    Of rows that repeat an id and a text, one stays. Texts without words, and rows without an id, all stay.
     """
-    groups = near_copy_groups(docs, n, percent).where("doc_id IS NOT NULL")
-    groups = staged(groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.min("component_id").alias("first")), "near_copies")
-    doubtful = groups.where("rows > 1 OR doc_id != first").select(F.col("doc_id").alias("_id"), (F.col("doc_id") != F.col("first")).alias("_copy"))
-    marked = may_contain(docs, doubtful.select("_id"), "doc_id")
+    rows, restore = set_apart(docs, "doc_id", "text")
+    groups = near_copy_groups(rows, n, percent).where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id"))
+    groups = staged(groups.agg(F.count(F.lit(1)).alias("rows"), F.min("component_id").alias("first")), "near_copies")
+    doubtful = groups.where("rows > 1 OR _id != first").select("_id", (F.col("_id") != F.col("first")).alias("_copy"))
+    marked = may_contain(rows, doubtful.select("_id"), "doc_id")
     asked = marked.where("_maybe").join(doubtful, F.col("doc_id") == F.col("_id"), "left").where("_copy IS NULL OR NOT _copy")
-    once = asked.where("_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(asked.where("_id IS NULL"))
-    return marked.where("NOT _maybe").select(*docs.columns).union(once.select(*docs.columns))
+    once = asked.where("_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).unionByName(asked.where("_id IS NULL"))
+    return restore(marked.where("NOT _maybe").select(*rows.columns).union(once.select(*rows.columns)))
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

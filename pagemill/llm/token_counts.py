@@ -12,12 +12,12 @@ makes a new tree from the old leaves, still without encoding them.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pagemill.llm.common import add_columns
 from pagemill.llm.word_encoder import WordEncoder, pieces
 
 LEAF_PIECES = 64
@@ -117,10 +117,6 @@ def _default_tokenizer(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _fields(docs: DataFrame, names: list[str]) -> str:
-    return "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in names)
-
-
 _TREE = "n_tokens long, tree_chars array<int>, tree_tokens array<int>"
 
 
@@ -131,19 +127,13 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     Existing columns with the names of the three results are replaced.
     """
     tokenizer = _default_tokenizer(tokenizer)
-    docs = docs.drop("n_tokens", "tree_chars", "tree_tokens")
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(part: pa.RecordBatch) -> list[list]:
         encoder = WordEncoder.shared(tokenizer)
-        for batch in batches:
-            trees = [TokenTree.of_leaves(encode_leaves(encoder, t or "")) for t in batch["text"]]
-            yield batch.assign(
-                n_tokens=[t.n_tokens for t in trees],
-                tree_chars=[t.chars for t in trees],
-                tree_tokens=[t.tokens for t in trees],
-            )
+        trees = [TokenTree.of_leaves(encode_leaves(encoder, t or "")) for t in part["text"].to_pylist()]
+        return [[t.n_tokens for t in trees], [t.chars for t in trees], [t.tokens for t in trees]]
 
-    return docs.mapInPandas(count, _fields(docs, docs.columns) + _TREE)
+    return add_columns(docs, _TREE, count)
 
 
 def recount_edited(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -154,30 +144,18 @@ def recount_edited(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     had to be encoded) instead of ``edits``, and all other columns.
     """
     tokenizer = _default_tokenizer(tokenizer)
-    keep = [c for c in docs.columns if c not in ("edits", "encoded_chars", "n_tokens", "tree_chars", "tree_tokens")]
 
-    def recount(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def recount(part: pa.RecordBatch) -> list[list]:
         encoder = WordEncoder.shared(tokenizer)
-        for batch in batches:
-            texts, trees, encoded = [], [], []
-            for text, chars, tokens, edits in zip(
-                batch["text"], batch["tree_chars"], batch["tree_tokens"], batch["edits"], strict=True
-            ):
-                tree, done = TokenTree(np.array(chars, np.int64), np.array(tokens, np.int64)), 0
-                for e in edits if edits is not None else ():
-                    text, tree, n = apply_edit(
-                        encoder, text or "", tree, e["start"] or 0, e["removed"] or 0, e["inserted"] or ""
-                    )
-                    done += n
-                texts.append(text)
-                trees.append(tree)
-                encoded.append(done)
-            yield batch[keep].assign(
-                text=texts,
-                encoded_chars=encoded,
-                n_tokens=[t.n_tokens for t in trees],
-                tree_chars=[t.chars for t in trees],
-                tree_tokens=[t.tokens for t in trees],
-            )
-
-    return docs.mapInPandas(recount, f"{_fields(docs, keep)}encoded_chars long, {_TREE}")
+        texts, trees, encoded = [], [], []
+        for text, chars, tokens, edits in zip(*(part[c].to_pylist() for c in ("text", "tree_chars", "tree_tokens", "edits")), strict=True):
+            tree, done = TokenTree(np.array(chars, np.int64), np.array(tokens, np.int64)), 0
+            for e in edits or ():
+                text, tree, n = apply_edit(encoder, text or "", tree, e["start"] or 0, e["removed"] or 0, e["inserted"] or "")
+                done += n
+            texts.append(text)
+            trees.append(tree)
+            encoded.append(done)
+        return [texts, encoded, [t.n_tokens for t in trees], [t.chars for t in trees], [t.tokens for t in trees]]
+
+    return add_columns(docs, f"text string, encoded_chars long, {_TREE}", recount, drop=("edits",))
