@@ -1,13 +1,15 @@
 """From raw documents to training shards: five stages, each written as a table before the next one starts.
 
 ``run(spark, folder)`` applies them to the table ``documents`` of ``folder`` and returns the last stage's rows.
+All columns of the documents are kept, whatever their names.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pagemill.llm.common import staged, table
+from pagemill.llm.common import discard, set_apart, staged, table
 from pagemill.llm.decontaminate import remove_benchmark_phrases
 from pagemill.llm.language import fit_languages, predict_language
 from pagemill.llm.mixing import mix_sources
@@ -21,7 +23,8 @@ MAX_REPEATS = 1.5
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and texts far from every labelled language."""
-    return predict_language(docs, fit_languages(docs)).where("NOT rejected").select(*docs.columns)
+    rows, restore = set_apart(docs, "text", "lang")
+    return restore(predict_language(rows, fit_languages(rows)).where("NOT rejected"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,12 +39,20 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of small sources, so that large ones weigh less."""
-    return mix_sources(docs, max_repeats=MAX_REPEATS).select(*docs.columns)
+    rows, restore = set_apart(docs, "text", "source")
+    return restore(mix_sources(rows, max_repeats=MAX_REPEATS))
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every row its shard; shards hold nearly the same number of bytes."""
-    return ring_shards(docs, SHARDS).select(*docs.columns, "shard")
+    """Give every row its ``shard``; shards hold nearly the same number of bytes.
+
+    If the documents have such a column, the new one is called ``shard_2``, or the next number that is free.
+    """
+    taken, name, k = {c.lower() for c in docs.columns}, "shard", 2
+    while name in taken:
+        name, k = f"shard_{k}", k + 1
+    rows, restore = set_apart(docs, "doc_id", "text")
+    return restore(ring_shards(rows, SHARDS), F.col("shard").alias(name))
 
 
 STAGES = [
@@ -56,6 +67,8 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the stored documents."""
     docs = table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, folder), f"corpus_{name}")
+    for k, (name, stage) in enumerate(STAGES):
+        before, docs = docs, staged(stage(spark, docs, folder), f"corpus_{name}")
+        if k:
+            discard(before)
     return docs
