@@ -12,8 +12,9 @@ from pagemill.operators import queue as q
 from pagemill.operators.trends import comment_growth, daily_trends
 from pagemill.operators.crawl import topic_collection, topic_comment_collection
 from pagemill.plans.common import AS_OF, tables
-from pagemill.session import run_dir
+from pagemill.session import run_dir, table_dir
 from pagemill.sources.snapshots import publish
+from pagemill.sources.store import TableStore
 
 UPSERT_COLUMNS = [
     "seq_no", "ready_seq_no", "topic_id", "news_url", "external_url", "news_title", "news_desc",
@@ -28,11 +29,15 @@ CONFORM_COLUMNS = [
 ]
 
 
-def topic_master_conform(spark: SparkSession, base: str) -> DataFrame:
-    """Recreate the content table from a partial projection, with declared defaults, and write it."""
-    partial = tables(spark, base).topic_master.select("seq_no", "topic_id", "news_url", "news_title")
-    conformed = publish(merge.conform(partial), f"{run_dir(spark, 'topic_master_conform')}/topic_master")
-    return conformed.select(*CONFORM_COLUMNS)
+def topic_master_conform(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Recreate the content table from a partial projection, with declared defaults.
+
+    The result replaces the table ``topic_master`` of the store in ``folder``.
+    """
+    conformed = merge.conform(tables(spark, base).topic_master.select("seq_no", "topic_id", "news_url", "news_title"))
+    store = TableStore(spark, folder or table_dir(spark, "content"))
+    store.commit(replace={"topic_master": conformed})
+    return store.read("topic_master", conformed.schema).select(*CONFORM_COLUMNS)
 
 
 def topic_master_upsert(spark: SparkSession, base: str, now: dt.datetime = AS_OF) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagemill.operators import reports
-from pagemill.session import run_dir
+from pagemill.session import run_dir, table_dir
 from pagemill.sources.snapshots import publish
+from pagemill.sources.store import TableStore
 from pagemill.sources.tables import read_table
 
 LINE = "2호선"  # the line of the yearly-total report ("Line 2")
@@ -17,10 +18,12 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "ride_csv")
 
 
-def ridership_load(spark: SparkSession, base: str) -> DataFrame:
-    """Load the CSV lines into the typed rides table (replacing it) and return the stored rows."""
+def ridership_load(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Load the CSV lines into the typed table ``rides`` of the store in ``folder``, replacing its rows, and return them."""
     rides = reports.rides_from_lines(_lines(spark, base))
-    return publish(rides, f"{run_dir(spark, 'ridership_load')}/rides")
+    store = TableStore(spark, folder or table_dir(spark, "ridership"))
+    store.commit(replace={"rides": rides})
+    return store.read("rides", rides.schema)
 
 
 def ride_month_parse(spark: SparkSession, base: str) -> DataFrame:

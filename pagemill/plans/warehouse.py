@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.operators import warehouse as wh
+from pagemill.operators.nearby import count_neighbours
 from pagemill.plans.common import tables
-from pagemill.session import run_dir
+from pagemill.session import run_dir, table_dir
 from pagemill.sources.snapshots import publish
+from pagemill.sources.store import TableStore
 
 ODS_COLUMNS = ["line_id", "field_count", *[f"col{i}" for i in range(1, wh.N_FIELDS + 1)]]
 FACT_MAP_COLUMNS = ["line_id", "field_count", *wh.FACT_MAPPING, *wh.COORDINATES]
 BUSIEST_N = 10
+NEAR_METRES = 1000.0
 
 
 def _ods(spark: SparkSession, base: str) -> DataFrame:
@@ -89,25 +92,40 @@ def province_distribution(spark: SparkSession, base: str) -> DataFrame:
     return wh.province_distribution(_fact(spark, base))
 
 
+def store_area_competition(spark: SparkSession, base: str) -> DataFrame:
+    """Neighbours, competitors and the nearest competitor within one kilometre of every store with a valid place."""
+    stores = _fact(spark, base).select(
+        "smb_id", "cate3_cd", F.col("lon").cast("double").alias("lon"), F.col("lat").cast("double").alias("lat"),
+        F.when(~wh.is_blank(F.col("cate3_cd")), F.col("cate3_cd")).alias("kind"),
+    )
+    stores = stores.where("lon != 0 AND lat != 0 AND abs(lon) <= 180 AND abs(lat) <= 90")
+    near = count_neighbours(stores, NEAR_METRES).withColumnsRenamed({"lon": "_lon", "lat": "_lat", "kind": "_kind"})
+    same = (F.col("lon") == F.col("_lon")) & (F.col("lat") == F.col("_lat")) & F.col("kind").eqNullSafe(F.col("_kind"))
+    return stores.join(near, same).select("smb_id", "cate3_cd", "neighbours", "competitors", "nearest_m")
+
+
 def layer_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """Row counts of the raw, fact and mart layers."""
     return wh.layer_row_counts(_ods(spark, base), _fact(spark, base), _mart(spark, base))
 
 
-def store_warehouse_build(spark: SparkSession, base: str) -> DataFrame:
+def store_warehouse_build(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Raw CSV to raw layer, fact layer (with quarantine) and mart, with quality metrics and layer counts.
 
-    Every layer is written once and the next layer reads the written copy, so
-    each input line is parsed once and re-running replaces nothing in place.
+    The layers are tables of the store in ``folder``. Each is written once and the next one reads the written copy;
+    the mart and its reports replace the last run's when everything before them is in place.
     """
-    out = run_dir(spark, "store_warehouse_build")
-    ods = publish(_ods(spark, base), f"{out}/ods")
-    checked = publish(wh.validate(wh.ods_to_fact(wh.fill_blank_defaults(ods))), f"{out}/checked")
-    publish(checked.where(~F.col("valid")), f"{out}/quarantine")
-    fact = publish(wh.dedupe_first_seen(checked.where(F.col("valid"))), f"{out}/fact")
-    mart = publish(wh.top_category(wh.category_counts(fact)), f"{out}/mart")
-    publish(wh.quality_metrics(fact), f"{out}/quality_metrics")
-    publish(wh.layer_row_counts(ods, fact, mart), f"{out}/layer_row_counts")
+    store = TableStore(spark, folder or table_dir(spark, "store_warehouse"))
+
+    def replaced(**layers: DataFrame) -> list[DataFrame]:
+        store.commit(replace=layers)
+        return [store.read(name, rows.schema) for name, rows in layers.items()]
+
+    (ods,) = replaced(ods=_ods(spark, base))
+    (checked,) = replaced(checked=wh.validate(wh.ods_to_fact(wh.fill_blank_defaults(ods))))
+    fact, _ = replaced(fact=wh.dedupe_first_seen(checked.where(F.col("valid"))), quarantine=checked.where(~F.col("valid")))
+    (mart,) = replaced(mart=wh.top_category(wh.category_counts(fact)))
+    replaced(quality_metrics=wh.quality_metrics(fact), layer_row_counts=wh.layer_row_counts(ods, fact, mart))
     return mart
 
 

@@ -39,7 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     When the setting is absent, checkpoints and written tables go below the warehouse folder
-    (``spark.sql.warehouse.dir``), which the executors share as well.
+    (``spark.sql.warehouse.dir``). A cluster must set one of the two to a folder that all executors share: Spark's own default
+    for the warehouse is a local folder.
     """
     conf = spark.sparkContext.getConf()
     path = spark.conf.get(CHECKPOINT_KEY, None) or conf.get(CHECKPOINT_KEY, None)
@@ -60,3 +61,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if base.startswith("file:"):
         base = "/" + base.removeprefix("file:").lstrip("/")
     return f"{base}/pagemill/{job}/{uuid.uuid4().hex}"
+
+
+def table_dir(spark: SparkSession, job: str) -> str:
+    """Where ``job`` keeps the tables that its next run replaces or goes on from, if the caller names no folder."""
+    return f"{run_dir(spark, 'tables').rpartition('/')[0]}/{job}"

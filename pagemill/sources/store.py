@@ -12,7 +12,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,10 +33,18 @@ def remove_written(spark: SparkSession, path: str) -> None:
 
 
 class TableStore:
-    """The tables of one folder, as of the last commit."""
+    """The tables of one folder, as of the last commit.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    ``partitioned`` names the partition columns of tables, and ``merged`` a function for tables whose appended rows are
+    brought together (added up, say, or only the newest kept) when many folders are written anew as one.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, partitioned: Mapping[str, list[str]] | None = None,
+        merged: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+    ) -> None:
         self.spark, self.folder = spark, folder.rstrip("/")
+        self.partitioned, self.merged = partitioned or {}, merged or {}
         self.written: set[str] = set()
         self.retired: list[str] = []
         self.refresh()
@@ -64,8 +73,16 @@ class TableStore:
 
     def read(self, table: str, schema) -> DataFrame:
         """The current rows of ``table``; none if it was never written."""
-        folders = [f"{self.folder}/{f}" for f in self.tables.get(table, [])]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        if table not in self.tables:
+            return self.spark.createDataFrame([], schema)
+        return self._rows(table, self.tables[table], schema)
+
+    def _rows(self, table: str, folders: list[str], schema) -> DataFrame:
+        reader, paths = self.spark.read.schema(schema), [f"{self.folder}/{f}" for f in folders]
+        if table not in self.partitioned:
+            return reader.parquet(*paths)
+        rows = reduce(DataFrame.union, [reader.parquet(p) for p in paths])  # each folder has its own partitions
+        return rows.select(*self.spark.createDataFrame([], schema).columns)
 
     def commit(
         self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None, **notes
@@ -82,8 +99,8 @@ class TableStore:
             tables[name] = [*tables.get(name, []), self._write(name, rows)]
             if len(tables[name]) > MOST_FOLDERS:
                 gone += tables[name]
-                whole = self.spark.read.schema(rows.schema).parquet(*[f"{self.folder}/{f}" for f in tables[name]])
-                tables[name] = [self._write(name, whole)]
+                whole = self._rows(name, tables[name], rows.schema)
+                tables[name] = [self._write(name, self.merged[name](whole) if name in self.merged else whole)]
         notes = self.notes | notes
         files, place = _file_system(self.spark, f"{self.folder}/commits/{self.number + 1:010d}.json")
         stream = files.create(place, False)
@@ -98,6 +115,6 @@ class TableStore:
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"tables/{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{folder}")
+        rows.write.partitionBy(*self.partitioned.get(name, [])).parquet(f"{self.folder}/{folder}")
         self.written.add(folder)
         return folder

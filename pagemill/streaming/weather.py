@@ -10,13 +10,14 @@ of every minute, files must arrive in the order of their requests.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.operators import weather as w
 from pagemill.sources.snapshots import publish
-from pagemill.streaming import ledger
+from pagemill.sources.store import TableStore, remove_written
 
 OUTPUT_SCHEMA = "station long, ts timestamp_ntz, ta double, hm int, ws double, rn double, payload_id long"
 SERIES = "series"
@@ -33,18 +34,19 @@ def first_per_minute(obs: DataFrame) -> DataFrame:
 def start(payload_stream: DataFrame, out_root: str, checkpoint: str, lateness: dt.timedelta, available_now: bool = True):
     """Start the stream; returns the ``StreamingQuery``. New rows land under ``out_root`` (see ``emitted``)."""
     spark = payload_stream.sparkSession
+    store = TableStore(spark, out_root)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in ledger.committed(spark, out_root):
+        if batch_id <= store.notes.get("batch", -1):  # replayed after a stop
             return
-        attempt = ledger.new_attempt(out_root, batch_id)
-        arrived = publish(first_per_minute(w.on_time(w.observations(batch), lateness)), f"{attempt}/arrived")
+        work = f"{out_root}/arrived/{uuid.uuid4().hex}"
+        arrived = publish(first_per_minute(w.on_time(w.observations(batch), lateness)), work)
         span = arrived.agg(F.min("ts").alias("low"), F.max("ts").alias("high")).first()
-        known = emitted(spark, out_root).where(F.col("ts").between(F.lit(span.low), F.lit(span.high)))
+        known = store.read(SERIES, OUTPUT_SCHEMA).where(F.col("ts").between(F.lit(span.low), F.lit(span.high)))
         known = known.select(F.col("station").alias("_station"), F.col("ts").alias("_ts"))
         same = (F.col("ts") == F.col("_ts")) & F.col("station").eqNullSafe(F.col("_station"))
-        arrived.join(known, same, "left_anti").write.parquet(f"{attempt}/{SERIES}")
-        ledger.commit(spark, attempt, batch_id)
+        store.commit(append={SERIES: arrived.join(known, same, "left_anti")}, batch=batch_id)
+        remove_written(spark, work)
 
     writer = payload_stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -53,4 +55,4 @@ def start(payload_stream: DataFrame, out_root: str, checkpoint: str, lateness: d
 
 def emitted(spark: SparkSession, out_root: str) -> DataFrame:
     """Every row of the series written so far."""
-    return ledger.read_all(spark, out_root, SERIES, OUTPUT_SCHEMA)
+    return TableStore(spark, out_root).read(SERIES, OUTPUT_SCHEMA)
