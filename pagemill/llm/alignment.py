@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,9 +27,10 @@ from pagemill.llm.common import parts, staged, table
 from pagemill.llm.word_encoder import WordEncoder, pieces
 
 SPACE = "▁"
-CACHE_WORDS = 500_000
+#: Words that a worker remembers with their ids of both kinds, about 200 bytes each.
+CACHE_WORDS = 200_000
 #: Bytes of text that are aligned at a time.
-TEXT_BYTES = 1 << 20
+TEXT_BYTES = 1 << 19
 
 LINKS = "doc_id long, n_a long, n_b long, groups string, a array<int>, b array<int>"
 
@@ -55,7 +57,8 @@ class TokenizerPair:
     _shared: dict[tuple[str, str], TokenizerPair] = {}
 
     def __init__(self, path_a: str, path_b: str) -> None:
-        self.encoder, self.model = WordEncoder.shared(path_a, plain=True), SentencePieceProcessor(model_file=path_b)
+        # words are remembered here, with both encodings
+        self.encoder, self.model = WordEncoder(path_a, plain=True, cache=0), SentencePieceProcessor(model_file=path_b)
         letters, known = byte_letters(), self.encoder.tokenizer.get_vocab()
         a = [b""] * (max(known.values()) + 1)
         for token, k in known.items():
@@ -75,24 +78,54 @@ class TokenizerPair:
             cls._shared[path_a, path_b] = cls(path_a, path_b)
         return cls._shared[path_a, path_b]
 
-    def encode(self, text: str) -> tuple[bytes, bytes]:
-        """The ids of A and of B for a text that isn't empty, as 32-bit integers."""
-        cut = pieces(text)
-        a = b"".join(self.encoder.encode_pieces(cut, spaced=True))
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        """Each text cut where both tokenizers always begin a new token."""
         if not self.by_word:
-            return a, np.array(self.model.encode(text), "<i4").tobytes()
-        new = [w for w in dict.fromkeys(cut) if w not in self.words]
-        if new:
-            if len(self.words) > CACHE_WORDS:
-                self.words, new = {}, list(dict.fromkeys(cut))
-            found = self.model.encode(new, num_threads=1)
-            self.words.update((w, np.array(ids, "<i4").tobytes()) for w, ids in zip(new, found, strict=True))
-        return a, b"".join(map(self.words.__getitem__, cut))
-
-
-def _lists(ids: list[bytes]) -> pa.ListArray:
-    offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            return pa.array([[t] if t else [] for t in texts.to_pylist()], pa.list_(pa.string()))
+        cut = pc.split_pattern(texts, " ")
+        flat = cut.flatten()
+        whole = pc.and_(pc.equal(pc.utf8_trim_whitespace(flat), flat), pc.greater(pc.binary_length(flat), 0))
+        odd = pc.unique(pc.list_parent_indices(cut).filter(pc.invert(whole))).to_pylist()
+        if not odd:
+            return cut
+        again = pa.array([pieces(t) if t else [] for t in texts.take(pa.array(odd)).to_pylist()], pa.list_(pa.string()))
+        place = np.arange(len(texts))
+        place[odd] = len(texts) + np.arange(len(odd))
+        return pa.concat_arrays([cut, again]).take(pa.array(place))
+
+    def encode(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+        """The ids of A and of B for some texts. Each distinct word is looked up, or encoded, once."""
+        words = self._words(texts)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self.words) > CACHE_WORDS:
+            self.words = {w: self.words[w] for w in distinct if w in self.words}
+        if new := [w for w in distinct if w not in self.words]:
+            both = zip(new, self.encoder.encode_pieces(new, spaced=True), self.model.encode(new, num_threads=1), strict=True)
+            self.words.update((w, array("i", (len(a) // 4,)).tobytes() + a + array("i", b).tobytes()) for w, a, b in both)
+        found = [self.words[w] for w in distinct]
+
+        # each word has the number of its A ids, these ids, then its B ids
+        numbers = np.frombuffer(b"".join(found), "<i4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        n_a = numbers[starts].astype(np.int64)
+        within = np.arange(len(numbers)) - np.repeat(starts, sizes)
+        of_b = within > np.repeat(n_a, sizes)
+
+        def joined(ids: np.ndarray, n: np.ndarray) -> pa.ListArray:
+            per_word = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(n))).astype(np.int32)), pa.array(ids))
+            per_word = per_word.take(coded.indices)
+            return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.flatten())
+
+        return joined(numbers[~of_b & (within > 0)], n_a), joined(numbers[of_b], sizes - 1 - n_a)
+
+
+def _only(tokens: pa.ListArray, kept: pa.Array) -> pa.ListArray:
+    """The same lists, but empty where ``kept`` is false."""
+    flat = pc.list_flatten(tokens).filter(kept.take(pc.list_parent_indices(tokens)))
+    sizes = np.where(kept.to_numpy(zero_copy_only=False), pc.list_value_length(tokens).to_numpy(), 0)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), flat)
 
 
 def _joined_bytes(tokens: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
@@ -117,14 +150,14 @@ def _group_names(tokens: pa.ListArray, vocabulary: Vocabulary, last: np.ndarray)
     return pc.binary_join(pa.ListArray.from_arrays(offsets, vocabulary.names.take(pc.list_flatten(tokens))), ",")
 
 
-def align(pair: TokenizerPair, texts: list[str | None], digest: bool) -> list[pa.Array]:
+def align(pair: TokenizerPair, texts: pa.Array, digest: bool) -> list[pa.Array]:
     """The columns of ``LINKS`` after the id for some texts."""
-    ids = [pair.encode(t) if t else (b"", b"") for t in texts]
-    a, b = _lists([x for x, _ in ids]), _lists([x for _, x in ids])
-    wanted = pa.array([b" " + t.encode("utf-8", "replace") if t else None for t in texts], pa.binary())
+    texts = pc.fill_null(texts, "")
+    a, b = pair.encode(texts)
+    wanted = pc.binary_join_element_wise(pa.scalar(""), texts, " ").cast(pa.binary())
     same = pc.and_(pc.equal(_joined_bytes(a, pair.a), wanted), pc.equal(_joined_bytes(b, pair.b), wanted))
-    same = pc.fill_null(same, False)
-    a, b = (_lists([x if ok else b"" for x, ok in zip(part, same.to_pylist(), strict=True)]) for part in zip(*ids, strict=True))
+    if not pc.all(same).as_py():
+        a, b = _only(a, same), _only(b, same)
 
     ends = _ends(b, pair.b).rename_columns(["doc", "end", "at_b"])
     common = _ends(a, pair.a).join(ends, ["doc", "end"], join_type="inner", use_threads=False).sort_by("at")
@@ -151,7 +184,7 @@ def link_tokens(docs: DataFrame, path_a: str, path_b: str, digest: bool = False)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = TokenizerPair.shared(path_a, path_b)
         for part in (p for batch in batches for p in parts(batch, size=TEXT_BYTES)):
-            found = align(pair, part["text"].to_pylist(), digest)
+            found = align(pair, part["text"], digest)
             yield pa.RecordBatch.from_arrays([part["doc_id"], *found], ["doc_id", "n_a", "n_b", "groups", "a", "b"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, LINKS)

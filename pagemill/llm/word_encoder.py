@@ -31,15 +31,17 @@ def pieces(text: str) -> list[str]:
 class WordEncoder:
     """Token ids of texts, as the tokenizer gives them without special tokens.
 
-    With ``plain``, the names of special tokens inside a text are ordinary text.
+    With ``plain``, the names of special tokens inside a text are ordinary text. ``cache`` bounds the pieces that are
+    remembered.
     """
 
-    _shared: dict[tuple[str, bool], WordEncoder] = {}
+    _shared: dict[str, WordEncoder] = {}
 
-    def __init__(self, path: str, plain: bool = False) -> None:
+    def __init__(self, path: str, plain: bool = False, cache: int = CACHE_PIECES) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain
+        self.cache = cache
         vocabulary = self.tokenizer.get_vocab()
         #: Whether a token begins with a space, which byte-level vocabularies write as this letter.
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -48,11 +50,11 @@ class WordEncoder:
         self.older: dict[str | tuple[str], bytes] = {}
 
     @classmethod
-    def shared(cls, path: str, plain: bool = False) -> WordEncoder:
+    def shared(cls, path: str) -> WordEncoder:
         """One encoder for each worker process, which serves many tasks."""
-        if (path, plain) not in cls._shared:
-            cls._shared[path, plain] = cls(path, plain)
-        return cls._shared[path, plain]
+        if path not in cls._shared:
+            cls._shared[path] = cls(path)
+        return cls._shared[path]
 
     def encode_pieces(self, cut: list[str], spaced: bool = False) -> list[bytes]:
         """Ids of each piece as 32-bit integers. The first piece has no space in front unless ``spaced`` is set."""
@@ -60,7 +62,7 @@ class WordEncoder:
         found = list(map(self.ids.get, keys))
         if None not in found:
             return found
-        if len(self.ids) > CACHE_PIECES:  # pieces that still occur come back from the older generation
+        if len(self.ids) > self.cache:  # pieces that still occur come back from the older generation
             self.ids, self.older = {}, self.ids
         new, joined = [], []
         for k in dict.fromkeys(k for k in keys if k not in self.ids):
