@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.llm.common import parts, staged, table
+from pagemill.llm.common import discard, parts, staged, table
 
 WINDOW = 20
 GRAM = 8
@@ -183,13 +183,19 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> Data
     source 2**63 - 1.
     """
     found = staged(_find_runs(docs, window, gram), "repeat_runs")
+    # most anchors occur once; written down, the others can be joined by splitting those that very many texts share
+    shared = staged(found.groupBy("anchor").count().where("count > 1").select("anchor"), "repeat_anchors")
+    known = staged(found.join(shared, "anchor"), "repeat_known_runs")
+    discard(found, shared)
     several = (F.min("words") != F.max("words")).alias("open")
-    anchors = _first_places(found, "anchor", more=(several,))
+    anchors = staged(_first_places(known, "anchor", more=(several,)), "repeat_anchors")
     later = F.struct("doc", "begin") > F.col("first")
-    matches = staged(found.join(anchors, "anchor").where(F.col("open") | later), "repeat_matches")
+    matches = staged(known.join(anchors, "anchor").where(F.col("open") | later), "repeat_matches")
+    discard(known, anchors)
 
     windows = staged(_find_windows(matches.where("open"), docs, window), "repeat_windows")
-    singles = windows.join(_first_places(windows, "anchor", "words"), ["anchor", "words"]).where(later)
+    first = staged(_first_places(windows, "anchor", "words"), "repeat_first_windows")
+    singles = windows.join(first, ["anchor", "words"]).where(later)
     match = lambda n: F.struct(
         "begin", (F.col("begin") + n + F.lit(window - 1)).alias("end"), F.col("first.doc").alias("source"),
         F.col("first.begin").alias("source_begin"),
