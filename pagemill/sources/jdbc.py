@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagemill.session import run_dir
+from pagemill.sources.snapshots import publish
+
 
 def read_table(
     spark: SparkSession,
@@ -43,6 +46,7 @@ def append_new_rows(
 ) -> DataFrame:
     """Append the rows whose ``key`` the table does not hold yet; returns the rows appended."""
     existing = read_table(rows.sparkSession, url, table, properties, key, partitions).select(F.col(key))
-    fresh = rows.join(existing, key, "left_anti")
+    # written down first: after the append, the comparison would find no new rows
+    fresh = publish(rows.join(existing, key, "left_anti"), f"{run_dir(rows.sparkSession, 'jdbc_append')}/rows")
     fresh.write.jdbc(url, table, mode="append", properties=dict(properties or {}))
     return fresh
