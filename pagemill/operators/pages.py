@@ -1,17 +1,16 @@
 """Extraction jobs over stored pages.
 
-Each job parses the pages it needs once, in ``mapInPandas`` (see
-``pagemill.operators.html``), and finishes with native expressions.
-Re-delivered copies of a page share its ``fetch_id`` and are identical, so
-they are removed after extraction: only the small extracted rows are
-shuffled, never the raw HTML.
+Python only turns a page into arrays of elements and text nodes (``page_nodes``); selection, fallbacks and text are column
+expressions over these arrays, so the pages themselves are never shuffled. Re-delivered copies of a page share its
+``fetch_id`` and are identical; they are removed after extraction, when only small rows are left.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pagemill.functions.scalars import (
     comment_count_parse,
@@ -22,7 +21,18 @@ from pagemill.functions.scalars import (
     topic_id_extract,
     url_absolutize,
 )
-from pagemill.operators.html import extract as ex
+from pagemill.operators.html.nodes import page_nodes
+from pagemill.operators.html.select import (
+    compact_text,
+    elements,
+    first,
+    let,
+    parent,
+    select,
+    spaced_text,
+    strings,
+    trimmed_text,
+)
 from pagemill.profiles import (
     COMMENT_FEED_SECTION,
     LATEST_SECTIONS,
@@ -35,11 +45,23 @@ from pagemill.profiles import (
     TopicSite,
 )
 
-S, I = T.StringType(), T.IntegerType()
+NEWS_LIST = "#main_content > div.list_body.newsflash_body > ul.type06_headline"
+TOPIC_LIST = "article > div"
+LOAD_MORE_ITEMS = "body > main > article div > div"
+FALLBACK_ANCHORS = 20  # topic anchors looked at on a latest-topic page without title blocks
+
+
+def _rows(nodes: DataFrame, keep: list[str], found: Column, **fields: Callable[[Column], Column]) -> DataFrame:
+    """One row per element of ``found``: its place among them and the given fields."""
 
+    def row(element: Column, pos: Column) -> Column:
+        return F.struct(pos.alias("pos"), *[value(element).alias(name) for name, value in fields.items()])
 
-def _f(name: str, dtype: T.DataType = S) -> T.StructField:
-    return T.StructField(name, dtype, True)
+    return nodes.select(*keep, F.inline(F.transform(found, row)))
+
+
+def _href(element: Column) -> Column:
+    return element["attrs"]["href"]
 
 
 def _once(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -57,9 +79,9 @@ def html_select(
     ``value`` is the element's trimmed text, or attribute ``attr`` (NULL when
     the element lacks it). With ``first`` only the first match is kept.
     """
-    out = ex.run_extractor(
-        pages, ex.select_elements, [_f("pos", I), _f("value")], [key], {"selector": selector, "attr": attr, "first": first}
-    )
+    found = F.slice(select(selector), 1, 1) if first else select(selector)
+    value = (lambda el: el["attrs"][attr]) if attr else trimmed_text
+    out = _rows(page_nodes(pages, key), [key], found, value=value)
     return _once(out, [key, "pos"])
 
 
@@ -71,7 +93,8 @@ def html_text(pages: DataFrame, selector: str, mode: str = "trimmed", key: str =
     """
     if mode not in ("compact", "trimmed"):
         raise ValueError(f"unknown text mode {mode!r}")
-    out = ex.run_extractor(pages, ex.first_text, [_f("text")], [key], {"selector": selector, "mode": mode})
+    text = {"compact": compact_text, "trimmed": trimmed_text}[mode]
+    out = page_nodes(pages, key).select(key, text(F.get(select(selector), F.lit(0))).alias("text"))
     return _once(out, [key])
 
 
@@ -81,8 +104,14 @@ def page_outline(pages: DataFrame, key: str = "page_id") -> DataFrame:
     A quick health view of crawled pages: an empty title or headline, or a
     page with no links or no text, usually means a broken or blocked fetch.
     """
-    fields = [_f("title"), _f("h1"), _f("links", I), _f("text_chars", I)]
-    out = ex.run_extractor(pages, ex.page_outline, fields, [key, "url"])
+    out = page_nodes(pages, key, "url").select(
+        key,
+        "url",
+        trimmed_text(first("title")).alias("title"),
+        trimmed_text(first("h1")).alias("h1"),
+        F.array_size(select("a[href]")).alias("links"),
+        F.length(trimmed_text(F.coalesce(first("body"), F.get("nodes", F.lit(0))))).alias("text_chars"),
+    )
     return _once(out, [key])
 
 
@@ -91,7 +120,7 @@ def page_outline(pages: DataFrame, key: str = "page_id") -> DataFrame:
 
 def html_anchor_select(list_pages: DataFrame) -> DataFrame:
     """Every anchor with an ``href`` of every page, in document order: fetch_id, pos, href, text."""
-    out = ex.run_extractor(list_pages, ex.anchors, [_f("pos", I), _f("href"), _f("text")], ["fetch_id"])
+    out = _rows(page_nodes(list_pages, "fetch_id"), ["fetch_id"], select("a[href]"), href=_href, text=trimmed_text)
     return _once(out, ["fetch_id", "pos"])
 
 
@@ -99,7 +128,8 @@ def news_list_links(list_pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     """Article links of news list pages: fetch_id, section, page, pos, url (plus ``keep`` columns)."""
     pages = list_pages.where(F.col("section").startswith(NEWS_SECTION_PREFIX))
     cols = ["fetch_id", "section", "page", *keep]
-    out = ex.run_extractor(pages, ex.news_list_links, [_f("pos", I), _f("url")], cols)
+    items = let(first(NEWS_LIST), lambda box: F.filter(select("li", box), lambda li: li["parent"] == box["pos"]))
+    out = _rows(page_nodes(pages, *cols), cols, items, url=lambda li: _href(first("a", li))).where("url IS NOT NULL")
     return _once(out, ["fetch_id", "pos"]).select("fetch_id", "section", "page", "pos", "url", *keep)
 
 
@@ -107,20 +137,34 @@ def topic_list_rows(list_pages: DataFrame, site: TopicSite = TOPICS, keep: tuple
     """Topic URLs with their comment counts: fetch_id, section, page, pos, url, comment_cnt."""
     pages = list_pages.where(F.col("section").isin(*TOPIC_LIST_SECTIONS))
     cols = ["fetch_id", "section", "page", *keep]
-    out = ex.run_extractor(
-        pages, ex.topic_list_rows, [_f("pos", I), _f("url"), _f("count_label")], cols, {"base": site.base}
-    )
+    out = _rows(
+        page_nodes(pages, *cols), cols, select("div.topic_row", first(TOPIC_LIST)),
+        url=lambda row: F.concat(F.lit(f"{site.base}/"), _href(first("div.topicdesc > a", row))),
+        count_label=lambda row: trimmed_text(first("div.topicinfo > a.u", row)),
+    ).where("url IS NOT NULL AND count_label IS NOT NULL")
     return _once(out, ["fetch_id", "pos"]).select(
         "fetch_id", "section", "page", "pos", "url", comment_count_parse("count_label").alias("comment_cnt"), *keep
     )
 
 
+def _topic_link(item: Column) -> Column:
+    """The first link to a topic (not to its comments) that ``item`` is or contains."""
+    href = lambda el: F.when(el["tag"] == "a", _href(el))
+    links = F.filter(elements(item, itself=True), lambda el: href(el).contains("topic?id=") & ~href(el).contains("go=comments"))
+    return F.get(links, F.lit(0))
+
+
 def latest_topic_links(list_pages: DataFrame, site: TopicSite = TOPICS, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Topic link per item of latest-topic pages: fetch_id, pos, url, link_text."""
+    """Topic link per item of latest-topic pages: fetch_id, pos, url, link_text.
+
+    Items are the parents of ``div.topictitle``; on a page without any, the parents of the first topic anchors.
+    """
     pages = list_pages.where(F.col("section").isin(*LATEST_SECTIONS))
-    out = ex.run_extractor(
-        pages, ex.latest_topic_links, [_f("pos", I), _f("href"), _f("link_text")], ["fetch_id", *keep]
-    )
+    anchors = F.slice(select("a[href^='topic?id=']"), 1, FALLBACK_ANCHORS)
+    marks = let(select("div.topictitle"), lambda titles: F.when(F.size(titles) > 0, titles).otherwise(anchors))
+    links = F.transform(marks, lambda mark: _topic_link(parent(mark)))
+    cols = ["fetch_id", *keep]
+    out = _rows(page_nodes(pages, *cols), cols, links, href=_href, link_text=trimmed_text)
     url = url_absolutize(F.col("href"), site.base, "list")
     return (
         _once(out, ["fetch_id", "pos"])
@@ -134,9 +178,9 @@ def load_more_topic_links(
 ) -> DataFrame:
     """Topic links of the items after the first ``n_seen`` on load-more pages: fetch_id, pos, url."""
     pages = list_pages.where(F.col("section") == LOAD_MORE_SECTION)
-    out = ex.run_extractor(
-        pages, ex.load_more_topic_links, [_f("pos", I), _f("href")], ["fetch_id", *keep], {"n_seen": n_seen}
-    )
+    items = F.filter(select(LOAD_MORE_ITEMS), lambda el: F.size(select("div.topictitle", el)) > 0)
+    cols = ["fetch_id", *keep]
+    out = _rows(page_nodes(pages, *cols), cols, items, href=lambda item: _href(_topic_link(item))).where(F.col("pos") >= n_seen)
     url = url_absolutize(F.col("href"), site.base, "list")
     return (
         _once(out, ["fetch_id", "pos"])
@@ -152,8 +196,18 @@ def comment_feed_links(list_pages: DataFrame, site: TopicSite = TOPICS, keep: tu
     (the comment's order among the page's output comments).
     """
     pages = list_pages.where(F.col("section") == COMMENT_FEED_SECTION)
-    fields = [_f("pos", I), _f("cid"), _f("href"), _f("comment_time"), _f("comment_text")]
-    out = ex.run_extractor(pages, ex.comment_feed_links, fields, ["fetch_id", *keep])
+
+    def comment(el: Column) -> Column:
+        return let(select("a", first("div.commentinfo", el)), lambda links: F.struct(
+            el["attrs"]["id"].alias("cid"),
+            _href(F.get(F.filter(links, lambda a: _href(a).contains("/topic?id=")), F.lit(0))).alias("href"),
+            trimmed_text(F.get(links, F.lit(1))).alias("comment_time"),
+            trimmed_text(first("div.comment", el)).alias("comment_text"),
+        ))
+
+    linked = F.filter(F.transform(select("[id^=cid]"), comment), lambda c: c["href"].isNotNull())
+    fields = {name: lambda c, name=name: c[name] for name in ("cid", "href", "comment_time", "comment_text")}
+    out = _rows(page_nodes(pages, "fetch_id", *keep), ["fetch_id", *keep], linked, **fields)
     return _once(out, ["fetch_id", "pos"]).select(
         "fetch_id",
         "cid",
@@ -166,9 +220,15 @@ def comment_feed_links(list_pages: DataFrame, site: TopicSite = TOPICS, keep: tu
 
 
 def next_page_link(list_pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The load-more target of each topic list page: fetch_id, section, page, next_href."""
+    """The load-more target of each topic list page: fetch_id, section, page, next_href.
+
+    The first rule that finds an anchor decides, even if that anchor has no ``href``.
+    """
     pages = list_pages.where(F.col("section").isin(*TOPIC_LIST_SECTIONS))
-    out = ex.run_extractor(pages, ex.next_page_link, [_f("next_href")], ["fetch_id", "section", "page", *keep])
+    cols = ["fetch_id", "section", "page", *keep]
+    labelled = F.filter(select("a"), lambda a: F.array_join(strings(a), "").contains("토픽 더"))  # "more topics"
+    link = F.coalesce(first("div.next.commentTD > a"), first(".next a"), F.get(labelled, F.lit(0)), first("a[href*='page=']"))
+    out = page_nodes(pages, *cols).select(*cols, _href(link).alias("next_href"))
     return _once(out, ["fetch_id"]).select("fetch_id", "section", "page", "next_href", *keep)
 
 
@@ -192,7 +252,13 @@ def news_pages(item_fetches: DataFrame, site: NewsSite = NEWS) -> DataFrame:
 
 def news_article_fields(pages: DataFrame) -> DataFrame:
     """fetch_id, url, title, pub_date, body of already filtered article pages (copies removed)."""
-    out = ex.run_extractor(pages, ex.news_article, [_f("title"), _f("date_text"), _f("body")], ["fetch_id", "url"])
+    out = page_nodes(pages, "fetch_id", "url").select(
+        "fetch_id",
+        "url",
+        trimmed_text(first("#title_area > span")).alias("title"),
+        trimmed_text(first("div.media_end_head_info_datestamp > div > span")).alias("date_text"),
+        trimmed_text(first("#dic_area")).alias("body"),
+    )
     return _once(out, ["fetch_id"]).select(
         "fetch_id", "url", "title", pub_date_normalize("date_text").alias("pub_date"), "body"
     )
@@ -219,9 +285,26 @@ def news_article_gate(item_fetches: DataFrame, site: NewsSite = NEWS) -> DataFra
     return gated.select("fetch_id", "url", "status", "reason")
 
 
+def _detail_columns() -> list[Column]:
+    return [
+        trimmed_text(first("div.topictitle.link > a > h1")).alias("title"),
+        trimmed_text(first("#topic_contents")).alias("body"),
+        _href(first("div.topictitle.link > a")).alias("title_link"),
+    ]
+
+
+def _comment_rows() -> Column:
+    return select("div.comment_row", first("#comment_thread"))
+
+
+def _comment_text(row: Column) -> Column:
+    """The text of a comment; NULL for one without a text span, such as a deleted one."""
+    return trimmed_text(first("div.commentTD > span", row))
+
+
 def topic_detail_fields(pages: DataFrame) -> DataFrame:
     """Gated title, body and title link of already filtered topic pages (copies removed)."""
-    out = ex.run_extractor(pages, ex.topic_detail, [_f("title"), _f("body"), _f("title_link")], ["fetch_id", "url"])
+    out = page_nodes(pages, "fetch_id", "url").select("fetch_id", "url", *_detail_columns())
     gated = required_field_gate(_once(out, ["fetch_id"]), ["title", "body"])
     return gated.select("fetch_id", "url", "title", "body", "title_link", "status", "reason")
 
@@ -233,73 +316,85 @@ def topic_detail_extract(item_fetches: DataFrame) -> DataFrame:
 
 def topic_comments_extract(item_fetches: DataFrame) -> DataFrame:
     """One row per comment of each topic page's thread, in order: fetch_id, pos, text."""
-    out = ex.run_extractor(topic_pages(item_fetches), ex.topic_comments, [_f("pos", I), _f("text")], ["fetch_id"])
+    nodes = page_nodes(topic_pages(item_fetches), "fetch_id")
+    out = _rows(nodes, ["fetch_id"], _comment_rows(), text=_comment_text).where("text IS NOT NULL")
     return _once(out, ["fetch_id", "pos"])
 
 
-def digest(texts: Column) -> Column:
+def _digest() -> Column:
     """``'- ' || text || '\\n'`` per comment, concatenated in thread order; ``''`` for none."""
-    return F.array_join(F.transform(texts, lambda t: F.concat(F.lit("- "), t, F.lit("\n"))), "")
+    lines = F.transform(_comment_rows(), lambda row: F.concat(F.lit("- "), _comment_text(row), F.lit("\n")))
+    return F.coalesce(F.array_join(lines, ""), F.lit("")).alias("comments")
 
 
 def comment_digest(item_fetches: DataFrame) -> DataFrame:
-    """Each topic page's comment thread flattened into one text block: fetch_id, comments.
+    """Each topic page's comment thread flattened into one text block: fetch_id, comments."""
+    return _once(page_nodes(topic_pages(item_fetches), "fetch_id").select("fetch_id", _digest()), ["fetch_id"])
 
-    The thread is extracted as an ordered array per page, so no per-page
-    grouping shuffle is needed to restore comment order.
-    """
-    fields = [_f("comment_pos", T.ArrayType(I)), _f("comment_text", T.ArrayType(S))]
-    out = ex.run_extractor(topic_pages(item_fetches), ex.topic_comment_arrays, fields, ["fetch_id"])
-    return _once(out, ["fetch_id"]).select("fetch_id", digest(F.col("comment_text")).alias("comments"))
+
+def _title(site: TopicSite) -> Column:
+    """The first title that isn't empty: headline of the title link, the link itself, any headline, the page's title."""
+    page_title = F.replace(compact_text(first("title")), F.lit(site.title_suffix), F.lit(""))
+    found = [*(compact_text(first(s)) for s in ("#tr1 > h1", "#tr1", "h1")), page_title]
+    topic = F.concat(F.lit("Topic "), F.coalesce(topic_id_extract("url"), F.lit("")))
+    return F.coalesce(*[F.nullif(text, F.lit("")) for text in found], topic)
+
+
+def _external_columns() -> list[Column]:
+    """Link and domain label of the first title block: its first anchor that doesn't lead to a topic."""
+    box = first("div.topictitle")
+    inner = lambda a: F.coalesce(_href(a).startswith("topic?id=") | _href(a).startswith("/topic?id="), F.lit(False))
+    outside = F.get(F.filter(select("a", box), lambda a: ~inner(a)), F.lit(0))
+    return [
+        F.coalesce(_href(outside), F.lit("")).alias("external_url"),
+        F.coalesce(compact_text(first("span", box)), F.lit("")).alias("domain"),
+    ]
+
+
+def _description() -> Column:
+    text = let(first("div.topicdesc"), lambda box: compact_text(F.coalesce(first("a.c99", box), box)))
+    return F.coalesce(text, F.lit("")).alias("description")
+
+
+def _byline_columns() -> list[Column]:
+    info = first("div.topicinfo")
+    return [
+        F.coalesce(compact_text(info), F.lit("")).alias("topic_info"),
+        F.coalesce(compact_text(first("a[href*='/user?id=']", info)), F.lit("")).alias("author"),
+        relative_age_extract(F.coalesce(spaced_text(info), F.lit(""))).alias("age"),
+        int_or_zero(compact_text(first("div.votenum"))).alias("votes"),
+    ]
 
 
 def topic_title_fallback(item_fetches: DataFrame, site: TopicSite = TOPICS) -> DataFrame:
     """Title through the fallback chain, else ``'Topic ' || topic_id``: fetch_id, topic_id, title."""
-    out = ex.run_extractor(
-        topic_pages(item_fetches), ex.topic_title, [_f("title")], ["fetch_id", "url"], {"suffix": site.title_suffix}
-    )
-    tid = topic_id_extract("url")
-    return _once(out, ["fetch_id"]).select(
-        "fetch_id",
-        tid.alias("topic_id"),
-        F.coalesce(F.col("title"), F.concat(F.lit("Topic "), F.coalesce(tid, F.lit("")))).alias("title"),
-    )
+    nodes = page_nodes(topic_pages(item_fetches), "fetch_id", "url")
+    return _once(nodes.select("fetch_id", topic_id_extract("url").alias("topic_id"), _title(site).alias("title")), ["fetch_id"])
 
 
 def topic_external_link(item_fetches: DataFrame) -> DataFrame:
     """External article link and domain label of each topic page ('' when missing)."""
-    out = ex.run_extractor(topic_pages(item_fetches), ex.topic_external_link, [_f("external_url"), _f("domain")], ["fetch_id"])
-    return _once(out, ["fetch_id"])
+    return _once(page_nodes(topic_pages(item_fetches), "fetch_id").select("fetch_id", *_external_columns()), ["fetch_id"])
 
 
 def topic_description(item_fetches: DataFrame) -> DataFrame:
     """Short description of each topic page ('' when missing)."""
-    out = ex.run_extractor(topic_pages(item_fetches), ex.topic_description, [_f("description")], ["fetch_id"])
-    return _once(out, ["fetch_id"])
-
-
-def byline_columns() -> list[Column]:
-    """Byline columns with the age and vote count parsed natively."""
-    return [
-        "topic_info",
-        "author",
-        relative_age_extract("age_text").alias("age"),
-        int_or_zero("votes_text").alias("votes"),
-    ]
+    return _once(page_nodes(topic_pages(item_fetches), "fetch_id").select("fetch_id", _description()), ["fetch_id"])
 
 
 def topic_byline(item_fetches: DataFrame) -> DataFrame:
     """Byline text, author, relative age and votes of each topic page."""
-    fields = [_f("topic_info"), _f("author"), _f("age_text"), _f("votes_text")]
-    out = ex.run_extractor(topic_pages(item_fetches), ex.topic_byline, fields, ["fetch_id"])
-    return _once(out, ["fetch_id"]).select("fetch_id", *byline_columns())
+    return _once(page_nodes(topic_pages(item_fetches), "fetch_id").select("fetch_id", *_byline_columns()), ["fetch_id"])
 
 
 def topic_info_text_modes(item_fetches: DataFrame) -> DataFrame:
     """The byline block of each topic page in compact and trimmed text modes (NULL when missing)."""
     pages = item_fetches.where(F.col("html").isNotNull() & F.col("url").contains("topic?id="))
-    out = ex.run_extractor(pages, ex.topic_info_modes, [_f("compact"), _f("trimmed")], ["fetch_id", "url"])
-    return _once(out, ["fetch_id"]).select("fetch_id", "url", "compact", "trimmed")
+    info = first("div.topicinfo")
+    out = page_nodes(pages, "fetch_id", "url").select(
+        "fetch_id", "url", compact_text(info).alias("compact"), trimmed_text(info).alias("trimmed")
+    )
+    return _once(out, ["fetch_id"])
 
 
 def topic_content_fields(pages: DataFrame, site: TopicSite = TOPICS) -> DataFrame:
@@ -308,17 +403,17 @@ def topic_content_fields(pages: DataFrame, site: TopicSite = TOPICS) -> DataFram
     Columns: fetch_id, news_title, news_desc, topic_info, author, vote_count,
     news_pub_date, external_url, domain.
     """
-    fields = [_f(n) for n in ("title", "description", "external_url", "domain", "topic_info", "author", "age_text", "votes_text")]
-    out = ex.run_extractor(pages, ex.topic_content, fields, ["fetch_id", "url"], {"suffix": site.title_suffix})
-    tid = topic_id_extract("url")
+    out = page_nodes(pages, "fetch_id", "url").select(
+        "fetch_id", _title(site).alias("title"), _description(), *_byline_columns(), *_external_columns()
+    )
     return _once(out, ["fetch_id"]).select(
         "fetch_id",
-        F.coalesce(F.col("title"), F.concat(F.lit("Topic "), F.coalesce(tid, F.lit("")))).alias("news_title"),
+        F.col("title").alias("news_title"),
         F.col("description").alias("news_desc"),
         "topic_info",
         "author",
-        int_or_zero("votes_text").alias("vote_count"),
-        relative_age_extract("age_text").alias("news_pub_date"),
+        F.col("votes").alias("vote_count"),
+        F.col("age").alias("news_pub_date"),
         "external_url",
         "domain",
     )
@@ -326,13 +421,6 @@ def topic_content_fields(pages: DataFrame, site: TopicSite = TOPICS) -> DataFram
 
 def topic_detail_comment_fields(pages: DataFrame) -> DataFrame:
     """Gated detail fields plus the comment digest of each page, from one parse per page."""
-    fields = [
-        _f("title"), _f("body"), _f("title_link"),
-        _f("comment_pos", T.ArrayType(I)), _f("comment_text", T.ArrayType(S)),
-    ]
-    out = ex.run_extractor(pages, ex.topic_detail_with_comments, fields, ["fetch_id", "url"])
+    out = page_nodes(pages, "fetch_id", "url").select("fetch_id", "url", *_detail_columns(), _digest())
     gated = required_field_gate(_once(out, ["fetch_id"]), ["title", "body"])
-    return gated.select(
-        "fetch_id", "url", "title", "body", "title_link", "status", "reason",
-        digest(F.col("comment_text")).alias("comments"),
-    )
+    return gated.select("fetch_id", "url", "title", "body", "title_link", "status", "reason", "comments")

@@ -70,3 +70,9 @@ SELECT station, ts, ta, hm, ws, rn, payload_id FROM (
   FROM obs WHERE requested_at <= ts + INTERVAL 6 HOUR)
 WHERE r = 1
 """
+
+WEATHER_HOURLY_STREAM_SQL = OBSERVATIONS_SQL + """
+SELECT station, date_trunc('hour', ts) AS hour, count(*) AS minutes, avg(ta) AS ta_mean, min(ta) AS ta_min,
+       max(ta) AS ta_max, avg(hm) AS hm_mean, max(ws) AS ws_max
+FROM series WHERE station IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
+"""

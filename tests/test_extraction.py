@@ -8,9 +8,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagemill.operators import pages
-from pagemill.operators.html.dom import compact_text, parse, spaced_text, trimmed_text
+from pagemill.operators.html.nodes import page_nodes
+from pagemill.operators.html.select import compact_text, first, select, spaced_text, strings, trimmed_text
 from pagemill.schemas import ITEM_FETCHES, LIST_PAGES
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -36,30 +38,53 @@ def collect(df, *order):
     return [r.asDict() for r in df.orderBy(*order).collect()]
 
 
-# ---- the tree helper ----------------------------------------------------------------------------
+# ---- selection and text -------------------------------------------------------------------------
 
 
-def test_tree_repairs_and_text_modes():
-    doc = parse("<div><p> a <b>b</b> </p><p>x<b>y<div>z</div><ul><li>1<li>2</ul><script>s()</script>&amp;&lt;")
-    p = doc.select_one("p")
-    assert compact_text(p) == "ab"
-    assert trimmed_text(p) == "a b"
-    assert [trimmed_text(li) for li in doc.select("ul > li")] == ["1", "2"]
-    assert trimmed_text(doc) == "a b xyz12&<"
-    assert spaced_text(parse("<p> user7 <i>3시간전</i></p>")) == "user7 3시간전"
+def on_page(spark, html, *columns):
+    """Values of column expressions over the nodes of one page."""
+    return tuple(page_nodes(spark.createDataFrame([(html,)], "html string")).select(*columns).first())
 
 
-def test_selectors():
-    doc = parse(
-        '<main><article><div class="a b" id="k"><a href="topic?id=1&amp;x=2">t</a><span>(d)</span></div>'
+def test_tree_repairs_and_text_modes(spark):
+    html = "<div><p> a <b>b</b> </p><p>x<b>y<div>z</div><ul><li>1<li>2</ul><script>s()</script>&amp;&lt;"
+    got = on_page(
+        spark, html, compact_text(first("p")), trimmed_text(first("p")), F.transform(select("ul > li"), trimmed_text),
+        trimmed_text(F.get("nodes", F.lit(0))),
+    )
+    assert got == ("ab", "a b", ["1", "2"], "a b xyz12&<")
+    assert on_page(spark, "<p> user7 <i>3시간전</i></p>", spaced_text(first("p"))) == ("user7 3시간전",)
+    assert on_page(spark, "<p>\x1f\u3000a\xa0b\x85</p>", trimmed_text(first("p"))) == ("a\xa0b",)
+
+
+def test_selectors(spark):
+    html = (
+        '<main><article><div class="a b" id="k"><a href="topic?id=1&amp;x=2" href="y">t</a><span>(d)</span></div>'
         '<div id="cid9"><a href="/u">u</a></div></article></main>'
     )
-    assert doc.select_one("div.b.a#k > a").get("href") == "topic?id=1&x=2"
-    assert doc.select_one("main article span").strings() == ["(d)"]
-    assert [e.get("id") for e in doc.select("div[id^=cid]")] == ["cid9"]
-    assert [e.tag for e in doc.select("a[href*='?id=']")] == ["a"]
-    assert doc.select_one("div.c") is None
-    assert doc.select_one("article > a") is None
+    got = on_page(
+        spark, html, first("div.b.a#k > a")["attrs"]["href"], strings(first("main article span")),
+        F.transform(select("div[id^=cid]"), lambda el: el["attrs"]["id"]),
+        F.transform(select("a[href*='?id=']"), lambda el: el["tag"]), first("div.c"), first("article > a"),
+        F.size(select("main *")), F.size(select("*")), F.size(select("[id=k] a")),
+    )
+    assert got == ("topic?id=1&x=2", ["(d)"], ["cid9"], ["a"], None, None, 6, 7, 1)
+    for selector in ("a:first-child", "a + b", "a, b", "[id$=k]", ""):
+        with pytest.raises(ValueError):
+            select(selector)
+
+
+def test_selectors_agree_with_a_walk_up_the_tree(spark):
+    """``x y > z`` on every path of a small tree, against the definition of the combinators."""
+    html = "<x><y><z>1</z><x><z>2</z><y><i><z>3</z></i><z>4</z></y></x></y></x><y><z>5</z></y><z>6</z>"
+    got = on_page(spark, html, *[F.transform(select(s), trimmed_text) for s in ("x y > z", "x > z", "y z", "y y z", "x x z")])
+    assert got == (["1", "4"], ["2"], ["1", "2", "3", "4", "5"], ["3", "4"], ["2", "3", "4"])
+
+
+def test_very_deep_pages(spark):
+    depth = 3000
+    html = "<div>" * depth + "<a href='x'>end</a>"
+    assert on_page(spark, html, F.size(select("div")), trimmed_text(first("div > a"))) == (depth, "end")
 
 
 # ---- list pages ---------------------------------------------------------------------------------

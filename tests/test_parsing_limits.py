@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pagemill.functions.scalars import int_or_zero, month_parse
 from pagemill.operators import weather
-from pagemill.operators.html.dom import compact_text, parse
+from pagemill.operators.html.nodes import read_page
 from pagemill.operators.reports import rides_from_lines
 from pagemill.sources.csv_lines import split_lines
 
@@ -50,4 +50,4 @@ def test_weather_bodies_are_strict_json_in_local_time(spark, zone):
 
 
 def test_a_comment_separates_text_nodes():
-    assert compact_text(parse("<p>a <!-- x --> b</p>")) == "ab"
+    assert read_page("<p>a <!-- x --> b</p>")[1] == ["a ", " b"]

@@ -9,7 +9,7 @@ import pytest
 
 from pagemill.plans import extraction, queue, ridership, warehouse, weather
 
-PYTHON_OPERATORS = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas")
+PYTHON_OPERATORS = ("MapInPandas", "MapInArrow", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas")
 
 
 def plan_text(df) -> str:
@@ -29,8 +29,9 @@ def test_jobs_without_pages_stay_in_the_jvm(spark, sf001, job):
     assert not any(op in text for op in PYTHON_OPERATORS)
 
 
-def test_page_jobs_parse_in_python(spark, sf001):
-    assert "MapInPandas" in plan_text(extraction.topic_byline(spark, sf001))
+def test_page_jobs_parse_once_in_python(spark, sf001):
+    plan = plan_text(extraction.topic_byline(spark, sf001)).split("\n\n")[0]
+    assert sum(plan.count(op) for op in PYTHON_OPERATORS) == 1
 
 
 def test_filters_reach_the_scan(spark, sf001):
