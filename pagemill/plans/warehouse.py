@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.operators import warehouse as wh
+from pagemill.operators.mart_refresh import compare_marts, mart_store, refresh_mart
 from pagemill.operators.nearby import count_neighbours
 from pagemill.plans.common import tables
 from pagemill.session import run_dir, table_dir
@@ -129,6 +130,20 @@ def store_warehouse_build(spark: SparkSession, base: str, folder: str | None = N
     return mart
 
 
+def mart_delta_refresh(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """What a second delivery of registry lines changes in the mart of top categories.
+
+    The first delivery has the lines with an odd number. The second adds the others and withdraws every tenth line, from
+    the fifth on. Each delivery starts from the tables that the one before it left in ``folder``.
+    """
+    folder = folder or run_dir(spark, "mart_delta_refresh")
+    lines = tables(spark, base).store_csv
+    checked = lambda part: wh.validate(wh.ods_to_fact(wh.fill_blank_defaults(wh.ods_land(part))))
+    old = refresh_mart(mart_store(spark, folder), checked(lines.where("line_no % 2 = 1")), lines.limit(0))
+    new = refresh_mart(mart_store(spark, folder), checked(lines.where("line_no % 2 = 0")), lines.where("line_no % 10 = 5"))
+    return compare_marts(old, new)
+
+
 # DuckDB statements over the stored tables (views named after them) that state
 # what the warehouse jobs return; the tests compare each job with its statement.
 _BLANK = r"(v IS NULL OR regexp_full_match(v, '[\s\p{Z}]*'))"
@@ -223,3 +238,19 @@ SELECT 'ODS' AS layer, count(*) AS records FROM ods
 UNION ALL SELECT 'FACT', count(*) FROM fact
 UNION ALL SELECT 'MART', count(*) FROM mart
 """
+# A store counts with its first line among those delivered so far and not withdrawn.
+MART_DELTA_REFRESH_SQL = STORE_SQL + """
+, delivered AS (
+  SELECT 1 AS delivery, * FROM checked WHERE len(broken) = 0 AND line_no % 2 = 1
+  UNION ALL SELECT 2, * FROM checked WHERE len(broken) = 0 AND line_no % 10 <> 5
+), firsts AS (
+  SELECT delivery, addr3, cate3_nm FROM delivered
+  QUALIFY row_number() OVER (PARTITION BY delivery, smb_id ORDER BY file_name, line_no) = 1
+), tops AS (
+  SELECT delivery, addr3, cate3_nm, count(*) AS store_count FROM firsts GROUP BY delivery, addr3, cate3_nm
+  QUALIFY row_number() OVER (PARTITION BY delivery, addr3 ORDER BY count(*) DESC, cate3_nm) = 1
+)
+SELECT addr3, n.cate3_nm, n.store_count, o.cate3_nm AS old_cate3_nm, o.store_count AS old_store_count,
+       (n.cate3_nm, n.store_count) IS DISTINCT FROM (o.cate3_nm, o.store_count) AS changed
+FROM (FROM tops WHERE delivery = 2) n FULL JOIN (FROM tops WHERE delivery = 1) o USING (addr3)
+"""
