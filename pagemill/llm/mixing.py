@@ -122,10 +122,13 @@ def mix_sources(
 
 
 def document_mixture(spark: SparkSession, folder: str, target_entropy: float = 0.95) -> DataFrame:
-    """Which stored documents a training run of the corpus' size reads, how often and in which order."""
+    """Which stored documents a training run of the corpus' size reads, how often and in which order.
+
+    Languages are the sources here: one of them has most of the text, and the mixture brings their weights closer together.
+    """
     docs = table(spark, folder, "documents")
     tokens = F.coalesce(F.regexp_count("text", F.lit("[^\\t-\\r ]+")), F.lit(0)).alias("n_tokens")
     return mix_sources(
-        docs.select("doc_id", "source", tokens), tokens=F.col("n_tokens"), target_entropy=target_entropy,
+        docs.select("doc_id", "lang", tokens), source="lang", tokens=F.col("n_tokens"), target_entropy=target_entropy,
         budget="corpus",
     )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import tempfile
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -170,6 +172,26 @@ def test_mixture_meets_its_budgets(docs):
     assert abs(max(budget * w / s for w, (s, _) in zip(weights, sizes)) - 3) < 1e-6
 
 
+def test_stored_languages_reach_their_weights(spark, sf001):
+    """Shares of the mixture against natural shares raised to the one exponent that gives the target entropy."""
+    size = Counter()
+    for r in spark.read.parquet(f"{sf001}/documents.parquet").select("lang", "text").collect():
+        size[r.lang] += len(re.findall(r"[^\t-\r ]+", r.text or ""))
+    total = sum(size.values())
+    power = lambda e: {k: n**e / sum(m**e for m in size.values()) for k, n in size.items()}
+    entropy = lambda shares: -sum(w * math.log(w) for w in shares.values()) / math.log(len(size))
+    assert entropy(power(1)) < 0.95
+    exponent = max(e / 1000 for e in range(1000) if entropy(power(e / 1000)) >= 0.95)
+
+    rows = mixing.document_mixture(spark, sf001).collect()
+    mixed = Counter()
+    for r in rows:
+        mixed[r.lang] += r.n_tokens
+    assert sum(mixed.values()) == pytest.approx(total, rel=0.02)
+    assert {k: n / total for k, n in mixed.items()} == pytest.approx(power(exponent), abs=0.02)
+    assert len({(r.doc_id, r.epoch) for r in rows}) == len(rows)
+
+
 def test_sources_of_nearly_one_size_are_used_in_full(spark):
     rows = spark.range(40114).selectExpr("id AS doc_id", "IF(id < 20010, 'a', IF(id < 40014, 'b', 'c')) AS source", "'w' AS text")
     assert mixing.mix_sources(rows, max_repeats=300).select("doc_id").distinct().count() == 40114
@@ -281,6 +303,30 @@ def test_replies_follow_their_quotes(spark):
     assert [got[k].content for k in range(1, 6)] == ["How are you?", "Fine.", "Good!", "Hm", ""]
 
 
+def test_common_answers_stay_in_their_conversation(spark):
+    # made-up mails
+    rows = [
+        (1, "Thanks!"), (2, "Here is\nthe plan."), (3, "> Here is\n> the plan.\n\nThanks!"), (4, "> Thanks!\nWelcome."),
+        (5, "Other\nnews."), (6, "> Other\n> news.\nThanks!"),
+        (7, "> > Here is\n> > the plan.\n> Thanks!\nSure"),  # the words before it tell which "Thanks!" is meant
+        (8, "Any time\n> Thanks!\n> > Other\n> > news."),  # the same, with the quotes below
+        (9, "> Dear all,\n> Thanks!\nHm"),  # a message that isn't there, with a line that several others wrote
+        (10, "> the plan.\n> and more\nYes"),  # one line is found, and only one message wrote it
+    ]
+    mails = spark.createDataFrame(rows, "message_id long, text string").selectExpr("*", "'user' AS role")
+    got = {r.message_id: (r.reply_to, r.conversation_id) for r in quotes.format_chats(mails).collect()}
+    assert got == {1: (None, 1), 2: (None, 2), 3: (2, 2), 4: (3, 2), 5: (None, 5), 6: (5, 5), 7: (3, 2), 8: (6, 5), 9: (None, 9), 10: (2, 2)}
+
+
+def test_repeated_missing_and_extreme_ids(spark):
+    # made-up mails
+    rows = [(-(2**62), "first"), (2**62, "> first\nsecond"), (2**62, "> first\nagain"), (None, "> first\nx"), (None, None)]
+    mails = spark.createDataFrame(rows, "message_id long, text string").selectExpr("*", "'user' AS role")
+    got = sorted((r.content, r.reply_to) for r in quotes.format_chats(mails).collect())
+    assert got == [("", None), ("again", -(2**62)), ("first", None), ("second", -(2**62)), ("x", None)]
+    assert quotes.format_chats(mails.limit(0)).count() == 0
+
+
 def test_long_and_short_threads_end_at_their_first_message(spark):
     # made-up mails: in each thread, every mail quotes the one before it
     lengths = [1, 2, 3, 4, 5, 8, 9, 37]
