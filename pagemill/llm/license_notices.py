@@ -15,7 +15,7 @@ NOTICES = (
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("proprietary", "All rights reserved"),
+    ("proprietary", "Unauthorized copying of this file, via any medium, is strictly prohibited"),
     (
         "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '

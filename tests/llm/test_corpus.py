@@ -284,11 +284,12 @@ def test_long_notices_similar_licenses_and_tags(spark):
     gnu = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published"
     texts = [f"Before. {long} After.", gnu.format("Lesser General"), gnu.format("General"),
              "This work is under a Creative Commons Attribution 4.0 International License.",
+             "(c) 2020 A. Nobody. All rights reserved.",  # a footer, made up, that grants and forbids nothing by itself
              "x\n<!-- SPDX-License-Identifier: Zlib OR (MIT AND 0BSD)-->\n// spdx-license-identifier: EUPL-1.2\n"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = licenses.scan_licenses(docs, notices=(*licenses.NOTICES, ("long", long))).collect()
     assert {(r.doc_id, r.license) for r in found} == {
-        (0, "long"), (1, "LGPL"), (2, "GPL"), (3, "CC-BY-4.0"), (4, "Zlib OR (MIT AND 0BSD)"), (4, "EUPL-1.2")}
+        (0, "long"), (1, "LGPL"), (2, "GPL"), (3, "CC-BY-4.0"), (5, "Zlib OR (MIT AND 0BSD)"), (5, "EUPL-1.2")}
     three_clauses = next(notice for name, notice in licenses.NOTICES if name == "BSD-3-Clause")
     found = licenses.scan_licenses(spark.createDataFrame([(1, three_clauses)], "doc_id long, text string")).collect()
     assert {r.license for r in found} == {"BSD", "BSD-3-Clause"}
