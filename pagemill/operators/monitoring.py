@@ -1,4 +1,4 @@
-"""Watching a crawl: fields that go missing, and the runs that its fetches fall into."""
+"""Watching a crawl: fields that go missing, the runs that its fetches fall into, and how soon listed items are collected."""
 
 from __future__ import annotations
 
@@ -51,3 +51,27 @@ def fetch_runs(fetches: DataFrame, pause: dt.timedelta) -> DataFrame:
         F.min("first").alias("run_start"), F.max("last").alias("run_end"), F.sum("lists").alias("list_fetches"),
         F.sum("items").alias("item_fetches"), F.sum("failed").alias("failed"),
     ).drop("run")
+
+
+def collection_lag(links: DataFrame, collected: DataFrame) -> DataFrame:
+    """Per section and day, what became of the items that were first listed then.
+
+    An item is a ``kind`` and a ``key``. ``links`` has its listings (``section``, ``fetched_at``, ``fetch_id``) and ``collected`` the
+    times at which it was fetched. Of the items ``listed``, some were ``known`` (collected before they were listed),
+    others ``collected`` afterwards, after ``median_hours``, or ``missed``. Both sides shrink to one row per item before they meet,
+    so an item listed on very many pages costs no more than any other.
+    """
+    listing = F.min(F.struct("fetched_at", "fetch_id", "section")).alias("first")
+    listed = links.groupBy("kind", "key").agg(listing).select("kind", "key", "first.section", F.col("first.fetched_at").alias("listed_at"))
+    got = collected.groupBy("kind", "key").agg(F.min("fetched_at").alias("got_at"))
+    wait = F.col("got_at") - F.col("listed_at")
+    part = lambda unit: F.extract(F.lit(unit), wait).cast("double")
+    hours = part("DAY") * 24 + part("HOUR") + part("MINUTE") / 60 + part("SECOND") / 3600
+    later = F.col("got_at") >= F.col("listed_at")
+    return listed.join(got, ["kind", "key"], "left").groupBy("section", F.to_date("listed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("listed"),
+        F.count_if(~later).alias("known"),
+        F.count_if(later).alias("collected"),
+        F.count_if(F.col("got_at").isNull()).alias("missed"),
+        F.median(F.when(later, hours)).alias("median_hours"),
+    ).select("section", "day", "listed", "known", "collected", "missed", "median_hours")

@@ -250,17 +250,18 @@ def news_pages(item_fetches: DataFrame, site: NewsSite = NEWS) -> DataFrame:
     return item_fetches.where(successful(item_fetches) & F.col("url").startswith(site.article_prefix))
 
 
-def news_article_fields(pages: DataFrame) -> DataFrame:
-    """fetch_id, url, title, pub_date, body of already filtered article pages (copies removed)."""
-    out = page_nodes(pages, "fetch_id", "url").select(
+def news_article_fields(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """fetch_id, url, title, pub_date, body of already filtered article pages (copies removed; plus ``keep`` columns)."""
+    out = page_nodes(pages, "fetch_id", "url", *keep).select(
         "fetch_id",
         "url",
+        *keep,
         trimmed_text(first("#title_area > span")).alias("title"),
         trimmed_text(first("div.media_end_head_info_datestamp > div > span")).alias("date_text"),
         trimmed_text(first("#dic_area")).alias("body"),
     )
     return _once(out, ["fetch_id"]).select(
-        "fetch_id", "url", "title", pub_date_normalize("date_text").alias("pub_date"), "body"
+        "fetch_id", "url", "title", pub_date_normalize("date_text").alias("pub_date"), "body", *keep
     )
 
 

@@ -59,8 +59,8 @@ def fill_blank_defaults(df: DataFrame, defaults: dict[str, str] = BLANK_DEFAULTS
     return df.withColumns({c: F.when(is_blank(F.col(c)), F.lit(v)).otherwise(F.col(c)) for c, v in defaults.items()})
 
 
-def ods_to_fact(ods: DataFrame) -> DataFrame:
-    """Rename and type: text columns kept exactly; coordinates trimmed and read as decimal(16,12), else NULL."""
+def ods_to_fact(ods: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename and type: text columns kept exactly; coordinates trimmed and read as decimal(16,12), else NULL (plus ``keep``)."""
     return ods.select(
         "line_id",
         "field_count",
@@ -68,6 +68,7 @@ def ods_to_fact(ods: DataFrame) -> DataFrame:
         *[unicode_trim(F.col(src)).try_cast(COORD_TYPE).alias(name) for name, src in COORDINATES.items()],
         "file_name",
         "line_no",
+        *keep,
     )
 
 
@@ -90,15 +91,18 @@ def validate(fact: DataFrame) -> DataFrame:
     return fact.withColumn("broken", broken_rules(fact)).withColumn("valid", F.size("broken") == 0)
 
 
-def dedupe_first_seen(valid: DataFrame) -> DataFrame:
+def dedupe_first_seen(valid: DataFrame, keep_file: bool = False) -> DataFrame:
     """One row per store id: the record whose line comes first by file name, then line number.
 
+    With ``keep_file`` the rows also name the file of that line.
+
     A ``min`` over a struct led by the line position, so the choice combines
     map-side and a store id with many lines never gathers in one task.
     """
     payload = [c for c in FACT_COLUMNS if c != "smb_id"]
     first = valid.groupBy("smb_id").agg(F.min(F.struct("file_name", "line_no", *payload)).alias("_r"))
-    return first.select(*[F.col("smb_id") if c == "smb_id" else F.col(f"_r.{c}").alias(c) for c in FACT_COLUMNS])
+    columns = [*FACT_COLUMNS, "file_name"] if keep_file else FACT_COLUMNS
+    return first.select(*[F.col("smb_id") if c == "smb_id" else F.col(f"_r.{c}").alias(c) for c in columns])
 
 
 def category_counts(fact: DataFrame, keys: tuple[str, ...] = ("addr3",)) -> DataFrame:

@@ -23,6 +23,7 @@ UPSERT_COLUMNS = [
 REFRESH_COLUMNS = [
     "seq_no", "news_url", "external_url", "news_title", "news_desc", "news_comments", "full_contents", "news_update",
 ]
+BACKFILL_COLUMNS = ["seq_no", "news_url", "news_title", "news_desc", "news_pub_date", "news_update", "outcome"]
 CONFORM_COLUMNS = [
     "seq_no", "ready_seq_no", "topic_id", "news_url", "external_url", "news_title",
     "vote_count", "comment_count", "view_count", "crawl_dt",
@@ -54,6 +55,24 @@ def topic_comment_refresh(spark: SparkSession, base: str, now: dt.datetime = AS_
     return publish(master, f"{run_dir(spark, 'topic_comment_refresh')}/topic_master").select(*REFRESH_COLUMNS)
 
 
+def news_content_backfill(
+    spark: SparkSession, base: str, folder: str | None = None, now: dt.datetime = AS_OF
+) -> DataFrame:
+    """Extract every stored article again from its stored pages, after the extraction rules have changed.
+
+    The content table is replaced in the store in ``folder``; a later call with the same folder goes on from it. Each row
+    returned says whether its article is ``changed`` or the ``same``, or has ``no page``.
+    """
+    t = tables(spark, base)
+    out = folder or run_dir(spark, "news_content_backfill")
+    store = TableStore(spark, out)
+    master = store.read("news_master", t.news_master.schema) if "news_master" in store else t.news_master
+    articles = publish(merge.latest_articles(t.item_fetches), f"{run_dir(spark, 'news_content_backfill')}/articles")
+    renewed = merge.renew_articles(master, articles, now)
+    store.commit(replace={"news_master": renewed.drop("outcome")})
+    return renewed.select(*BACKFILL_COLUMNS)
+
+
 def pending_of(queue: DataFrame, source_type: str | None) -> DataFrame:
     """Pending queue rows, optionally of one source type."""
     rows = q.pending(queue)

@@ -1,4 +1,4 @@
-"""Jobs that watch a crawl over time: drifting page layouts, the runs of its fetches, the versions of its topics."""
+"""Jobs that watch a crawl over time: drifting page layouts, the runs of its fetches, how soon items are collected, topic versions."""
 
 from __future__ import annotations
 
@@ -46,6 +46,27 @@ def crawl_run_sessions(spark: SparkSession, base: str) -> DataFrame:
     return monitoring.fetch_runs(once.select("listing", "f.*"), PAUSE)
 
 
+def crawl_collection_lag(spark: SparkSession, base: str) -> DataFrame:
+    """How many newly listed articles and topics were collected afterwards, how soon, and how many never were.
+
+    An article is known by its URL and a topic by its id, so that all URL variants of a topic are one item.
+    """
+    t = tables(spark, base)
+    item = lambda kind, key: F.struct(F.lit(kind).alias("kind"), key.alias("key"))
+    listing = ["section", "fetched_at", "fetch_id"]
+    topic = item("topic", topic_id_extract("url"))
+    links = pages.news_list_links(t.list_pages, keep=("fetched_at",)).select(*listing, item("news", F.col("url")).alias("item"))
+    for found in (
+        pages.latest_topic_links(t.list_pages, keep=("section", "fetched_at")),
+        pages.topic_list_rows(t.list_pages, keep=("fetched_at",)),
+    ):
+        links = links.unionByName(found.select(*listing, topic.alias("item")))
+    fetched = t.item_fetches.where(pages.successful(t.item_fetches))
+    fetched = fetched.select("fetched_at", F.explode(F.array(item("news", F.col("url")), topic)).alias("item"))
+    with_key = lambda rows: rows.select("*", "item.*").where("key IS NOT NULL")
+    return monitoring.collection_lag(with_key(links), with_key(fetched))
+
+
 def topic_version_history(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Every version of each topic's title and text, with the time it held.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.operators import warehouse as wh
+from pagemill.operators.load_counts import FileCounts
 from pagemill.operators.mart_refresh import compare_marts, mart_store, refresh_mart
 from pagemill.operators.nearby import count_neighbours
 from pagemill.plans.common import tables
@@ -17,6 +18,9 @@ ODS_COLUMNS = ["line_id", "field_count", *[f"col{i}" for i in range(1, wh.N_FIEL
 FACT_MAP_COLUMNS = ["line_id", "field_count", *wh.FACT_MAPPING, *wh.COORDINATES]
 BUSIEST_N = 10
 NEAR_METRES = 1000.0
+LOAD_REPORT = (
+    "file_name string, landed bigint, invalid bigint, repeated bigint, kept bigint, located bigint, located_share double"
+)
 
 
 def _ods(spark: SparkSession, base: str) -> DataFrame:
@@ -27,8 +31,12 @@ def _mapped(spark: SparkSession, base: str) -> DataFrame:
     return wh.ods_to_fact(wh.fill_blank_defaults(_ods(spark, base)))
 
 
+def _fact_of(ods: DataFrame, keep_file: bool = False) -> DataFrame:
+    return wh.dedupe_first_seen(wh.validate(wh.ods_to_fact(wh.fill_blank_defaults(ods))).where(F.col("valid")), keep_file)
+
+
 def _fact(spark: SparkSession, base: str) -> DataFrame:
-    return wh.dedupe_first_seen(wh.validate(_mapped(spark, base)).where(F.col("valid")))
+    return _fact_of(_ods(spark, base))
 
 
 def _mart(spark: SparkSession, base: str) -> DataFrame:
@@ -106,8 +114,37 @@ def store_area_competition(spark: SparkSession, base: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Row counts of the raw, fact and mart layers."""
-    return wh.layer_row_counts(_ods(spark, base), _fact(spark, base), _mart(spark, base))
+    """Row counts of the raw, fact and mart layers; each layer is written once and the next one built from it."""
+    out = run_dir(spark, "layer_row_counts")
+    ods = publish(_ods(spark, base), f"{out}/ods")
+    fact = publish(_fact_of(ods), f"{out}/fact")
+    return wh.layer_row_counts(ods, fact, wh.top_category(wh.category_counts(fact)))
+
+
+def observed_load(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Load the raw and the fact layer, and report for each file what became of its records.
+
+    ``landed`` records are ``invalid``, ``repeated`` (an earlier valid line has the same store id) or ``kept``; ``located``
+    ones are kept and have a coordinate. All are counted while the layers are written. The layers replace
+    those of the last load in the store in ``folder``. A file with only a header has a row of zeros.
+    """
+    store = TableStore(spark, folder or table_dir(spark, "store_load"))
+    lines = tables(spark, base).store_csv
+    files = sorted(r["file_name"] for r in lines.select("file_name").distinct().collect())
+    ods = wh.ods_land(lines)
+    whole = ods.withColumn("raw", F.struct(*ods.columns))
+    checked = wh.validate(wh.ods_to_fact(wh.fill_blank_defaults(whole), keep=("raw",)))
+    raw = FileCounts(checked, files, landed=F.lit(True), invalid=~F.col("valid"))
+    store.commit(replace={"ods": raw.rows.select("raw.*")})
+    located = F.col("lon").isNotNull() & (F.col("lon") != 0)
+    fact = FileCounts(_fact_of(store.read("ods", ods.schema), keep_file=True), files, kept=F.lit(True), located=located)
+    store.commit(replace={"fact": fact.rows.select(*wh.FACT_COLUMNS)})
+
+    def report(file: str) -> tuple:
+        landed, invalid, kept, placed = raw.of("landed", file), raw.of("invalid", file), fact.of("kept", file), fact.of("located", file)
+        return file, landed, invalid, landed - invalid - kept, kept, placed, placed / kept if kept else None
+
+    return spark.createDataFrame([report(f) for f in files], LOAD_REPORT)
 
 
 def store_warehouse_build(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
@@ -238,6 +275,16 @@ SELECT 'ODS' AS layer, count(*) AS records FROM ods
 UNION ALL SELECT 'FACT', count(*) FROM fact
 UNION ALL SELECT 'MART', count(*) FROM mart
 """
+OBSERVED_LOAD_SQL = STORE_SQL + """
+SELECT file_name, coalesce(landed, 0) AS landed, coalesce(invalid, 0) AS invalid,
+       coalesce(landed - invalid, 0) - coalesce(kept, 0) AS repeated, coalesce(kept, 0) AS kept,
+       coalesce(located, 0) AS located, CASE WHEN kept > 0 THEN located / kept END AS located_share
+FROM (SELECT DISTINCT file_name FROM store_csv)
+LEFT JOIN (SELECT file_name, count(*) AS landed, count(*) FILTER (WHERE len(broken) > 0) AS invalid
+           FROM checked GROUP BY file_name) USING (file_name)
+LEFT JOIN (SELECT file_name, count(*) AS kept, count(*) FILTER (WHERE lon <> 0) AS located
+           FROM fact JOIN (SELECT line_id, file_name FROM store_csv) USING (line_id) GROUP BY file_name) USING (file_name)
+"""
 # A store counts with its first line among those delivered so far and not withdrawn.
 MART_DELTA_REFRESH_SQL = STORE_SQL + """
 , delivered AS (
