@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from pagemill.operators import queue as q
-from pagemill.operators.crawl import news_collection
+from pagemill.operators.crawl import deciding_rows, news_collection
 from pagemill.operators.pages import news_article_gate
 from pagemill.plans import queue as queue_plans
 from pagemill.plans.common import AS_OF
@@ -106,6 +106,17 @@ def _topic_id(url):
     return m.group(0) if m else None
 
 
+def test_only_the_ends_of_a_topic_and_rows_without_one_decide(spark):
+    urls = {k: f"https://a.test/topic?id={k % 3 and 7 or k}" for k in range(1, 300)} | {k: "https://a.test/other" for k in (300, 301)}
+    urls[302] = None
+    rows = spark.createDataFrame([(k, u, k + 1000, None) for k, u in urls.items()], "seq_no long, source_url string, fetch_id long, error string")
+    kept = deciding_rows(rows)
+    assert kept.columns == rows.columns
+    assert sorted(r["seq_no"] for r in kept.collect()) == [1, *range(3, 298, 3), 299, 300, 301, 302]
+    assert kept.where("fetch_id != seq_no + 1000").count() == 0
+    assert deciding_rows(rows.limit(0)).count() == 0
+
+
 def test_topic_crawl_batch_matches_upsert_model(spark, sf001):
     from test_queue_ops import _upsert_model
 
