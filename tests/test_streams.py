@@ -6,15 +6,18 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from conftest import duck, duck_rows, normalise
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pagemill.operators import queue as q
 from pagemill.plans import queue as queue_plans
+from pagemill.plans import streams
 from pagemill.plans import weather as weather_plans
 from pagemill.plans.common import AS_OF
 from pagemill.schemas import TABLES
+from pagemill.sources.store import TableStore
 from pagemill.sources.tables import read_table
 from pagemill.streaming import news_links, topic_collect
 from pagemill.streaming import weather as weather_stream
@@ -136,3 +139,27 @@ def test_topic_collect_stream_is_independent_of_batches(spark, sf001):
     assert final(work) == final(single)
     statuses = {r[1] for r in final(work)}
     assert statuses <= {"0", "5", "9"} and "9" in statuses
+
+    def topics(folder):
+        return sorted(str(r.topic_id) for r in topic_collect.final_master(spark, f"{folder}/state", master).select("topic_id").collect())
+
+    assert topics(work) == topics(single)
+    # four batches leave the tables of the start alone and add only what they change
+    store = TableStore(spark, f"{work}/state")
+    assert len(store.tables[topic_collect.QUEUE]) == 1
+    assert store.read(topic_collect.QUEUE_CHANGES, queue.schema).count() == sum(r[1] != "0" for r in final(work))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "part"),
+    [
+        (streams.topic_collect_stream, "item_fetches", "state"),
+    ],
+)
+def test_small_files_share_a_batch(spark, sf0001, tmp_path, job, table, part):
+    for name in os.listdir(sf0001):
+        if name != f"{table}.parquet":
+            os.symlink(f"{sf0001}/{name}", tmp_path / name)
+    read_table(spark, sf0001, table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    job(spark, str(tmp_path), folder=f"{tmp_path}/run")
+    assert TableStore(spark, f"{tmp_path}/run/{part}").notes["batch"] == 0
