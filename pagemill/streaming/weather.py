@@ -43,7 +43,8 @@ def start(payload_stream: DataFrame, out_root: str, checkpoint: str, lateness: d
         arrived = publish(first_per_minute(w.on_time(w.observations(batch), lateness)), work)
         span = arrived.agg(F.min("ts").alias("low"), F.max("ts").alias("high")).first()
         known = store.read(SERIES, OUTPUT_SCHEMA).where(F.col("ts").between(F.lit(span.low), F.lit(span.high)))
-        known = known.select(F.col("station").alias("_station"), F.col("ts").alias("_ts"))
+        # a broadcast would send the written series through the driver with every batch
+        known = known.select(F.col("station").alias("_station"), F.col("ts").alias("_ts")).hint("merge")
         same = (F.col("ts") == F.col("_ts")) & F.col("station").eqNullSafe(F.col("_station"))
         store.commit(append={SERIES: arrived.join(known, same, "left_anti")}, batch=batch_id)
         remove_written(spark, work)

@@ -154,6 +154,7 @@ def test_topic_collect_stream_is_independent_of_batches(spark, sf001):
     ("job", "table", "part"),
     [
         (streams.topic_collect_stream, "item_fetches", "state"),
+        (streams.weather_series_stream, "weather_payloads", "series"),
     ],
 )
 def test_small_files_share_a_batch(spark, sf0001, tmp_path, job, table, part):
