@@ -47,6 +47,7 @@ def start(page_stream: DataFrame, folder: str, checkpoint: str, available_now: b
         arrived = publish(first_arrivals(batch), work)
         asked = [r["part"] for r in arrived.select("part").distinct().collect()]  # at most PARTS
         known = store.read(SEEN, SEEN_SCHEMA).where(F.col("part").isin(asked)).select(F.col("cid").alias("_cid"))
+        known = known.hint("merge")  # a broadcast would send the ids of all comments seen through the driver with every batch
         new = arrived.join(known, F.col("cid").eqNullSafe(F.col("_cid")), "left_anti")
         new = publish(new, f"{work}-new")
         counts = new.groupBy("day", "topic_id").agg(F.count(F.lit(1)).alias("comments"))
