@@ -154,6 +154,7 @@ def test_topic_collect_stream_is_independent_of_batches(spark, sf001):
     ("job", "table", "part"),
     [
         (streams.topic_collect_stream, "item_fetches", "state"),
+        (streams.news_link_stream, "list_pages", "out"),
         (streams.comment_activity_stream, "list_pages", "store"),
         (streams.weather_series_stream, "weather_payloads", "series"),
     ],
