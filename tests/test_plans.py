@@ -8,6 +8,7 @@ import io
 import pytest
 
 from pagemill.plans import extraction, queue, ridership, warehouse, weather
+from pagemill.sources import snapshots
 
 PYTHON_OPERATORS = ("MapInPandas", "MapInArrow", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas")
 
@@ -49,3 +50,22 @@ def test_parsing_jobs_read_only_the_columns_they_use(spark, sf001):
     text = plan_text(extraction.topic_byline(spark, sf001))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema:")]
     assert schemas and all("attempt" not in s and "fetched_at" not in s for s in schemas)
+
+
+def test_draining_moves_no_pages(spark, sf0001, monkeypatch):
+    plans = {}
+
+    def publish(df, path, *args):
+        plans[path.rpartition("/")[2]] = plan_text(df)
+        return snapshots.publish(df, path, *args)
+
+    monkeypatch.setattr(queue, "publish", publish)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        queue.crawl_until_drained(spark, sf0001)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = [part for part in plans["fetch_summary"].split("\n\n") if ") Exchange" in part or ") Sort" in part]
+    moved = [part for part in moved if "Input" in part]
+    assert moved and not any("html#" in part for part in moved)
