@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from pagemill.operators import merge
 from pagemill.operators import queue as q
-from pagemill.operators.crawl import deciding_rows, news_collection
+from pagemill.operators.crawl import deciding_rows, news_collection, topic_comment_collection
 from pagemill.operators.pages import news_article_gate
 from pagemill.plans import queue as queue_plans
 from pagemill.plans.common import AS_OF
@@ -288,3 +289,22 @@ def test_early_stops_match_sequential_passes(spark, sf001):
     )
     expected = sorted((p, pos, ident[0], ident[1], s) for p, pos, ident, s in model)
     assert sorted(tuple(r) for r in qp.stop_at_known_topics(spark, sf001).collect()) == expected
+
+
+def _topic_fetches(spark, t):
+    # made-up topic page
+    page = '<div class="topictitle link"><a href="x"><h1>T</h1></a></div><div id="topic_contents">B</div>'
+    row = {"fetch_id": 1, "url": "https://t/topic?id=7", "attempt": 1, "fetched_at": AS_OF, "html": page}
+    schema = t.item_fetches.schema
+    return spark.createDataFrame([tuple(row.get(f.name) for f in schema)], schema)
+
+
+def test_a_topic_queued_often_carries_its_texts_twice_at_most(spark, sf0001, monkeypatch):
+    t = Tables(spark, sf0001)
+    batch = spark.createDataFrame([(k, "https://t/topic?id=7") for k in range(1, 9)], "seq_no long, source_url string")
+    given = []
+    refresh = merge.comment_refresh
+    monkeypatch.setattr(merge, "comment_refresh", lambda master, rows, *rest: given.append(rows) or refresh(master, rows, *rest))
+    _, outcomes = topic_comment_collection(batch, t.topic_master, _topic_fetches(spark, t), AS_OF)
+    assert [r.new_status for r in outcomes.collect()] == [q.DONE] * 8
+    assert sorted(r.queue_seq for r in given[0].collect()) == [1, 8]
