@@ -192,3 +192,17 @@ def test_left_join_skipping_nulls_keeps_every_left_row(spark):
     other = right.withColumnRenamed("k", "rk")
     got = sorted((tuple(r) for r in left_join_skipping_nulls(left, other, ("k", "rk")).collect()), key=lambda r: r[1])
     assert got == [(1, "a", 1, "x"), (None, "b", None, None), (2, "c", None, None), (None, "d", None, None)]
+
+
+def test_comment_refresh_numbers_new_rows_without_their_texts(spark, monkeypatch):
+    numbered = []
+    monkeypatch.setattr(merge, "number_rows", lambda rows, *args, **named: numbered.append(rows.columns) or number_rows(rows, *args, **named))
+    master = spark.createDataFrame([], TOPIC_MASTER)
+    batch = spark.createDataFrame(
+        [(10, "https://t/1", 100, "T", "B", "L", "- a\n")],
+        "queue_seq long, source_url string, fetch_id long, title string, body string, title_link string, comments string",
+    )
+    html = spark.createDataFrame([(100, "<p>one</p>")], "fetch_id long, html string")
+    (row,) = merge.comment_refresh(master, batch, html, NOW).collect()
+    assert (row.seq_no, row.news_desc, row.full_contents) == (1, "B", "<p>one</p>")
+    assert numbered == [["queue_seq", "news_url"]]
