@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.operators import queue as q
-from pagemill.operators.crawl import audit_counts, news_collection, topic_collection, topic_comment_collection
+from pagemill.operators.crawl import attempts_of, audit_counts, news_collection, topic_collection, topic_comment_collection
 from pagemill.operators.sequence import max_or_zero, number_rows
 from pagemill.plans.common import AS_OF, tables
 from pagemill.plans.content import pending_of
@@ -43,16 +43,18 @@ def news_crawl_batch(spark: SparkSession, base: str, now: dt.datetime = AS_OF) -
 
 
 def _news_run(
-    queue: DataFrame, master: DataFrame, links: DataFrame, fetches: DataFrame, now: dt.datetime, out: str, wait: bool = False
+    queue: DataFrame, master: DataFrame, links: DataFrame, fetches: DataFrame, now: dt.datetime, out: str,
+    attempts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The queue with final statuses, the outcomes and the new articles of one run; ``out`` takes its work tables.
 
-    With ``wait``, a row whose URL was not tried yet has no outcome, so it stays pending for a later run.
+    With ``attempts`` (the fetches without their pages), a row whose URL was not tried yet has no outcome, so it stays
+    pending for a later run.
     """
     queue = publish(q.append_rows(queue, q.enqueue_new_by_source(links, queue, now)), f"{out}/news_queue_appended")
-    outcomes = news_collection(q.pending(queue), master, fetches)
-    if wait:
-        tried = fetches.where(F.col("attempt") <= 2).select(F.col("url").alias("_url")).distinct()
+    outcomes = news_collection(q.pending(queue), master, fetches, attempts=attempts)
+    if attempts is not None:
+        tried = attempts.where(F.col("attempt") <= 2).select(F.col("url").alias("_url")).distinct()
         outcomes = outcomes.join(tried, F.col("source_url") == F.col("_url"), "left")
         outcomes = outcomes.where((F.col("new_status") != q.FAILED) | F.col("_url").isNotNull()).drop("_url")
     outcomes = publish(outcomes, f"{out}/outcomes")
@@ -82,7 +84,9 @@ def news_crawl_monthly_runs(spark: SparkSession, base: str, folder: str | None =
     store = TableStore(spark, folder or run_dir(spark, "news_crawl_monthly_runs"))
     if "news_queue" not in store:
         store.commit({"news_queue": t.news_queue, "news_master": t.news_master}, given=max_or_zero(t.news_master, "seq_no"))
-    months = t.list_pages.select("fetched_at").union(t.item_fetches.select("fetched_at"))
+    # Every run looks through all attempts so far; without the pages that is little to read.
+    attempts = publish(attempts_of(t.item_fetches), f"{run_dir(spark, 'news_run')}/attempts")
+    months = t.list_pages.select("fetched_at").union(attempts.select("fetched_at"))
     months = months.select(F.trunc("fetched_at", "month").alias("month")).distinct().collect()  # one row for each month
     for month in sorted(r["month"] for r in months):
         if f"{month}" < store.notes.get("month", ""):
@@ -93,7 +97,8 @@ def news_crawl_monthly_runs(spark: SparkSession, base: str, folder: str | None =
         listed = t.list_pages.where(before_end & (F.col("fetched_at") >= F.lit(start).cast("timestamp_ntz")))
         queue, outcomes, articles = _news_run(
             store.read("news_queue", NEWS_QUEUE), store.read("news_master", NEWS_MASTER),
-            typed_news_links(spark, base, listed), t.item_fetches.where(before_end), end, run_dir(spark, "news_run"), wait=True,
+            typed_news_links(spark, base, listed), t.item_fetches.where(before_end), end, run_dir(spark, "news_run"),
+            attempts.where(before_end),
         )
         runs = audit_counts(outcomes).withColumn("run_month", F.lit(month))
         store.commit({"news_queue": queue}, {"news_master": articles, "runs": runs}, month=f"{month}")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pagemill.operators import merge
 from pagemill.operators import queue as q
-from pagemill.operators.crawl import deciding_rows, news_collection, topic_comment_collection
+from pagemill.operators.crawl import attempts_of, deciding_rows, news_collection, topic_comment_collection
 from pagemill.operators.pages import news_article_gate
 from pagemill.plans import queue as queue_plans
 from pagemill.plans.common import AS_OF
@@ -308,3 +308,13 @@ def test_a_topic_queued_often_carries_its_texts_twice_at_most(spark, sf0001, mon
     _, outcomes = topic_comment_collection(batch, t.topic_master, _topic_fetches(spark, t), AS_OF)
     assert [r.new_status for r in outcomes.collect()] == [q.DONE] * 8
     assert sorted(r.queue_seq for r in given[0].collect()) == [1, 8]
+
+
+def test_attempts_are_judged_without_their_pages(spark, sf0001):
+    t = Tables(spark, sf0001)
+    attempts = attempts_of(t.item_fetches)
+    assert {r.html for r in attempts.select("html").distinct().collect()} == {None, ""}
+    batch = q.pending(t.news_queue)
+    runs = [news_collection(batch, t.news_master, t.item_fetches, attempts=given) for given in (None, attempts)]
+    whole, slim = [sorted(map(str, run.collect())) for run in runs]
+    assert whole == slim and len(whole) == batch.count()
