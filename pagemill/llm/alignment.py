@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from pagemill.llm.common import parts, staged, table
+from pagemill.llm.common import parts, slices, staged, table
 from pagemill.llm.word_encoder import WordEncoder, pieces
 
 SPACE = "▁"
@@ -31,6 +31,11 @@ SPACE = "▁"
 CACHE_WORDS = 200_000
 #: Bytes of text that are aligned at a time.
 TEXT_BYTES = 1 << 19
+#: Links that are counted or scored at a time.
+LINKS_AT_ONCE = 1 << 18
+#: Bytes of a row group of stored links. Spark reads thousands of rows at once, but none beyond their row group, so this
+#: bounds the lists that a task holds.
+ROW_GROUP_BYTES = 2 << 20
 
 LINKS = "doc_id long, n_a long, n_b long, groups string, a array<int>, b array<int>"
 
@@ -190,6 +195,11 @@ def link_tokens(docs: DataFrame, path_a: str, path_b: str, digest: bool = False)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, LINKS)
 
 
+def _few_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``LINKS_AT_ONCE`` links, so that memory does not follow the length of texts."""
+    return (part for batch in batches for part in slices(batch, pc.list_value_length(batch["a"]), LINKS_AT_ONCE))
+
+
 def count_pairs(links: DataFrame) -> DataFrame:
     """How many links of the corpus join each id ``a`` with an id ``b``: columns ``a``, ``b``, ``n``."""
 
@@ -218,7 +228,7 @@ def score_links(links: DataFrame, pairs: DataFrame) -> DataFrame:
     keep = [c for c in links.columns if c not in ("a", "b")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_links(batches):
             pair = (pc.list_flatten(batch["a"]).to_numpy().astype(np.int64) << 32) + pc.list_flatten(batch["b"]).to_numpy()
             at = np.searchsorted(code, pair)
             sizes = pc.list_value_length(batch["a"]).to_numpy().astype(np.int64)
@@ -240,7 +250,8 @@ def document_alignment(
     """
     path_a = byte_tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path_b = piece_tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    links = staged(link_tokens(table(spark, folder, "documents"), path_a, path_b, digest=True), "token_links")
+    links = link_tokens(table(spark, folder, "documents"), path_a, path_b, digest=True)
+    links = staged(links, "token_links", **{"parquet.block.size": str(ROW_GROUP_BYTES)})
     return score_links(links, count_pairs(links)).select(
         "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
         F.col("groups").alias("groups_sha256"),

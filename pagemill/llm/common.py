@@ -27,13 +27,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
+def staged(df: DataFrame, job: str, **options: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
-    Later steps, and tasks that run again after an executor was lost, start from the files.
+    Later steps, and tasks that run again after an executor was lost, start from the files. ``options`` are those of the
+    Parquet writer.
     """
     path = f"{run_dir(df.sparkSession, job)}/part"
-    found = publish(df, path)
+    found = publish(df, path, **options)
     _written[found] = path
     return found
 
@@ -64,7 +65,12 @@ PART_BYTES = 4 << 20
 
 def parts(batch: pa.RecordBatch, text: str = "text", size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of an Arrow batch with about ``size`` bytes of text each, so that memory does not follow the batch's size."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    return slices(batch, pc.fill_null(pc.binary_length(batch[text]), 0), size)
+
+
+def slices(batch: pa.RecordBatch, weights: pa.Array, size: int) -> Iterator[pa.RecordBatch]:
+    """Slices of an Arrow batch whose rows' ``weights`` add up to about ``size`` each."""
+    ends = np.cumsum(weights.to_numpy(zero_copy_only=False).astype(np.int64))
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
     for begin, end in pairwise([0, *cuts.tolist(), len(ends)]):
         if begin < end:

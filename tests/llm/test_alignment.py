@@ -6,10 +6,13 @@ import hashlib
 import os
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from pagemill.llm import alignment
 from pagemill.llm.alignment import byte_letters, document_alignment, link_tokens
 
 # texts made up for the test
@@ -79,3 +82,22 @@ def test_groups_can_be_read(spark):
     rows = link_tokens(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model").collect()
     assert len(rows) == 3 and len({r["groups"] for r in rows}) == 1
     assert all(r["groups"].count("|") == len(r["a"]) == len(r["b"]) for r in rows)
+
+
+def test_stored_links_lie_in_small_row_groups(spark, tmp_path, monkeypatch):
+    texts = [(k, " ".join(f"{k * j % 997} of" for j in range(800))) for k in range(800)]
+    spark.createDataFrame(texts, "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    stored, staged = [], alignment.staged
+    monkeypatch.setattr(alignment, "staged", lambda *args, **options: stored.append(staged(*args, **options)) or stored[-1])
+    assert document_alignment(spark, str(tmp_path)).count() == 800
+    files = [pq.ParquetFile(f.removeprefix("file:").replace("///", "/")).metadata for f in stored[0].inputFiles()]
+    groups = [m.row_group(k).num_rows for m in files for k in range(m.num_row_groups)]
+    assert sum(groups) == 800 and max(groups) < 600
+
+
+def test_long_lists_of_links_are_taken_in_slices():
+    lists = pa.array([list(range(n)) for n in (0, 100_000, 100_000, 100_000, 0, 300_000, 5)], pa.list_(pa.int32()))
+    batch = pa.RecordBatch.from_arrays([lists, lists], ["a", "b"])
+    found = list(alignment._few_links(iter([batch])))
+    assert pa.Table.from_batches(found).combine_chunks().equals(pa.Table.from_batches([batch]))
+    assert [len(part["a"].flatten()) for part in found] == [200_000, 100_000, 300_005]
