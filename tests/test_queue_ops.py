@@ -34,6 +34,14 @@ def _links(spark, rows):
     return spark.createDataFrame(data, "source_type string, url string, fetched_at timestamp_ntz, fetch_id long, pos int")
 
 
+def test_known_links_are_matched_without_a_broadcast(spark):
+    new = spark.createDataFrame([("0", "https://a/1"), ("0", "https://a/2"), (None, "https://a/1")], "source_type string, url string")
+    known = spark.createDataFrame([("0", "https://a/1"), ("0", "https://a/1"), ("1", "https://a/2")], "source_type string, url string")
+    found = q.unknown_rows(new, known, ["source_type", "url"])
+    assert {tuple(r) for r in found.collect()} == {("0", "https://a/2"), (None, "https://a/1")}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_enqueue_new_by_source_model_and_idempotence(spark):
     queue = spark.createDataFrame(
         [(5, "0", "https://a/1", "9", T0, None), (9, "1", "https://a/2", "0", None, None)], NEWS_QUEUE
