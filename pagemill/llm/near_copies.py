@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.llm.common import add_columns, may_contain, parts, set_apart, staged, table
+from pagemill.llm.common import add_columns, discard, may_contain, parts, set_apart, staged, table
 from pagemill.llm.components import connected_components
 
 SHINGLE, PERCENT = 5, 80
@@ -115,6 +115,7 @@ def token_orders(docs: DataFrame, n: int, percent: int) -> TokenOrders:
             break
         least, room = r["class"], room - r["count"]
     top = counts.where(F.col("class") >= F.lit(least).cast("long")).toPandas()
+    discard(counts)
     tokens = top["token"].to_numpy(np.int64).view(np.uint64)
     by = np.argsort(tokens)
     level = 1 + np.log2(np.maximum(top["n"].to_numpy(np.float64), 1)).astype(np.int16)
@@ -140,11 +141,14 @@ def _possible(percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, orders: TokenOrders, n: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose texts are similar enough."""
+    """The pairs (``a``, ``b``) whose texts are similar enough.
+
+    Both sides of the join read the same texts by id, so Spark shuffles these once.
+    """
     pairs = staged(pairs, "near_copy_pairs")
     ids = pairs.select("a").union(pairs.select("b")).distinct()
-    texts = may_contain(docs.select("doc_id", "text"), ids, "doc_id").where("_maybe").join(ids, F.col("doc_id") == F.col("a"))
-    texts = staged(texts.groupBy("doc_id").agg(F.min("text").alias("text")), "near_copy_texts")
+    texts = may_contain(docs.select("doc_id", "text"), ids, "doc_id").where("_maybe AND doc_id IS NOT NULL")
+    texts = texts.groupBy("doc_id").agg(F.min("text").alias("text"))
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,6 +171,16 @@ def _verified(pairs: DataFrame, docs: DataFrame, orders: TokenOrders, n: int) ->
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _distinct_sets(sets: DataFrame, prints: DataFrame) -> DataFrame:
+    """``doc_id``, ``n`` and ``prefix`` of one text for each fingerprint, that with the smallest id.
+
+    Only sets whose fingerprint (in ``prints``, with its number of ``rows``) may occur again are brought together.
+    """
+    marked = may_contain(sets.where("n > 0 AND doc_id IS NOT NULL"), prints.where("rows > 1").select("print"), "print")
+    again = marked.where("_maybe").groupBy("print").agg(F.min(F.struct("doc_id", "n", "prefix")).alias("s")).select("s.*")
+    return marked.where("NOT _maybe").select("doc_id", "n", "prefix").union(again)
+
+
 def near_copy_groups(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id reachable through similar texts) of all rows.
 
@@ -175,17 +189,20 @@ def near_copy_groups(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
     an id are taken as one document.
     """
     orders = token_orders(docs, n, percent)
-    sets = staged(_sets(docs, orders, n), "near_copy_sets")
-    classes = sets.where("n > 0 AND doc_id IS NOT NULL").groupBy("print").agg(F.min(F.struct("doc_id", "n", "prefix")).alias("s"))
-    classes = classes.select("print", "s.*")
-    entries = classes.select("doc_id", "n", F.posexplode("prefix").alias("pos", "token"))
+    described = staged(_sets(docs, orders, n), "near_copy_prefixes")
+    sets = staged(described.select("doc_id", "n", "print"), "near_copy_sets")
+    prints = sets.where("n > 0 AND doc_id IS NOT NULL").groupBy("print")
+    prints = staged(prints.agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows")), "near_copy_prints")
+    entries = _distinct_sets(described, prints).select("doc_id", "n", F.posexplode("prefix").alias("pos", "token"))
+    entries = entries.repartition("token")  # the leaders are found, and joined, where the tokens already are
     leaders = entries.groupBy("token").agg(
         F.count(F.lit(1)).alias("sharing"), F.min(F.struct("pos", "n", "doc_id")).alias("y")
     )
     shared = staged(
         entries.join(leaders.where("sharing > 1"), "token").select("token", F.struct("pos", "n", "doc_id").alias("x"), "y"),
-        "near_copy_prefixes",
+        "near_copy_shared",
     )
+    discard(described)
     pair = (F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
     led = shared.where((F.col("x.doc_id") != F.col("y.doc_id")) & _possible(percent)).select(*pair).distinct()
     links = staged(_verified(led, docs, orders, n), "near_copy_links")
@@ -195,8 +212,10 @@ def near_copy_groups(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
     labelled = staged(
         labelled.select("token", "x", F.coalesce("component", "x.doc_id").alias("group")), "near_copy_groups"
     )
+    discard(shared)
     open_tokens = labelled.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     larger = staged(labelled.join(open_tokens.select("token"), "token"), "near_copy_open")
+    discard(labelled)
     # the smaller set of a pair must have the token early enough for the smallest pair that it can be in
     early = (F.col("x.n") - F.col("x.pos")) * (100 + percent) >= F.col("x.n") * (2 * percent)
     smaller = larger.where(early).select("token", F.col("x").alias("y"), F.col("group").alias("other"))
@@ -204,8 +223,9 @@ def near_copy_groups(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
     rest = larger.join(smaller, "token").where((F.col("group") != F.col("other")) & ordered & _possible(percent))
     rest = rest.select(*pair).distinct()
     found = connected_components(links.union(_verified(rest, docs, orders, n)))
+    discard(larger)
 
-    named = classes.select("print", F.col("doc_id").alias("first")).join(found, F.col("first") == F.col("node"), "left")
+    named = prints.join(found, F.col("first") == F.col("node"), "left")
     named = named.select("print", F.coalesce("component", "first").alias("component_id"))
     return sets.join(named, "print", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
@@ -222,9 +242,9 @@ def drop_near_copies(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
     groups = staged(groups.agg(F.count(F.lit(1)).alias("rows"), F.min("component_id").alias("first")), "near_copies")
     doubtful = groups.where("rows > 1 OR _id != first").select("_id", (F.col("_id") != F.col("first")).alias("_copy"))
     marked = may_contain(rows, doubtful.select("_id"), "doc_id")
-    asked = marked.where("_maybe").join(doubtful, F.col("doc_id") == F.col("_id"), "left").where("_copy IS NULL OR NOT _copy")
-    once = asked.where("_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).unionByName(asked.where("_id IS NULL"))
-    return restore(marked.where("NOT _maybe").select(*rows.columns).union(once.select(*rows.columns)))
+    asked = marked.where("_maybe AND doc_id IS NOT NULL").join(doubtful, F.col("doc_id") == F.col("_id"), "left")
+    once = asked.where("_copy IS NULL OR NOT _copy").dropDuplicates(["doc_id", "text"])
+    return restore(marked.where("NOT _maybe OR doc_id IS NULL").select(*rows.columns).union(once.select(*rows.columns)))
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

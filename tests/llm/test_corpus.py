@@ -8,6 +8,7 @@ import random
 import re
 import tempfile
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from pagemill.llm import decontaminate, language, licenses, mixing, near_copies,
 from pagemill.llm import token_counts, token_files
 from pagemill.llm.fm_index import FMIndex
 from pagemill.llm.word_encoder import WordEncoder
-from pagemill.session import local_session
+from pagemill.session import local_session, run_dir
 
 VOCABULARY = "the of and a to in river stone cloud lamp green walks slowly over under never often house tree bird".split()
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -114,6 +115,19 @@ def test_a_copy_without_an_id_leaves_the_others_linked(spark):
     assert {r.doc_id for r in near_copies.drop_near_copies(docs).collect()} == {None, big, big + 2}
 
 
+def test_near_copies_leave_no_texts_or_prefixes_on_disk(spark):
+    rng = random.Random(9)
+    # invented words; every text has a near copy
+    texts = [" ".join(f"{rng.getrandbits(32):x}" for _ in range(400)) for _ in range(300)]
+    rows = [(2 * k + copy, text + " end" * copy) for k, text in enumerate(texts) for copy in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    stored = lambda: sum(f.stat().st_size for f in Path(run_dir(spark, "any")).parents[1].rglob("*.parquet"))
+    before = stored()
+    groups = near_copies.near_copy_groups(docs)
+    assert stored() - before < sum(len(text) for _, text in rows) / 10
+    assert {(r.doc_id, r.component_id) for r in groups.collect()} == {(k, k - k % 2) for k, _ in rows}
+
+
 def test_language_needs_letters_and_a_near_centroid(spark):
     rng = random.Random(5)
     # invented words of two made-up languages
